@@ -128,7 +128,7 @@ ARRIVAL_INFO = TableSpec(
     key=("immigrant_id",), nullable=("port", "port_type", "airline_code", "airline_flight_number"))
 ARRIVAL_DATES = TableSpec(
     "arrival_dates", "arrival_date DATE, immigration_year BIGINT, immigration_month BIGINT",
-    key=("arrival_date",), nullable=("immigration_year", "immigration_month"))
+    key=("arrival_date", "immigration_year", "immigration_month"))
 CITY_POPULATION = TableSpec(
     "city_population",
     "city STRING, port STRING, state STRING, male_population BIGINT, female_population BIGINT, "
