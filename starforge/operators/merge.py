@@ -8,6 +8,7 @@ a half-written table, and the input is never overwritten while being read.
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 
@@ -79,21 +80,34 @@ def last_write_upsert(target: DataFrame | None, batch: DataFrame, keys: Sequence
 
 
 class VersionedTable:
-    """A named table whose contents are replaced by publishing whole new versions.
-
-    Each ``publish`` writes to a new folder below ``root`` and then points
-    the catalog table at it.  Old versions are left in place for readers
-    still using them.
+    """A table whose contents are replaced by publishing whole new versions.
+
+    Each ``publish`` writes the new contents to a fresh folder below
+    ``root`` and only then appends one row naming that folder to the
+    table's version log (``root/_versions``).  The current version is the
+    newest logged one, so a reader, or a job restarted in a new session,
+    never sees a half-written version.  Old versions stay for readers still
+    using them.  The current version is also exposed as temporary view
+    ``name``.
     """
 
     def __init__(self, spark: SparkSession, name: str, root: str):
         self.spark, self.name, self.root = spark, name, root.rstrip("/")
+        self.log = f"{self.root}/_versions"
+
+    def current_path(self) -> str | None:
+        from pyspark.errors import AnalysisException
 
-    def exists(self) -> bool:
-        return self.spark.catalog.tableExists(self.name)
+        try:
+            rows = (self.spark.read.parquet(self.log).orderBy(F.col("seq").desc())
+                    .limit(1).collect())
+        except AnalysisException:
+            return None
+        return rows[0]["path"] if rows else None
 
     def current(self) -> DataFrame | None:
-        return self.spark.table(self.name) if self.exists() else None
+        path = self.current_path()
+        return self.spark.read.parquet(path) if path else None
 
     def publish(self, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         path = f"{self.root}/v-{uuid.uuid4().hex}"
@@ -101,9 +115,8 @@ class VersionedTable:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        if self.exists():
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{path}'")
-            self.spark.catalog.refreshTable(self.name)
-        else:
-            self.spark.catalog.createTable(self.name, path=path, source="parquet")
-        return self.spark.read.parquet(path)
+        entry = self.spark.createDataFrame([(time.time_ns(), path)], "seq BIGINT, path STRING")
+        entry.coalesce(1).write.mode("append").parquet(self.log)
+        published = self.spark.read.parquet(path)
+        published.createOrReplaceTempView(self.name)
+        return published

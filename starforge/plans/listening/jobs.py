@@ -131,7 +131,7 @@ def warehouse_star_load(spark: SparkSession, song_root: str, log_root: str, out_
 
 
 #: Songplays dataset schema with its partition columns, for reading it back.
-LAKE_SONGPLAYS = StructType.fromDDL(specs.SONGPLAYS.ddl + ", year INT, month INT")
+LAKE_SONGPLAYS = specs.schema_of(specs.SONGPLAYS.ddl + ", year INT, month INT")
 #: Time dataset schema (year and month are partition columns).
 LAKE_TIME = specs.TIME.schema
 #: Songs dataset schema (year, and optionally artist_id, are partition columns).

@@ -47,18 +47,25 @@ def consolidation_counts(lines: DataFrame) -> DataFrame:
                                            F.count_if(kept).alias("kept_rows"))
 
 
-def song_info(kept: DataFrame) -> DataFrame:
-    """(session, item) -> artist, song, length; the last write of a key wins."""
+def _winning(with_position: bool) -> list[str]:
+    return WRITE_ORDER if with_position else []
+
+
+def song_info(kept: DataFrame, with_position: bool = False) -> DataFrame:
+    """(session, item) -> artist, song, length; the last write of a key wins.
+
+    ``with_position`` adds the winning line's ``file_name`` and ``line_no``.
+    """
     typed = kept.where(F.col("sessionId").isNotNull() & F.col("itemInSession").isNotNull()).select(
         *WRITE_ORDER,
         F.col("sessionId").cast("int").alias("session_id"),
         F.col("itemInSession").cast("int").alias("item_in_session"),
         "artist", "song", F.col("length").cast("double").alias("length"))
     return keep_one_per_key(typed, ["session_id", "item_in_session"], WRITE_ORDER, "last",
-                            ["artist", "song", "length"])
+                            ["artist", "song", "length", *_winning(with_position)])
 
 
-def artist_user_info(kept: DataFrame) -> DataFrame:
+def artist_user_info(kept: DataFrame, with_position: bool = False) -> DataFrame:
     """(user, session, item) -> artist, song, user's name; the last write of a key wins."""
     typed = kept.where(F.col("userId").isNotNull() & F.col("sessionId").isNotNull()
                        & F.col("itemInSession").isNotNull()).select(
@@ -69,16 +76,16 @@ def artist_user_info(kept: DataFrame) -> DataFrame:
         "artist", "song", F.col("firstName").alias("first_name"),
         F.col("lastName").alias("last_name"))
     return keep_one_per_key(typed, ["user_id", "session_id", "item_in_session"], WRITE_ORDER, "last",
-                            ["artist", "song", "first_name", "last_name"])
+                            ["artist", "song", "first_name", "last_name", *_winning(with_position)])
 
 
-def song_user_info(kept: DataFrame) -> DataFrame:
+def song_user_info(kept: DataFrame, with_position: bool = False) -> DataFrame:
     """(song title, user) -> user's name; the last write of a key wins."""
     typed = kept.where(F.col("song").isNotNull() & F.col("userId").isNotNull()).select(
         *WRITE_ORDER, "song", F.col("userId").cast("int").alias("user_id"),
         F.col("firstName").alias("first_name"), F.col("lastName").alias("last_name"))
     return keep_one_per_key(typed, ["song", "user_id"], WRITE_ORDER, "last",
-                            ["first_name", "last_name"])
+                            ["first_name", "last_name", *_winning(with_position)])
 
 
 def session_item_lookup(song_info_table: DataFrame, session_id: int, item_in_session: int) -> DataFrame:

@@ -10,16 +10,32 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (BooleanType, DataType, DateType, DoubleType, IntegerType, LongType,
+                               StringType, StructField, StructType, TimestampNTZType)
+
+#: Column type names used in the schemas below.
+_TYPES: dict[str, DataType] = {
+    "STRING": StringType(), "INT": IntegerType(), "BIGINT": LongType(), "DOUBLE": DoubleType(),
+    "DATE": DateType(), "TIMESTAMP_NTZ": TimestampNTZType(), "BOOLEAN": BooleanType(),
+}
+
+
+def schema_of(columns: str) -> StructType:
+    """A flat schema from ``"name TYPE, name TYPE, ..."`` (types from ``_TYPES``)."""
+    fields = []
+    for item in columns.split(","):
+        name, type_name = item.split()
+        fields.append(StructField(name, _TYPES[type_name.upper()]))
+    return StructType(fields)
 
 #: Song catalogue record, one JSON object per record.
-SONG_JSON = StructType.fromDDL(
+SONG_JSON = schema_of(
     "num_songs INT, artist_id STRING, artist_latitude DOUBLE, artist_longitude DOUBLE, "
     "artist_location STRING, artist_name STRING, song_id STRING, title STRING, "
     "duration DOUBLE, year INT")
 
 #: Activity-log event, one JSON object per line.
-LOG_JSON = StructType.fromDDL(
+LOG_JSON = schema_of(
     "artist STRING, auth STRING, firstName STRING, gender STRING, itemInSession INT, "
     "lastName STRING, length DOUBLE, level STRING, location STRING, method STRING, "
     "page STRING, registration DOUBLE, sessionId BIGINT, song STRING, status BIGINT, "
@@ -39,7 +55,7 @@ CONSOLIDATED_FIELDS = [
 ]
 
 #: Decoded arrival extract: numbers are doubles as the SAS decoder gives them.
-ARRIVAL_RECORD = StructType.fromDDL(
+ARRIVAL_RECORD = schema_of(
     "cicid DOUBLE, i94yr DOUBLE, i94mon DOUBLE, i94cit DOUBLE, i94res DOUBLE, "
     "i94port STRING, arrdate DOUBLE, i94mode DOUBLE, i94addr STRING, depdate DOUBLE, "
     "i94bir DOUBLE, i94visa DOUBLE, count DOUBLE, dtadfile STRING, visapost STRING, "
@@ -48,7 +64,7 @@ ARRIVAL_RECORD = StructType.fromDDL(
     "admnum DOUBLE, fltno STRING, visatype STRING")
 
 #: City census CSV: every field is text.
-CITY_CENSUS = StructType.fromDDL(
+CITY_CENSUS = schema_of(
     "city STRING, state_name STRING, median_age STRING, male_population STRING, "
     "female_population STRING, total_population STRING, number_of_veterans STRING, "
     "foreign_born STRING, average_household_size STRING, state_code STRING, "
@@ -67,7 +83,7 @@ class TableSpec:
 
     @property
     def schema(self) -> StructType:
-        return StructType.fromDDL(self.ddl)
+        return schema_of(self.ddl)
 
     @property
     def columns(self) -> list[str]:
