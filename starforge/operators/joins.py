@@ -101,24 +101,35 @@ def destination_semi_join(left: DataFrame, right: DataFrame, left_col: str,
     return left.join(keys, left[left_col] == keys["_key"], "left_semi")
 
 
+def _maybe_broadcast(df: DataFrame, broadcast: bool | None) -> DataFrame:
+    if broadcast is None:
+        return broadcast_bounded(df)
+    return F.broadcast(df) if broadcast else df
+
+
 def decode_lookup(df: DataFrame, column: str, codes: DataFrame, code_col: str,
-                  label_col: str, alias: str, default: str) -> DataFrame:
+                  label_col: str, alias: str, default: str,
+                  broadcast: bool | None = None) -> DataFrame:
     """Add ``alias``: the label of ``column``'s code in ``codes``, else ``default``.
 
-    ``codes`` must hold each code once.  It is a bounded code list, broadcast
-    after a size check.
+    ``codes`` must hold each code once.  ``broadcast`` says whether the
+    caller has already established that ``codes`` is small; ``None`` checks
+    it here with a bounded count.
     """
     lookup = codes.select(q(code_col).alias("_code"), q(label_col).alias("_label"))
-    lookup = broadcast_bounded(lookup)
+    lookup = _maybe_broadcast(lookup, broadcast)
     joined = df.join(lookup, df[column] == lookup["_code"], "left")
     return joined.withColumn(alias, F.coalesce(F.col("_label"), F.lit(default))).drop("_code", "_label")
 
 
 def validate_domain(df: DataFrame, column: str, valid: DataFrame, code_col: str,
-                    alias: str, default: str) -> DataFrame:
-    """Add ``alias``: ``column`` if it is one of the valid codes (exact match), else ``default``."""
+                    alias: str, default: str, broadcast: bool | None = None) -> DataFrame:
+    """Add ``alias``: ``column`` if it is one of the valid codes (exact match), else ``default``.
+
+    ``broadcast`` as in ``decode_lookup``.
+    """
     codes = valid.select(q(code_col).alias("_valid")).distinct()
-    codes = broadcast_bounded(codes)
+    codes = _maybe_broadcast(codes, broadcast)
     joined = df.join(codes, df[column] == codes["_valid"], "left")
     return joined.withColumn(alias, F.coalesce(F.col("_valid"), F.lit(default))).drop("_valid")
 

@@ -28,12 +28,13 @@ def census(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "city_census")
 
 
-def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    return label_catalog(read_table(spark, data_dir, "label_lines"))
+def catalog(spark: SparkSession, data_dir: str) -> tables.CodeCatalog:
+    """The code-label catalogue with its size checked once for the whole query."""
+    return tables.code_catalog(label_catalog(read_table(spark, data_dir, "label_lines")))
 
 
 def label_catalog_build(spark, data_dir):
-    return catalog(spark, data_dir)
+    return label_catalog(read_table(spark, data_dir, "label_lines"))
 
 
 def arrival_extract_read(spark, data_dir):
@@ -85,17 +86,23 @@ def arrival_dates(spark, data_dir):
     return tables.arrival_dates(clean_arrivals(spark, data_dir))
 
 
+def _cleaned(spark, data_dir):
+    """Cleaned census rows and cleaned arrivals, sharing one parsed code catalogue."""
+    codes = catalog(spark, data_dir)
+    return (tables.clean_demographics(census(spark, data_dir), codes),
+            tables.clean_arrivals(records(spark, data_dir), codes))
+
+
 def city_population(spark, data_dir):
-    return tables.city_population(clean_demographics(spark, data_dir), clean_arrivals(spark, data_dir))
+    return tables.city_population(*_cleaned(spark, data_dir))
 
 
 def city_demographics(spark, data_dir):
-    return tables.city_demographics(clean_demographics(spark, data_dir), clean_arrivals(spark, data_dir))
+    return tables.city_demographics(*_cleaned(spark, data_dir))
 
 
 def city_makeup_by_visitor_type(spark, data_dir):
-    return tables.city_makeup_by_visitor_type(clean_demographics(spark, data_dir),
-                                              clean_arrivals(spark, data_dir))
+    return tables.city_makeup_by_visitor_type(*_cleaned(spark, data_dir))
 
 
 def arrivals_by_destination_age_visitor(spark, data_dir):
@@ -137,10 +144,9 @@ def arrival_star_checks(stored: dict[str, DataFrame]) -> list[TableChecks]:
 def build_arrivals_star(spark: SparkSession, data_dir: str, out: str,
                         namespace: str = "arrivals") -> dict[str, DataFrame]:
     """Clean once, hand off, stage back, and replace the six arrival tables; returns them stored."""
-    clean = hand_off(spark, clean_arrivals(spark, data_dir), f"{out}/handoff/immigration",
-                     specs.CLEAN_ARRIVALS.schema)
-    demo = hand_off(spark, clean_demographics(spark, data_dir), f"{out}/handoff/demographics",
-                    specs.CLEAN_DEMOGRAPHICS.schema)
+    demo, clean = _cleaned(spark, data_dir)
+    clean = hand_off(spark, clean, f"{out}/handoff/immigration", specs.CLEAN_ARRIVALS.schema)
+    demo = hand_off(spark, demo, f"{out}/handoff/demographics", specs.CLEAN_DEMOGRAPHICS.schema)
     reset_tables(spark, namespace, specs.ARRIVALS_STAR, f"{out}/tables", drop_first=True)
     builders = {
         "immigrant": tables.immigrant(clean),

@@ -8,18 +8,28 @@ identity: a record re-extracted in a later month is a separate row.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.codes import decode_travel_mode, decode_visit_purpose
 from starforge.functions.text import is_missing, nan_to_null
 from starforge.functions.time import sas_days_to_date
-from starforge.operators.joins import (decode_lookup, destination_semi_join, substring_first_match,
+from starforge.operators.joins import (BROADCAST_ROW_LIMIT, decode_lookup, destination_semi_join, substring_first_match,
                                        validate_domain)
 from starforge.operators.keys import dense_row_id
 from starforge.operators.transforms import keep_one_per_key
 from starforge.sources.labels import COUNTRY_FORMAT, PORT_FORMAT, valid_codes
 
+@dataclass(frozen=True)
+class CodeCatalog:
+    """A parsed label catalogue and whether it is small enough to broadcast."""
+
+    df: DataFrame
+    small: bool
+
+
 #: Fill values for missing arrival attributes.
 UNKNOWN = "Unknown"
 UNKNOWN_GENDER = "X"
@@ -60,23 +70,35 @@ def port_codes(catalog: DataFrame) -> DataFrame:
     return ports.withColumn("state", state)
 
 
-def with_origin_country(records: DataFrame, catalog: DataFrame, alias: str = "origin_country") -> DataFrame:
+def code_catalog(catalog: DataFrame) -> CodeCatalog:
+    """The catalogue with one size check deciding how every code table from it is joined."""
+    return CodeCatalog(catalog, catalog.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT)
+
+
+def _codes(catalog) -> CodeCatalog:
+    return catalog if isinstance(catalog, CodeCatalog) else code_catalog(catalog)
+
+
+def with_origin_country(records: DataFrame, catalog, alias: str = "origin_country") -> DataFrame:
     """Add the residence country label of ``i94res``; null, NaN, unlisted or invalid give 'Other'."""
-    codes = country_codes(catalog)
+    codes = _codes(catalog)
     keyed = records.withColumn("_res", F.when(~is_missing("i94res"), F.col("i94res")))
-    return decode_lookup(keyed, "_res", codes, "code_num", "label", alias, OTHER).drop("_res")
+    return decode_lookup(keyed, "_res", country_codes(codes.df), "code_num", "label", alias, OTHER,
+                         broadcast=codes.small).drop("_res")
 
 
-def with_arrival_port(records: DataFrame, catalog: DataFrame, alias: str = "arrival_port") -> DataFrame:
+def with_arrival_port(records: DataFrame, catalog, alias: str = "arrival_port") -> DataFrame:
     """Add ``i94port`` if it is a valid listed port code (exact match), else 'Other'."""
-    return validate_domain(records, "i94port", port_codes(catalog), "code", alias, OTHER)
+    codes = _codes(catalog)
+    return validate_domain(records, "i94port", port_codes(codes.df), "code", alias, OTHER,
+                           broadcast=codes.small)
 
 
-def country_decode(records: DataFrame, catalog: DataFrame) -> DataFrame:
+def country_decode(records: DataFrame, catalog) -> DataFrame:
     return with_origin_country(records, catalog).select(*_identity(records), "origin_country")
 
 
-def port_validate(records: DataFrame, catalog: DataFrame) -> DataFrame:
+def port_validate(records: DataFrame, catalog) -> DataFrame:
     return with_arrival_port(records, catalog).select(*_identity(records), "arrival_port")
 
 
@@ -96,13 +118,14 @@ def _text_or(col: str, default: str):
     return F.coalesce(F.col(col), F.lit(default))
 
 
-def clean_arrivals(records: DataFrame, catalog: DataFrame) -> DataFrame:
+def clean_arrivals(records: DataFrame, catalog) -> DataFrame:
     """Air arrivals (mode 1), renamed, decoded and filled, numbered 1..N.
 
     ``immigrant_id`` is gapless in ascending (immigration_id, source_file).
     """
+    codes = _codes(catalog)
     air = records.where(F.col("i94mode") == 1.0)
-    air = with_arrival_port(with_origin_country(air, catalog), catalog)
+    air = with_arrival_port(with_origin_country(air, codes), codes)
     age = F.when(is_missing("i94bir"), F.lit(UNKNOWN_AGE)).otherwise(F.floor("i94bir")).cast("bigint")
     cleaned = air.select(
         F.col("cicid").cast("bigint").alias("immigration_id"),
@@ -142,14 +165,14 @@ def arrival_dates(clean: DataFrame) -> DataFrame:
             .select("arrival_date", "immigration_year", "immigration_month").distinct())
 
 
-def city_port_match(census: DataFrame, catalog: DataFrame) -> DataFrame:
+def city_port_match(census: DataFrame, catalog) -> DataFrame:
     """Each distinct (city, state) with the first valid port of that state whose label contains the city.
 
     Containment ignores case and whitespace; a city empty after removing
     whitespace gets no port.
     """
     cities = census.select("city", "state_code")
-    matched = substring_first_match(cities, "city", port_codes(catalog), "label", "position",
+    matched = substring_first_match(cities, "city", port_codes(_codes(catalog).df), "label", "position",
                                     "code", "port", equal_keys=[("state_code", "state")])
     return matched.select("city", F.col("state_code").alias("state"), "port")
 
@@ -160,7 +183,7 @@ CENSUS_COUNTS = [("male_population", "male_population"), ("female_population", "
                  ("race_count", "n_persons")]
 
 
-def clean_demographics(census: DataFrame, catalog: DataFrame) -> DataFrame:
+def clean_demographics(census: DataFrame, catalog) -> DataFrame:
     """Census rows renamed, counts parsed as integers, each city given its port; exact repeats collapse."""
     counts = {dst: F.trim(F.col(src)).try_cast("bigint") for src, dst in CENSUS_COUNTS}
     rows = census.select("city", F.col("state_code").alias("state"),

@@ -56,3 +56,15 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/starforge/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and cut its lineage.
+
+    Used where one intermediate result feeds several actions (a code
+    catalogue joined twice, rows sampled and then numbered); later reads
+    come from the checkpoint instead of recomputing the plan, and a lost
+    executor does not force a recompute from the raw input.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
