@@ -76,3 +76,26 @@ def test_label_catalog_handles_comments_quotes_and_terminators(spark):
         ("f", "$i94prtl", 0, "XXX", "UNKNOWN", False),
         ("f", "$i94prtl", 1, "ABC", "No PORT Code (ABC)", False),
     ])
+
+
+def test_sas_extract_job_runs_one_file_per_task(spark, small_dir, tmp_path):
+    import pandas as pd
+    import pyarrow.parquet as pq
+
+    from starforge.plans.arrivals.tables import arrival_extract_read
+    from starforge.sources.sas import sas_extract_decode
+
+    records = pq.read_table(f"{small_dir}/arrival_records.parquet").to_pandas()
+    for i, (_, part) in enumerate(records.groupby("source_file")):
+        part.drop(columns=["source_file"]).to_parquet(tmp_path / f"extract-{i:02d}.bin")
+
+    def substitute_decoder(path):
+        # stands in for the SAS decoder: the test extracts are Parquet bytes
+        yield pd.read_parquet(path[len("file:"):] if path.startswith("file:") else path)
+
+    got = sas_extract_decode(spark, str(tmp_path / "*.bin"), specs.ARRIVAL_RECORD, substitute_decoder)
+    expected = arrival_extract_read(spark.read.parquet(f"{small_dir}/arrival_records.parquet"))
+    cols = [c for c in expected.columns if c != "source_file"]
+    from tests.compare import assert_same, spark_rows
+    assert_same(spark_rows(got.select(*cols))[1], spark_rows(expected.select(*cols))[1], "sas job")
+    assert got.select("source_file").distinct().count() == 12
