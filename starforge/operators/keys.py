@@ -38,21 +38,19 @@ def dense_row_id(df: DataFrame, order: Sequence[str], alias: str = "row_id",
     """Number rows 1..N without gaps in ascending ``order`` (nulls first).
 
     ``order`` must be a total order over the rows and its first column must
-    be numeric, a date or a timestamp.  One small aggregate job samples
-    quantiles of that column to fix the range boundaries as literals, so
-    every later evaluation of the plan cuts the ranges the same way.
+    be numeric, a date or a timestamp.  A count decides how many ranges are
+    needed; when more than one, one aggregate job samples quantiles of the
+    leading column to fix the range boundaries as literals, so every later
+    evaluation of the plan cuts the ranges the same way.
     """
     lead = F.col(order[0])
-    probes = [i / max_ranges for i in range(1, max_ranges)]
-    stats = df.agg(F.count(F.lit(1)).alias("n"),
-                   F.percentile_approx(lead, probes, accuracy).alias("q")).first()
-    n = stats["n"]
+    n = df.count()
     ranges = max(1, min(max_ranges, math.ceil(n / rows_per_range))) if n else 1
     bounds: list = []
-    if ranges > 1 and stats["q"]:
-        step = len(stats["q"]) / ranges
-        picked = [stats["q"][int(round(step * j)) - 1] for j in range(1, ranges)]
-        bounds = sorted({b for b in picked if b is not None})
+    if ranges > 1:
+        probes = [j / ranges for j in range(1, ranges)]
+        quantiles = df.agg(F.percentile_approx(lead, probes, accuracy).alias("q")).first()["q"]
+        bounds = sorted({b for b in quantiles or [] if b is not None})
     ranged = df.withColumn("_rng", _range_of(lead, bounds))
     counts = ranged.groupBy("_rng").agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.orderBy("_rng").rowsBetween(Window.unboundedPreceding, -1)

@@ -16,7 +16,8 @@ from starforge.operators.sinks import json_sink, replace_table, reset_tables
 from starforge.plans.arrivals import tables
 from starforge.session import run_folder
 from starforge.sources.files import json_stage_by_name
-from starforge.sources.labels import label_catalog
+from starforge.operators.joins import BROADCAST_ROW_LIMIT
+from starforge.sources.labels import catalog_is_small, label_catalog
 from starforge.sources.tables import read_table
 
 
@@ -29,8 +30,9 @@ def census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog(spark: SparkSession, data_dir: str) -> tables.CodeCatalog:
-    """The code-label catalogue with its size checked once for the whole query."""
-    return tables.code_catalog(label_catalog(read_table(spark, data_dir, "label_lines")))
+    """The code-label catalogue, with its size bounded once for the whole query."""
+    lines = read_table(spark, data_dir, "label_lines")
+    return tables.CodeCatalog(label_catalog(lines), catalog_is_small(lines, BROADCAST_ROW_LIMIT))
 
 
 def label_catalog_build(spark, data_dir):

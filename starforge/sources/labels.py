@@ -94,6 +94,21 @@ def label_catalog(lines: DataFrame) -> DataFrame:
         (~(invalid_prefix | unknown_port)).alias("is_valid"))
 
 
+#: Fewest characters one entry can take (``1=''``), bounding entries by text length.
+MIN_ENTRY_CHARS = 4
+
+
+def catalog_is_small(lines: DataFrame, max_entries: int) -> bool:
+    """Whether the label files can hold at most ``max_entries`` entries.
+
+    Decided from the total text length alone (one cheap aggregate over the
+    raw lines, no parsing): every entry takes at least ``MIN_ENTRY_CHARS``
+    characters.
+    """
+    chars = lines.agg(F.sum(F.length("line"))).first()[0] or 0
+    return chars // MIN_ENTRY_CHARS <= max_entries
+
+
 def valid_codes(catalog: DataFrame, fmt: str) -> DataFrame:
     """Valid entries of one block: ``position, code, label``."""
     return catalog.where((F.col("format") == fmt) & F.col("is_valid")).select(
