@@ -3,16 +3,15 @@
 The catalogue (songs, artists) is loaded first.  Each micro-batch of log
 files then, idempotently:
 
-* appends its plays to ``songplays``, skipping lines already stored (plays
-  are identified by ``source_file`` and ``line_no`` before any id is given),
-  with ids above the stored maximum;
+* writes its plays (deduplicated on ``source_file`` and ``line_no`` before
+  any id is given) into its own partition of ``songplays``;
 * appends unseen play times to ``time``;
 * merges its users into ``users``: unseen users are inserted, a stored
   'free' level becomes 'paid' on a paid play (never the reverse), and names
   come from the user's earliest play in file order.
 
-Plays and times are append-only, so a batch costs work proportional to the
-batch plus an anti-join on keys; only the users table is republished.
+A batch costs work proportional to the batch (plus the stored days it
+touches); only the users table, one row per user, is republished.
 """
 
 from __future__ import annotations
@@ -23,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starforge.operators.joins import enrich_left_join
+from starforge.operators.keys import dense_row_id
 from starforge.operators.merge import VersionedTable
 from starforge.operators.sinks import parquet_sink
 from starforge.plans.listening import star
@@ -69,13 +69,24 @@ def merge_users(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
                          level, pick("first_seen"))
 
 
+#: Bits of a songplay id that number rows within one micro-batch; the batch id fills the rest.
+BATCH_ID_SHIFT = 32
+
+
 def incremental_star_load(spark: SparkSession, songs: DataFrame, landing: str, schema: StructType,
                           out_root: str, fmt: str = "json", files_per_batch: int = 1) -> DataFrame:
     """Load the catalogue from ``songs``, then fold every log file in ``landing`` into the star.
 
     ``schema`` must include ``source_file`` and ``line_no``.  Returns the
-    stored songplays (without the position columns).  Running again with the
+    stored songplays (without bookkeeping columns).  Running again with the
     same ``out_root`` resumes from the checkpoint and adds nothing twice.
+
+    Each batch writes its plays into its own ``batch_id`` partition with
+    dynamic partition overwrite, so a replayed batch replaces exactly what
+    it wrote before; ids are ``batch_id * 2**32`` plus a gapless number in
+    (line_no, source_file, song_id) order, unique across batches without
+    reading the stored fact.  New times are anti-joined only against the
+    stored days the batch touches (the time table is partitioned by play date).
     """
     songs_path, artists_path = f"{out_root}/songs", f"{out_root}/artists"
     if _read_or_none(spark, songs_path) is None:
@@ -87,27 +98,24 @@ def incremental_star_load(spark: SparkSession, songs: DataFrame, landing: str, s
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         plays = star.play_events(batch).dropDuplicates(["source_file", "line_no"])
-        stored_plays = _read_or_none(spark, plays_path)
-        if stored_plays is not None:
-            plays = plays.join(stored_plays.select("source_file", "line_no").distinct(),
-                               ["source_file", "line_no"], "left_anti")
-        top = stored_plays.agg(F.max("songplay_id")).first()[0] if stored_plays is not None else 0
         joined = enrich_left_join(plays, catalog,
                                   [("song", "song"), ("artist", "artist"), ("length", "length")],
                                   ["song_id", "artist_id"])
-        fact = joined.select(
-            (F.lit(top or 0) + 1 + F.monotonically_increasing_id()).cast("bigint").alias("songplay_id"),
+        numbered = dense_row_id(joined, ["line_no", "source_file", "song_id"], "_n")
+        fact = numbered.select(
+            (F.lit(batch_id << BATCH_ID_SHIFT) + F.col("_n")).cast("bigint").alias("songplay_id"),
             "start_time", "user_id", "level", "song_id", "artist_id",
             F.col("session_id").cast("string").alias("session_id"), "location", "user_agent",
-            "source_file", "line_no")
+            "source_file", "line_no", F.lit(batch_id).cast("bigint").alias("batch_id"))
+        times = star.dim_time(plays).withColumn("play_date", F.to_date("start_time"))
         stored_times = _read_or_none(spark, time_path)
-        times = star.dim_time(plays)
         if stored_times is not None:
-            times = times.join(stored_times.select("start_time"), "start_time", "left_anti")
-        merged_users = merge_users(users.current(), batch_users(plays))
-        users.publish(merged_users)
-        times.write.mode("append").parquet(time_path)
-        fact.write.mode("append").parquet(plays_path)
+            times = times.join(stored_times.select("play_date", "start_time"),
+                               ["play_date", "start_time"], "left_anti")
+        users.publish(merge_users(users.current(), batch_users(plays)))
+        times.write.mode("append").partitionBy("play_date").parquet(time_path)
+        (fact.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(plays_path))
 
     stream = file_stream(spark, landing, schema, fmt, files_per_batch)
     run_available(stream, f"{out_root}/checkpoint", fold)
@@ -118,6 +126,12 @@ def incremental_star_load(spark: SparkSession, songs: DataFrame, landing: str, s
     return stored.select(*star.FACT_COLUMNS)
 
 
+def stored_time(spark: SparkSession, out_root: str) -> DataFrame | None:
+    """The time table of an incremental load (without its play_date partition column)."""
+    current = _read_or_none(spark, f"{out_root}/time")
+    return current.drop("play_date") if current is not None else None
+
+
 def stored_users(spark: SparkSession, out_root: str) -> DataFrame | None:
     """The users table of an incremental load (without its bookkeeping column)."""
     current = VersionedTable(spark, "incremental_users", f"{out_root}/users").current()

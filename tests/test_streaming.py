@@ -79,3 +79,40 @@ def test_serving_stream_equals_batch_tables(spark, small_dir):
     }
     for name, df in expected.items():
         assert_same(spark_rows(result[name])[1], spark_rows(df)[1], name)
+
+
+def _forget_last_commit(checkpoint: str) -> None:
+    """Drop the newest commit marker this test's own run wrote, so the next run replays that batch."""
+    import os
+
+    commits = f"{checkpoint}/commits"
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    os.remove(f"{commits}/{last}")
+    if os.path.exists(f"{commits}/.{last}.crc"):
+        os.remove(f"{commits}/.{last}.crc")
+
+
+def test_replayed_batches_change_nothing(spark, small_dir):
+    log = read_table(spark, small_dir, "listen_log")
+    songs = read_table(spark, small_dir, "song_records")
+    root = run_folder(spark, "test_replay").removeprefix("file:")
+    landing, out = f"{root}/landing", f"{root}/star"
+    log.repartition(4, "source_file").write.json(landing)
+    first = incremental.incremental_star_load(spark, songs, landing, jobs.LOG_JSON_WITH_SOURCE, out)
+    before = spark_rows(first)[1]
+    _forget_last_commit(f"{out}/checkpoint")
+    replayed = incremental.incremental_star_load(spark, songs, landing, jobs.LOG_JSON_WITH_SOURCE, out)
+    assert_same(spark_rows(replayed)[1], before, "replayed songplays")
+    times = incremental.stored_time(spark, out)
+    expected = star.dim_time(star.play_events(log))
+    assert_same(spark_rows(times.select(*expected.columns))[1], spark_rows(expected)[1], "time")
+
+    lines = read_table(spark, small_dir, "event_csv_lines")
+    schema = schema_of("file_name STRING, line_no INT, line STRING")
+    landing2, out2 = f"{root}/lines", f"{root}/serving"
+    lines.repartition(3, "file_name").write.parquet(landing2)
+    once = serving.serving_stream_upsert(spark, landing2, schema, out2)["song_info"]
+    before = spark_rows(once)[1]
+    _forget_last_commit(f"{out2}/checkpoint")
+    again = serving.serving_stream_upsert(spark, landing2, schema, out2)["song_info"]
+    assert_same(spark_rows(again)[1], before, "replayed song_info")
