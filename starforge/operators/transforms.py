@@ -85,9 +85,18 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def greatest_value(column: str) -> Column:
+    """Aggregate: the greatest value of a low-cardinality column (plain string order for text).
+
+    Equal to ``max`` but built on ``collect_set``, which aggregates by hash
+    (``max`` of a string can only aggregate by sorting every row).
+    """
+    return F.array_max(F.collect_set(q(column)))
+
+
 def group_max(df: DataFrame, keys: Sequence[str], column: str, alias: str | None = None) -> DataFrame:
     """One row per ``keys`` with the greatest ``column`` value (plain string order for text)."""
-    return df.groupBy(*[q(k) for k in keys]).agg(F.max(q(column)).alias(alias or column))
+    return df.groupBy(*[q(k) for k in keys]).agg(greatest_value(column).alias(alias or column))
 
 
 def keep_one_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],

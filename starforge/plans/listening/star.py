@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starforge.functions.time import calendar_parts, epoch_millis_to_ts, weekday_number
 from starforge.operators.joins import catalog_join, enrich_left_join, match_inner_join, resolve_one
 from starforge.operators.keys import identity_key
-from starforge.operators.transforms import keep_one_per_key
+from starforge.operators.transforms import greatest_value, keep_one_per_key
 
 #: Order in which a user's plays count as earlier or later.
 PLAY_ORDER = ["start_time", "source_file", "line_no"]
@@ -96,7 +96,7 @@ def dim_users(plays: DataFrame) -> DataFrame:
 def dim_users_by_name(plays: DataFrame) -> DataFrame:
     """One row per (user, first name, last name, gender) with the greatest level string."""
     return (plays.groupBy("user_id", "first_name", "last_name", "gender")
-            .agg(F.max("level").alias("level")))
+            .agg(greatest_value("level").alias("level")))
 
 
 def dim_time(plays: DataFrame) -> DataFrame:
@@ -151,7 +151,7 @@ def matched_plays(plays: DataFrame, songs: DataFrame) -> DataFrame:
     joined = match_inner_join(plays, catalog,
                               [("song", "title"), ("artist", "artist_name"), ("length", "duration")],
                               ["song_id", "artist_id"])
-    return (_fact_columns(joined).groupBy(*PLAY_GRAIN).agg(F.max("level").alias("level"))
+    return (_fact_columns(joined).groupBy(*PLAY_GRAIN).agg(greatest_value("level").alias("level"))
             .select("start_time", "user_id", "level", "song_id", "artist_id", "session_id",
                     "location", "user_agent"))
 
