@@ -95,9 +95,10 @@ def destination_semi_join(left: DataFrame, right: DataFrame, left_col: str,
     """Rows of ``left`` whose ``left_col`` equals ``right_col`` of at least one ``right`` row.
 
     A semi join: each ``left`` row appears at most once however many rows
-    of ``right`` match it.
+    of ``right`` match it.  ``right`` is reduced to its distinct keys first,
+    combined map-side, so a large ``right`` ships only its key set.
     """
-    keys = right.select(q(right_col).alias("_key")).where(F.col("_key").isNotNull())
+    keys = right.select(q(right_col).alias("_key")).where(F.col("_key").isNotNull()).distinct()
     return left.join(keys, left[left_col] == keys["_key"], "left_semi")
 
 
