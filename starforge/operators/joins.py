@@ -41,14 +41,6 @@ def catalog_join(songs: DataFrame, artists: DataFrame) -> DataFrame:
                     F.col("s.artist_id")))
 
 
-def _on(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
-    cond = None
-    for lcol, rcol in pairs:
-        c = left[lcol] == right[rcol]
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def enrich_left_join(events: DataFrame, catalog: DataFrame,
                      pairs: Sequence[tuple[str, str]], take: Sequence[str]) -> DataFrame:
     """Left join on exact key equality, adding ``take`` columns of the catalogue.

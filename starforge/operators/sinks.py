@@ -40,6 +40,7 @@ def csv_quoted_sink(df: DataFrame, path: str) -> None:
     """Overwrite a CSV dataset with a header line and every field quoted.
 
     Inner quotes are doubled; leading and trailing spaces are kept as written.
+    Null and the empty string are both written as ``""``.
     """
     (df.write.mode("overwrite")
      .option("header", "true")

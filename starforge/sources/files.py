@@ -91,7 +91,6 @@ def json_stage_by_name(spark: SparkSession, path: str, target: StructType) -> Da
     """
     return (spark.read.schema(target)
             .option("recursiveFileLookup", "true")
-            .option("dropFieldIfAllNull", "false")
             .json(path)
             .select(*[F.col(f"`{f.name}`") for f in target.fields]))
 
