@@ -38,12 +38,22 @@ def build_session(app_name: str = "starforge", master: str | None = None,
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (trailing slash removed)."""
+    """The shared folder named by ``spark.checkpoint.dir`` (trailing slash removed).
+
+    A local-mode session without one gets a fresh scratch folder; a cluster
+    session must name it.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # one machine: a fresh local folder is shared by every executor thread
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="starforge-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: jobs need a shared folder for "
