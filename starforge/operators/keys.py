@@ -33,7 +33,7 @@ def _range_of(value: Column, bounds: list) -> Column:
 
 
 def dense_row_id(df: DataFrame, order: Sequence[str], alias: str = "row_id",
-                 rows_per_range: int = 2_000_000, max_ranges: int = 1024,
+                 rows_per_range: int = 250_000, max_ranges: int = 4096,
                  accuracy: int = 100_000) -> DataFrame:
     """Number rows 1..N without gaps in ascending ``order`` (nulls first).
 
@@ -57,7 +57,7 @@ def dense_row_id(df: DataFrame, order: Sequence[str], alias: str = "row_id",
     offsets = counts.select("_rng", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
     within = Window.partitionBy("_rng").orderBy(*[F.col(c).asc() for c in order])
     numbered = ranged.withColumn("_rn", F.row_number().over(within))
-    # the offset table has one row per range, at most max_ranges + 1 rows
+    # the offset table has one row per range: at most max_ranges + 1 rows
     return (numbered.join(F.broadcast(offsets), "_rng")
             .withColumn(alias, (F.col("_off") + F.col("_rn")).cast("bigint"))
             .drop("_rng", "_rn", "_off"))

@@ -85,14 +85,24 @@ def arrival_info(spark, data_dir):
 
 
 def arrival_dates(spark, data_dir):
-    return tables.arrival_dates(clean_arrivals(spark, data_dir))
+    return tables.arrival_dates(_air(spark, data_dir))
 
 
-def _cleaned(spark, data_dir):
-    """Cleaned census rows and cleaned arrivals, sharing one parsed code catalogue."""
+def _cleaned(spark, data_dir, numbered: bool = False):
+    """Cleaned census rows and cleaned arrivals, sharing one parsed code catalogue.
+
+    ``numbered`` adds ``immigrant_id``; analyses that do not output it skip
+    the numbering.
+    """
     codes = catalog(spark, data_dir)
+    build = tables.clean_arrivals if numbered else tables.cleaned_air_arrivals
     return (tables.clean_demographics(census(spark, data_dir), codes),
-            tables.clean_arrivals(records(spark, data_dir), codes))
+            build(records(spark, data_dir), codes))
+
+
+def _air(spark, data_dir):
+    """Cleaned arrivals without surrogate ids."""
+    return tables.cleaned_air_arrivals(records(spark, data_dir), catalog(spark, data_dir))
 
 
 def city_population(spark, data_dir):
@@ -108,15 +118,15 @@ def city_makeup_by_visitor_type(spark, data_dir):
 
 
 def arrivals_by_destination_age_visitor(spark, data_dir):
-    return tables.arrivals_by_destination_age_visitor(clean_arrivals(spark, data_dir))
+    return tables.arrivals_by_destination_age_visitor(_air(spark, data_dir))
 
 
 def arrivals_by_port_month(spark, data_dir):
-    return tables.arrivals_by_port_month(clean_arrivals(spark, data_dir))
+    return tables.arrivals_by_port_month(_air(spark, data_dir))
 
 
 def approx_age_quantiles_by_port(spark, data_dir):
-    return tables.approx_age_quantiles_by_port(clean_arrivals(spark, data_dir))
+    return tables.approx_age_quantiles_by_port(_air(spark, data_dir))
 
 
 def hand_off(spark: SparkSession, df: DataFrame, path: str, target) -> DataFrame:
@@ -146,7 +156,7 @@ def arrival_star_checks(stored: dict[str, DataFrame]) -> list[TableChecks]:
 def build_arrivals_star(spark: SparkSession, data_dir: str, out: str,
                         namespace: str = "arrivals") -> dict[str, DataFrame]:
     """Clean once, hand off, stage back, and replace the six arrival tables; returns them stored."""
-    demo, clean = _cleaned(spark, data_dir)
+    demo, clean = _cleaned(spark, data_dir, numbered=True)
     clean = hand_off(spark, clean, f"{out}/handoff/immigration", specs.CLEAN_ARRIVALS.schema)
     demo = hand_off(spark, demo, f"{out}/handoff/demographics", specs.CLEAN_DEMOGRAPHICS.schema)
     reset_tables(spark, namespace, specs.ARRIVALS_STAR, f"{out}/tables", drop_first=True)

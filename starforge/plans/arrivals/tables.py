@@ -123,11 +123,18 @@ def clean_arrivals(records: DataFrame, catalog) -> DataFrame:
 
     ``immigrant_id`` is gapless in ascending (immigration_id, source_file).
     """
+    numbered = dense_row_id(cleaned_air_arrivals(records, catalog),
+                            ["immigration_id", "source_file"], "immigrant_id")
+    return numbered.select(*CLEAN_ARRIVAL_COLUMNS)
+
+
+def cleaned_air_arrivals(records: DataFrame, catalog) -> DataFrame:
+    """The clean-arrival rows without their surrogate id, for analyses that do not need it."""
     codes = _codes(catalog)
     air = records.where(F.col("i94mode") == 1.0)
     air = with_arrival_port(with_origin_country(air, codes), codes)
     age = F.when(is_missing("i94bir"), F.lit(UNKNOWN_AGE)).otherwise(F.floor("i94bir")).cast("bigint")
-    cleaned = air.select(
+    return air.select(
         F.col("cicid").cast("bigint").alias("immigration_id"),
         F.col("i94yr").cast("bigint").alias("immigration_year"),
         F.col("i94mon").cast("bigint").alias("immigration_month"),
@@ -139,8 +146,7 @@ def clean_arrivals(records: DataFrame, catalog) -> DataFrame:
         _text_or("visatype", UNKNOWN).alias("visa_type"),
         _text_or("gender", UNKNOWN_GENDER).alias("gender"),
         "source_file")
-    numbered = dense_row_id(cleaned, ["immigration_id", "source_file"], "immigrant_id")
-    return numbered.select(*CLEAN_ARRIVAL_COLUMNS)
+    return cleaned
 
 
 def immigrant(clean: DataFrame) -> DataFrame:
