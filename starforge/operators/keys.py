@@ -34,14 +34,15 @@ def _range_of(value: Column, bounds: list) -> Column:
 
 def dense_row_id(df: DataFrame, order: Sequence[str], alias: str = "row_id",
                  rows_per_range: int = 250_000, max_ranges: int = 4096,
-                 accuracy: int = 100_000) -> DataFrame:
+                 accuracy: int = 20_000) -> DataFrame:
     """Number rows 1..N without gaps in ascending ``order`` (nulls first).
 
     ``order`` must be a total order over the rows and its first column must
     be numeric, a date or a timestamp.  A count decides how many ranges are
-    needed; when more than one, one aggregate job samples quantiles of the
-    leading column to fix the range boundaries as literals, so every later
-    evaluation of the plan cuts the ranges the same way.
+    needed; when more than one, one aggregate job sketches quantiles of the
+    leading column and the boundaries become literals, so every later
+    evaluation of the plan cuts the ranges the same way.  Boundary precision
+    only affects how evenly work spreads, never the ids.
     """
     lead = F.col(order[0])
     n = df.count()
@@ -56,7 +57,10 @@ def dense_row_id(df: DataFrame, order: Sequence[str], alias: str = "row_id",
     before = Window.orderBy("_rng").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_rng", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
     within = Window.partitionBy("_rng").orderBy(*[F.col(c).asc() for c in order])
-    numbered = ranged.withColumn("_rn", F.row_number().over(within))
+    # one task per range (hashing a few range ids would stack several ranges in one task);
+    # placement does not change the numbers, which depend only on the range id
+    spread = ranged.repartitionByRange(len(bounds) + 2, "_rng")
+    numbered = spread.withColumn("_rn", F.row_number().over(within))
     # the offset table has one row per range: at most max_ranges + 1 rows
     return (numbered.join(F.broadcast(offsets), "_rng")
             .withColumn(alias, (F.col("_off") + F.col("_rn")).cast("bigint"))
