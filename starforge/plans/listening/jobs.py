@@ -8,7 +8,6 @@ needs them reads the staged copy, so the JSON is parsed a single time.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from starforge import specs

@@ -9,7 +9,6 @@ arguments and default to the smallest key present.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starforge import specs
 from starforge.operators.sinks import create_namespace, csv_quoted_sink, keyed_layout, parquet_sink
