@@ -153,3 +153,56 @@ def approx_listeners_per_song(plays: DataFrame, relative_sd: float = 0.01) -> Da
     return plays.groupBy("song", "artist").agg(
         F.least(F.approx_count_distinct("user_id", relative_sd).cast("double"),
                 F.count(F.lit(1)).cast("double")).alias("listeners_approx"))
+
+
+#: Inactivity after which the next play starts a new rebuilt session.
+SESSION_GAP_MINUTES = 30
+
+
+def session_gap_audit(plays: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Sessions rebuilt from play gaps, against the logged session numbers.
+
+    Per user, in play order (start_time, source_file, line_no), a session
+    starts at the first play and after every gap longer than
+    ``gap_minutes``.  One row per rebuilt session: ``user_id``,
+    ``session_no`` (1-based per user), first and last play time, plays, and
+    ``logged_sessions``, the distinct logged session numbers among its
+    plays (above 1 when a logged number was reused or a session was split).
+
+    Plays are ordered only within (user, hour) chunks; each chunk's first
+    play is resolved against the previous chunk's last play, and session
+    numbers continue across chunks through a per-chunk table, so a user with
+    a large share of all plays is still spread over many tasks.
+    """
+    gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
+    order = [F.col(c) for c in PLAY_ORDER]
+    rows = plays.select("user_id", "session_id", *PLAY_ORDER).withColumn(
+        "_chunk", F.date_trunc("hour", F.col("start_time")))
+    within = Window.partitionBy("user_id", "_chunk").orderBy(*order)
+    rows = rows.withColumn("_prev", F.lag("start_time").over(within)).withColumn(
+        "_k", F.row_number().over(within))
+    inner_start = (F.col("_prev").isNotNull()
+                   & (F.col("start_time") > F.col("_prev") + gap)).cast("int")
+    rows = rows.withColumn("_inner", inner_start)
+    chunks = rows.groupBy("user_id", "_chunk").agg(
+        F.min("start_time").alias("_first"), F.max("start_time").alias("_last"),
+        F.sum("_inner").alias("_inner_starts"))
+    per_user = Window.partitionBy("user_id").orderBy("_chunk")
+    chunks = chunks.withColumn("_before", F.lag("_last").over(per_user))
+    opens = (F.col("_before").isNull() | (F.col("_first") > F.col("_before") + gap)).cast("int")
+    chunks = chunks.withColumn("_opens", opens).withColumn(
+        "_starts", F.col("_opens") + F.col("_inner_starts"))
+    earlier = per_user.rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.withColumn("_offset", F.coalesce(F.sum("_starts").over(earlier), F.lit(0)))
+    running = within.rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.join(chunks.select("user_id", "_chunk", "_opens", "_offset"), ["user_id", "_chunk"])
+    first_row = (F.col("_k") == 1).cast("int") * F.col("_opens")
+    numbered = rows.withColumn("_start", first_row + F.col("_inner")).withColumn(
+        "session_no", (F.col("_offset") + F.sum("_start").over(running)).cast("bigint"))
+    per_logged = numbered.groupBy("user_id", "session_no", "session_id").agg(
+        F.min("start_time").alias("_a"), F.max("start_time").alias("_b"),
+        F.count(F.lit(1)).alias("_n"))
+    return per_logged.groupBy("user_id", "session_no").agg(
+        F.min("_a").alias("first_play"), F.max("_b").alias("last_play"),
+        F.sum("_n").cast("bigint").alias("plays"),
+        F.count(F.lit(1)).alias("logged_sessions"))

@@ -204,3 +204,7 @@ def append_fact_batch(spark, data_dir, cutoff: str = MERGE_CUTOFF):
                                              + F.monotonically_increasing_id()).cast("bigint"))
     append_table(spark, batch, name)
     return spark.table(name)
+
+
+def session_gap_audit(spark, data_dir):
+    return analyses.session_gap_audit(plays(spark, data_dir))
