@@ -8,7 +8,10 @@ arguments and default to the smallest key present.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starforge import specs
 from starforge.operators.sinks import create_namespace, csv_quoted_sink, keyed_layout, parquet_sink
@@ -16,6 +19,8 @@ from starforge.plans.serving import tables
 from starforge.session import run_folder
 from starforge.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 #: Bucket count of the keyed serving tables.
 SERVING_BUCKETS = 32
 
@@ -28,11 +33,25 @@ def csv_event_parse(spark, data_dir):
     return tables.csv_event_parse(lines(spark, data_dir))
 
 
+def report_consolidation(spark: SparkSession, raw_lines: DataFrame, out: str) -> DataFrame:
+    """Write the per-file audit (data lines read, lines kept) and log the totals."""
+    parquet_sink(tables.consolidation_counts(raw_lines), f"{out}/consolidation_report")
+    report = spark.read.parquet(f"{out}/consolidation_report")
+    totals = report.agg(F.sum("data_rows").alias("read"), F.sum("kept_rows").alias("kept")).first()
+    log.info("consolidated event files: %s data rows read, %s kept", totals["read"], totals["kept"])
+    return report
+
+
 def consolidate_events(spark, data_dir):
-    """Consolidated events; also written as one header-first, fully quoted CSV dataset."""
+    """Consolidated events; also written as one header-first, fully quoted CSV dataset.
+
+    The per-file audit of rows read and kept is written beside it.
+    """
     out = run_folder(spark, "consolidate_events")
-    consolidated = tables.consolidate_events(tables.csv_event_parse(lines(spark, data_dir)))
+    raw = lines(spark, data_dir)
+    consolidated = tables.consolidate_events(tables.csv_event_parse(raw))
     csv_quoted_sink(consolidated, f"{out}/event_datafile")
+    report_consolidation(spark, raw, out)
     return consolidated
 
 
@@ -111,6 +130,7 @@ def serving_tables_build(spark, data_dir, buckets: int = SERVING_BUCKETS):
     parquet_sink(_kept(spark, data_dir), f"{out}/staging_events")
     kept = spark.read.parquet(f"{out}/staging_events")
     csv_quoted_sink(kept.select(*specs.CONSOLIDATED_FIELDS), f"{out}/event_datafile")
+    report_consolidation(spark, lines(spark, data_dir), out)
     song_info = store_serving_table(spark, tables.song_info(kept), specs.SONG_INFO, out,
                                     ["session_id", "item_in_session"], [], buckets=buckets)
     artist_user = store_serving_table(spark, tables.artist_user_info(kept), specs.ARTIST_USER_INFO,
