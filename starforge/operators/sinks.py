@@ -108,7 +108,9 @@ def colocated_layout(spark: SparkSession, df: DataFrame, name: str, path: str,
 
     Two tables bucketed on the same key with the same bucket count join
     without a shuffle.  Without ``bucket_by`` the table is only sorted within
-    its files.
+    its files.  Callers rebalance ``df`` on the bucket column first (a
+    ``rebalance`` hint), so each bucket gets few files while adaptive
+    execution can still split a hot key's rows over several writing tasks.
     """
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     if bucket_by:

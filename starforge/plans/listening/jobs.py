@@ -116,9 +116,9 @@ def warehouse_star_load(spark: SparkSession, song_root: str, log_root: str, out_
 
     fact = star.fact_plays_matched(plays, songs, with_partitions=False)
     stored_fact = colocated_layout(
-        spark, fact.repartition(buckets, "user_id"), f"`{namespace}`.songplays",
+        spark, fact.hint("rebalance", "user_id"), f"`{namespace}`.songplays",
         f"{out_root}/songplays", "user_id", buckets, ["user_id", "start_time"])
-    colocated_layout(spark, star.dim_users_by_name(plays).repartition(buckets, "user_id"),
+    colocated_layout(spark, star.dim_users_by_name(plays).hint("rebalance", "user_id"),
                      f"`{namespace}`.users", f"{out_root}/users", "user_id", buckets, ["user_id"])
     colocated_layout(spark, star.dim_songs(songs), f"`{namespace}`.songs", f"{out_root}/songs",
                      None, buckets, ["song_id"])

@@ -68,7 +68,7 @@ def store_serving_table(spark: SparkSession, df: DataFrame, spec: specs.TableSpe
                         namespace: str = "serving", buckets: int = SERVING_BUCKETS) -> DataFrame:
     """Drop and re-create ``namespace.<spec.name>`` laid out by its partition and clustering keys."""
     create_namespace(spark, namespace, f"{out}/{namespace}.db")
-    df = df.select(*spec.columns).repartition(buckets, partition_key[0])
+    df = df.select(*spec.columns).hint("rebalance", partition_key[0])
     return keyed_layout(spark, df, f"`{namespace}`.`{spec.name}`", f"{out}/{spec.name}",
                         partition_key, clustering, buckets)
 

@@ -19,7 +19,6 @@ from starforge import specs
 from starforge.operators.merge import VersionedTable
 from starforge.operators.transforms import keep_one_per_key
 from starforge.plans.serving import tables
-from starforge.plans.serving.queries import SERVING_BUCKETS
 from starforge.streaming.common import file_stream, run_available
 
 #: (spec, builder) of each serving table kept current by the stream.
@@ -77,7 +76,7 @@ def serving_stream_upsert(spark: SparkSession, landing: str, schema: StructType,
     if compact:
         result = {spec.name: VersionedTable(spark, f"stream_{spec.name}",
                                             f"{out_root}/{spec.name}/compacted")
-                  .publish(result[spec.name].repartition(SERVING_BUCKETS, spec.key[0])
+                  .publish(result[spec.name].hint("rebalance", spec.key[0])
                            .sortWithinPartitions(*spec.key))
                   for spec, _ in SERVING_TABLES}
     return result
