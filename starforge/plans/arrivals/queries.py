@@ -36,55 +36,68 @@ def catalog(spark: SparkSession, data_dir: str) -> tables.CodeCatalog:
 
 
 def label_catalog_build(spark, data_dir):
+    """Every entry of every value block of the label files, with validity."""
     return label_catalog(read_table(spark, data_dir, "label_lines"))
 
 
 def arrival_extract_read(spark, data_dir):
+    """All arrival extracts with decoder NaN turned into null."""
     return tables.arrival_extract_read(records(spark, data_dir))
 
 
 def arrival_null_profile(spark, data_dir):
+    """Null and NaN counts of every arrival column, in one pass."""
     from starforge.operators.transforms import null_profile
     return null_profile(records(spark, data_dir))
 
 
 def country_decode(spark, data_dir):
+    """Each arrival's residence country label, else 'Other'."""
     return tables.country_decode(records(spark, data_dir), catalog(spark, data_dir))
 
 
 def port_validate(spark, data_dir):
+    """Each arrival's port code if valid, else 'Other'."""
     return tables.port_validate(records(spark, data_dir), catalog(spark, data_dir))
 
 
 def arrival_code_decode(spark, data_dir):
+    """Each arrival's dates and travel-mode and visit-purpose labels."""
     return tables.arrival_code_decode(records(spark, data_dir))
 
 
 def clean_arrivals(spark, data_dir):
+    """Cleaned air arrivals numbered 1..N."""
     return tables.clean_arrivals(records(spark, data_dir), catalog(spark, data_dir))
 
 
 def city_port_match(spark, data_dir):
+    """Each census city with the first valid port of its state naming it."""
     return tables.city_port_match(census(spark, data_dir), catalog(spark, data_dir))
 
 
 def clean_demographics(spark, data_dir):
+    """Cleaned census rows with counts parsed and a port attached."""
     return tables.clean_demographics(census(spark, data_dir), catalog(spark, data_dir))
 
 
 def immigrant(spark, data_dir):
+    """The arrivals hub table."""
     return tables.immigrant(clean_arrivals(spark, data_dir))
 
 
 def immigrant_stats(spark, data_dir):
+    """Per-arrival traveller attributes."""
     return tables.immigrant_stats(clean_arrivals(spark, data_dir))
 
 
 def arrival_info(spark, data_dir):
+    """Per-arrival travel details."""
     return tables.arrival_info(clean_arrivals(spark, data_dir))
 
 
 def arrival_dates(spark, data_dir):
+    """Distinct arrival dates with their records' year and month."""
     return tables.arrival_dates(_air(spark, data_dir))
 
 
@@ -106,26 +119,32 @@ def _air(spark, data_dir):
 
 
 def city_population(spark, data_dir):
+    """Population figures of cities whose port received arrivals."""
     return tables.city_population(*_cleaned(spark, data_dir))
 
 
 def city_demographics(spark, data_dir):
+    """People per population group in cities whose port received arrivals."""
     return tables.city_demographics(*_cleaned(spark, data_dir))
 
 
 def city_makeup_by_visitor_type(spark, data_dir):
+    """City population groups against visitor types arriving at the city's port."""
     return tables.city_makeup_by_visitor_type(*_cleaned(spark, data_dir))
 
 
 def arrivals_by_destination_age_visitor(spark, data_dir):
+    """Arrivals per state of residence, age and visitor type."""
     return tables.arrivals_by_destination_age_visitor(_air(spark, data_dir))
 
 
 def arrivals_by_port_month(spark, data_dir):
+    """Arrivals and distinct origin countries per port and arrival month."""
     return tables.arrivals_by_port_month(_air(spark, data_dir))
 
 
 def approx_age_quantiles_by_port(spark, data_dir):
+    """Exact count and approximate median and 90th-percentile age per port."""
     return tables.approx_age_quantiles_by_port(_air(spark, data_dir))
 
 

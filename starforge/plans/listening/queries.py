@@ -36,90 +36,112 @@ def plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def play_events(spark, data_dir):
+    """Plays of logged-in users with their UTC start time; repeated lines kept."""
     return plays(spark, data_dir)
 
 
 def dim_songs(spark, data_dir):
+    """Songs dimension: one row per song id, first-loaded record wins."""
     return star.dim_songs(songs_table(spark, data_dir))
 
 
 def dim_artists(spark, data_dir):
+    """Artists dimension: one row per artist id, first-loaded record wins."""
     return star.dim_artists(songs_table(spark, data_dir))
 
 
 def dim_artists_distinct(spark, data_dir):
+    """Artists as distinct attribute rows (one per variant of an artist id)."""
     return star.dim_artists_distinct(songs_table(spark, data_dir))
 
 
 def dim_users(spark, data_dir):
+    """Users dimension: names from the earliest play, 'paid' if any play was paid."""
     return star.dim_users(plays(spark, data_dir))
 
 
 def dim_users_by_name(spark, data_dir):
+    """Users at the per-name grain with the greatest level string."""
     return star.dim_users_by_name(plays(spark, data_dir))
 
 
 def dim_time(spark, data_dir):
+    """Time dimension: each distinct play timestamp with its UTC calendar parts."""
     return star.dim_time(plays(spark, data_dir))
 
 
 def time_weekday_variants(spark, data_dir):
+    """Each play timestamp's weekday under the three numberings."""
     return star.time_weekday_variants(plays(spark, data_dir))
 
 
 def catalog_join(spark, data_dir):
+    """Songs joined to their artists: the catalogue plays are matched against."""
     return star.song_catalog(songs_table(spark, data_dir))
 
 
 def resolve_song_ids(spark, data_dir):
+    """Each play's song and artist id (smallest matching song id) or nulls."""
     return star.resolve_song_ids(plays(spark, data_dir), star.song_catalog(songs_table(spark, data_dir)))
 
 
 def fact_plays_all(spark, data_dir):
+    """Play fact keeping every play; ids null when unmatched, repeats kept."""
     return star.fact_plays_all(plays(spark, data_dir), star.song_catalog(songs_table(spark, data_dir)))
 
 
 def fact_plays_matched(spark, data_dir):
+    """Play fact of matched plays collapsed to the play grain, with year and month."""
     return star.fact_plays_matched(plays(spark, data_dir), songs_table(spark, data_dir))
 
 
 def first_record_per_file(spark, data_dir):
+    """The first record of each song file."""
     return star.first_record_per_file(songs_table(spark, data_dir))
 
 
 def song_play_counts(spark, data_dir):
+    """Plays and distinct listeners per song of the matched fact."""
     return analyses.song_play_counts(fact_plays_matched(spark, data_dir))
 
 
 def top_songs_per_month(spark, data_dir):
+    """The ten most played songs of each UTC month."""
     return analyses.top_songs_per_month(fact_plays_matched(spark, data_dir))
 
 
 def plays_by_level_hour(spark, data_dir):
+    """Plays and distinct users per level and UTC hour, over every play."""
     return analyses.plays_by_level_hour(fact_plays_all(spark, data_dir))
 
 
 def user_level_changes(spark, data_dir):
+    """Each user's first and last level and free/paid steps in play order."""
     return analyses.user_level_changes(plays(spark, data_dir))
 
 
 def session_summary(spark, data_dir):
+    """Per (user, session): plays, distinct songs, first and last play time."""
     return analyses.session_summary(plays(spark, data_dir))
 
 
 def log_event_dedupe(spark, data_dir):
+    """Distinct log events with delivery counts and first delivery position."""
     return analyses.log_event_dedupe(log_table(spark, data_dir))
 
 
 def late_event_audit(spark, data_dir):
+    """Per log file: lines dated before or after the file's date, and ts range."""
     return analyses.late_event_audit(log_table(spark, data_dir))
 
 
 def daily_active_users(spark, data_dir):
+    """Per UTC day: distinct users, users with paid / free plays, and plays."""
     return analyses.daily_active_users(plays(spark, data_dir))
 
 
 def per_file_ordinal(spark, data_dir):
+    """Each play's 0-based position among its file's plays."""
     return analyses.per_file_ordinal(plays(spark, data_dir))
 
 
@@ -128,6 +150,7 @@ def format_play_times(spark, data_dir, zone: str = "UTC"):
 
 
 def approx_listeners_per_song(spark, data_dir):
+    """Estimated distinct listeners per exact (song, artist)."""
     return analyses.approx_listeners_per_song(plays(spark, data_dir))
 
 
@@ -207,4 +230,5 @@ def append_fact_batch(spark, data_dir, cutoff: str = MERGE_CUTOFF):
 
 
 def session_gap_audit(spark, data_dir):
+    """Sessions rebuilt from 30-minute play gaps against logged session ids."""
     return analyses.session_gap_audit(plays(spark, data_dir))

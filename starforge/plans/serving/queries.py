@@ -30,6 +30,7 @@ def lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_event_parse(spark, data_dir):
+    """Every data line of the event CSV files split into its seventeen text fields."""
     return tables.csv_event_parse(lines(spark, data_dir))
 
 
@@ -56,6 +57,7 @@ def consolidate_events(spark, data_dir):
 
 
 def consolidation_counts(spark, data_dir):
+    """Per event file: data lines read and lines kept by consolidation."""
     return tables.consolidation_counts(lines(spark, data_dir))
 
 
@@ -74,12 +76,14 @@ def store_serving_table(spark: SparkSession, df: DataFrame, spec: specs.TableSpe
 
 
 def song_info_table(spark, data_dir):
+    """Stored (session, item) -> artist, song, length table; last write wins."""
     out = run_folder(spark, "song_info_table")
     return store_serving_table(spark, tables.song_info(_kept(spark, data_dir)), specs.SONG_INFO, out,
                                ["session_id", "item_in_session"], [])
 
 
 def artist_user_info_table(spark, data_dir):
+    """Stored (user, session, item) -> play and user name table; last write wins."""
     out = run_folder(spark, "artist_user_info_table")
     return store_serving_table(spark, tables.artist_user_info(_kept(spark, data_dir)),
                                specs.ARTIST_USER_INFO, out, ["user_id", "session_id"],
@@ -87,6 +91,7 @@ def artist_user_info_table(spark, data_dir):
 
 
 def song_user_info_table(spark, data_dir):
+    """Stored (song, user) -> user name table; last write wins."""
     out = run_folder(spark, "song_user_info_table")
     return store_serving_table(spark, tables.song_user_info(_kept(spark, data_dir)),
                                specs.SONG_USER_INFO, out, ["song"], ["user_id"])
@@ -99,6 +104,7 @@ def _smallest(df: DataFrame, cols: list[str]):
 
 def session_item_lookup(spark, data_dir, session_id: int | None = None,
                         item_in_session: int | None = None):
+    """Artist, song and length at one (session, item) of the stored table."""
     stored = song_info_table(spark, data_dir)
     if session_id is None or item_in_session is None:
         session_id, item_in_session = _smallest(stored, ["session_id", "item_in_session"])
@@ -106,6 +112,7 @@ def session_item_lookup(spark, data_dir, session_id: int | None = None,
 
 
 def session_playlist(spark, data_dir, user_id: int | None = None, session_id: int | None = None):
+    """One user's plays in one session, in item order, from the stored table."""
     stored = artist_user_info_table(spark, data_dir)
     if user_id is None or session_id is None:
         user_id, session_id = _smallest(stored, ["user_id", "session_id"])
@@ -113,6 +120,7 @@ def session_playlist(spark, data_dir, user_id: int | None = None, session_id: in
 
 
 def song_listeners(spark, data_dir, song: str | None = None):
+    """Listeners of one song title, ordered by user id, from the stored table."""
     stored = song_user_info_table(spark, data_dir)
     if song is None:
         (song,) = _smallest(stored, ["song"])
