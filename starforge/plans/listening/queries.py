@@ -146,6 +146,7 @@ def per_file_ordinal(spark, data_dir):
 
 
 def format_play_times(spark, data_dir, zone: str = "UTC"):
+    """Each distinct play ts as second-precision wall time in ``zone`` (default UTC)."""
     return analyses.format_play_times(log_table(spark, data_dir), zone)
 
 
