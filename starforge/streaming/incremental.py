@@ -6,12 +6,14 @@ files then, idempotently:
 * writes its plays (deduplicated on ``source_file`` and ``line_no`` before
   any id is given) into its own partition of ``songplays``;
 * appends unseen play times to ``time``;
-* merges its users into ``users``: unseen users are inserted, a stored
-  'free' level becomes 'paid' on a paid play (never the reverse), and names
-  come from the user's earliest play in file order.
+* records its users (names of their first play in the batch, whether any
+  play was paid) in its own partition of the users log; the users table
+  resolves to: unseen users inserted, a stored 'free' level becoming 'paid'
+  on a paid play (never the reverse), names from the user's earliest play
+  in file order.
 
 A batch costs work proportional to the batch (plus the stored days it
-touches); only the users table, one row per user, is republished.
+touches); nothing is rewritten per batch.
 """
 
 from __future__ import annotations
@@ -23,7 +25,6 @@ from pyspark.sql.types import StructType
 
 from starforge.operators.joins import enrich_left_join
 from starforge.operators.keys import dense_row_id
-from starforge.operators.merge import VersionedTable
 from starforge.operators.sinks import parquet_sink
 from starforge.plans.listening import star
 from starforge.streaming.common import file_stream, run_available
@@ -51,22 +52,18 @@ def batch_users(plays: DataFrame) -> DataFrame:
                  F.col("_f.line_no").alias("line_no")).alias("first_seen"))
 
 
-def merge_users(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """Upgrade-only levels; names from whichever side saw the user first in file order."""
-    if stored is None:
-        return incoming
-    s = stored.alias("s")
-    b = incoming.alias("b")
-    joined = s.join(b, F.col("s.user_id") == F.col("b.user_id"), "full_outer")
-    take_b = F.col("s.user_id").isNull() | (F.col("b.user_id").isNotNull()
-                                            & (F.col("b.first_seen") < F.col("s.first_seen")))
+def resolve_users(logged: DataFrame) -> DataFrame:
+    """Users from their per-batch rows: names of the earliest play in file order, paid if ever paid.
 
-    def pick(c):
-        return F.when(take_b, F.col(f"b.{c}")).otherwise(F.col(f"s.{c}")).alias(c)
-    level = F.when((F.col("s.level") == "paid") | (F.col("b.level") == "paid"), "paid") \
-        .otherwise("free").alias("level")
-    return joined.select(pick("user_id"), pick("first_name"), pick("last_name"), pick("gender"),
-                         level, pick("first_seen"))
+    Inserting unseen users and upgrading 'free' to 'paid' (never back) in
+    batch order gives exactly this, whatever order batches arrive in.
+    """
+    first = F.min(F.struct("first_seen", "first_name", "last_name", "gender"))
+    users = logged.groupBy("user_id").agg(
+        first.alias("_f"), F.max((F.col("level") == "paid").cast("int")).alias("_paid"))
+    return users.select("user_id", F.col("_f.first_name").alias("first_name"),
+                        F.col("_f.last_name").alias("last_name"), F.col("_f.gender").alias("gender"),
+                        F.when(F.col("_paid") == 1, "paid").otherwise("free").alias("level"))
 
 
 #: Bits of a songplay id that number rows within one micro-batch; the batch id fills the rest.
@@ -94,7 +91,7 @@ def incremental_star_load(spark: SparkSession, songs: DataFrame, landing: str, s
         parquet_sink(star.dim_artists(songs), artists_path)
     catalog = star.catalog_join(spark.read.parquet(songs_path), spark.read.parquet(artists_path))
     plays_path, time_path = f"{out_root}/songplays", f"{out_root}/time"
-    users = VersionedTable(spark, "incremental_users", f"{out_root}/users")
+    users_path = f"{out_root}/users_log"
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         plays = star.play_events(batch).dropDuplicates(["source_file", "line_no"])
@@ -112,7 +109,9 @@ def incremental_star_load(spark: SparkSession, songs: DataFrame, landing: str, s
         if stored_times is not None:
             times = times.join(stored_times.select("play_date", "start_time"),
                                ["play_date", "start_time"], "left_anti")
-        users.publish(merge_users(users.current(), batch_users(plays)))
+        (batch_users(plays).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(users_path))
         times.write.mode("append").partitionBy("play_date").parquet(time_path)
         (fact.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(plays_path))
@@ -133,6 +132,6 @@ def stored_time(spark: SparkSession, out_root: str) -> DataFrame | None:
 
 
 def stored_users(spark: SparkSession, out_root: str) -> DataFrame | None:
-    """The users table of an incremental load (without its bookkeeping column)."""
-    current = VersionedTable(spark, "incremental_users", f"{out_root}/users").current()
-    return current.drop("first_seen") if current is not None else None
+    """The users table of an incremental load, resolved from its per-batch rows."""
+    logged = _read_or_none(spark, f"{out_root}/users_log")
+    return resolve_users(logged) if logged is not None else None
