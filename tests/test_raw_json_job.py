@@ -50,3 +50,21 @@ def test_star_from_raw_files_equals_table_build(spark, small_dir):
     staged = spark.read.parquet(f"{root}/star/staging_plays").select("source_file", "line_no")
     assert_same(spark_rows(staged)[1], spark_rows(plays.select("source_file", "line_no"))[1],
                 "recovered positions")
+
+
+def test_warehouse_tables_join_on_user_without_shuffle(spark, small_dir):
+    root = run_folder(spark, "raw_json_warehouse").removeprefix("file:")
+    # the warehouse stages records by field name, so these JSON records carry their positions
+    for name in ("song_records", "listen_log"):
+        read_table(spark, small_dir, name).write.json(f"{root}/{name}_json")
+    fact = jobs.warehouse_star_load(spark, f"{root}/song_records_json", f"{root}/listen_log_json",
+                                    f"{root}/warehouse", namespace="wh_test", buckets=8)
+    users = spark.table("wh_test.users")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = fact.join(users, "user_id")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan
+        assert joined.select("songplay_id").distinct().count() == fact.count()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
