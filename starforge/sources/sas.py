@@ -49,7 +49,8 @@ def sas_extract_decode(spark: SparkSession, pattern: str, schema: StructType,
                     frame["source_file"] = path
                     yield frame
 
-    decoded = files.repartition(n_files, "path").mapInPandas(decode, out_schema)
+    # range partitioning on distinct paths puts each file in its own task
+    decoded = files.repartitionByRange(n_files, "path").mapInPandas(decode, out_schema)
     return decoded.select(*[F.nanvl(F.col(f.name), F.lit(None).cast("double")).alias(f.name)
                             if isinstance(f.dataType, DoubleType) else F.col(f.name)
                             for f in out_schema.fields])
