@@ -17,19 +17,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _range_of(value: Column, bounds: list) -> Column:
-    """Index of the value range ``value`` falls in, by a balanced comparison tree.
+def _with_range(df: DataFrame, lead: str, bounds: list, alias: str = "_rng") -> DataFrame:
+    """Add ``alias``: the index of the value range ``lead`` falls in (-1 for null).
 
     With ``b`` boundaries there are ``b + 1`` ranges; range ``i`` holds values
-    ``bounds[i-1] <= v < bounds[i]``.  Evaluation depth is ``log2(b)``.
+    ``bounds[i-1] <= v < bounds[i]``.  The index comes from a binary search
+    over the boundaries in the JVM (``Bucketizer``), so thousands of ranges
+    cost ``log2`` comparisons per row and no generated code grows with them.
     """
-    def build(lo: int, hi: int) -> Column:
-        # ranges lo..hi inclusive; boundaries between them are bounds[lo..hi-1]
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(value < F.lit(bounds[mid]), build(lo, mid)).otherwise(build(mid + 1, hi))
-    return F.when(value.isNull(), F.lit(-1)).otherwise(build(0, len(bounds)))
+    if not bounds:
+        return df.withColumn(alias, F.when(F.col(lead).isNull(), F.lit(-1)).otherwise(F.lit(0)))
+    from pyspark.ml.feature import Bucketizer
+
+    splits = [float("-inf"), *[float(b) for b in bounds], float("inf")]
+    value = "_rng_value"
+    bucketed = Bucketizer(splits=splits, inputCol=value, outputCol="_rng_bucket",
+                          handleInvalid="keep").transform(
+        df.withColumn(value, F.col(lead).cast("double")))
+    index = F.when(F.col(lead).isNull(), F.lit(-1)).otherwise(F.col("_rng_bucket").cast("int"))
+    return bucketed.withColumn(alias, index).drop(value, "_rng_bucket")
 
 
 def dense_row_id(df: DataFrame, order: Sequence[str], alias: str = "row_id",
@@ -51,15 +57,15 @@ def dense_row_id(df: DataFrame, order: Sequence[str], alias: str = "row_id",
     if ranges > 1:
         probes = [j / ranges for j in range(1, ranges)]
         quantiles = df.agg(F.percentile_approx(lead, probes, accuracy).alias("q")).first()["q"]
-        bounds = sorted({b for b in quantiles or [] if b is not None})
-    ranged = df.withColumn("_rng", _range_of(lead, bounds))
+        bounds = sorted({float(b) for b in quantiles or [] if b is not None})
+    ranged = _with_range(df, order[0], bounds)
     counts = ranged.groupBy("_rng").agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.orderBy("_rng").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_rng", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
     within = Window.partitionBy("_rng").orderBy(*[F.col(c).asc() for c in order])
-    # one task per range (hashing a few range ids would stack several ranges in one task);
-    # placement does not change the numbers, which depend only on the range id
-    spread = ranged.repartitionByRange(len(bounds) + 2, "_rng")
+    # consecutive ranges share a task, spread evenly by range partitioning (hashing a few range
+    # ids would stack several in one task); placement never changes the numbers
+    spread = ranged.repartitionByRange("_rng")
     numbered = spread.withColumn("_rn", F.row_number().over(within))
     # the offset table has one row per range: at most max_ranges + 1 rows
     return (numbered.join(F.broadcast(offsets), "_rng")
