@@ -14,9 +14,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-REPORT_DDL = "table_name STRING, check_name STRING, column_name STRING, observed BIGINT, passed BOOLEAN"
-
-
 class DataQualityError(ValueError):
     """Raised by a gate; the message names the first failing check."""
 

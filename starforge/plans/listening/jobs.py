@@ -131,10 +131,22 @@ def warehouse_star_load(spark: SparkSession, song_root: str, log_root: str, out_
 
 #: Songplays dataset schema with its partition columns, for reading it back.
 LAKE_SONGPLAYS = specs.schema_of(specs.SONGPLAYS.ddl + ", year INT, month INT")
-#: Time dataset schema (year and month are partition columns).
-LAKE_TIME = specs.TIME.schema
-#: Songs dataset schema (year, and optionally artist_id, are partition columns).
-LAKE_SONGS = specs.SONGS.schema
+
+#: Schemas of the lake datasets; partition columns (songs: year and maybe artist_id; time and
+#: songplays: year, month) get their declared types instead of types guessed from folder names.
+LAKE_SCHEMAS = {
+    "songs": specs.SONGS.schema,
+    "artists": specs.ARTISTS.schema,
+    "users": specs.USERS.schema,
+    "time": specs.TIME.schema,
+    "songplays": LAKE_SONGPLAYS,
+}
+
+
+def read_lake(spark: SparkSession, out_root: str) -> dict[str, DataFrame]:
+    """The five lake datasets read back with their declared schemas."""
+    return {name: parquet_partitioned_scan(spark, f"{out_root}/{name}", schema)
+            for name, schema in LAKE_SCHEMAS.items()}
 
 
 def lake_star_write(spark: SparkSession, song_root: str, log_root: str, out_root: str,
@@ -156,4 +168,4 @@ def lake_star_write(spark: SparkSession, song_root: str, log_root: str, out_root
     parquet_partitioned_sink(star.dim_time(plays), f"{out_root}/time", ["year", "month"])
     parquet_partitioned_sink(star.fact_plays_matched(plays, songs), f"{out_root}/songplays",
                              ["year", "month"])
-    return parquet_partitioned_scan(spark, f"{out_root}/songplays", LAKE_SONGPLAYS)
+    return read_lake(spark, out_root)["songplays"]

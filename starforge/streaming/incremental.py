@@ -29,9 +29,6 @@ from starforge.operators.sinks import parquet_sink
 from starforge.plans.listening import star
 from starforge.streaming.common import file_stream, run_available
 
-USER_ORDER = ["source_file", "line_no"]
-
-
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)

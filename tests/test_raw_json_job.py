@@ -68,3 +68,16 @@ def test_warehouse_tables_join_on_user_without_shuffle(spark, small_dir):
         assert joined.select("songplay_id").distinct().count() == fact.count()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_lake_datasets_read_back_with_declared_types(spark, small_dir):
+    root = run_folder(spark, "raw_json_lake").removeprefix("file:")
+    _write_tree(f"{small_dir}/song_records.parquet", f"{root}/songs", "record_no")
+    _write_tree(f"{small_dir}/listen_log.parquet", f"{root}/logs", "line_no")
+    jobs.lake_star_write(spark, f"{root}/songs", f"{root}/logs", f"{root}/lake",
+                         song_partitions=("year", "artist_id"))
+    lake = jobs.read_lake(spark, f"{root}/lake")
+    assert dict(lake["songs"].dtypes)["year"] == "int"
+    assert dict(lake["time"].dtypes)["month"] == "int"
+    songs = read_table(spark, small_dir, "song_records")
+    assert_same(spark_rows(lake["songs"])[1], spark_rows(star.dim_songs(songs))[1], "lake songs")
