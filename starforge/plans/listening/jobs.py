@@ -144,8 +144,9 @@ LAKE_SCHEMAS = {
 
 
 def read_lake(spark: SparkSession, out_root: str) -> dict[str, DataFrame]:
-    """The five lake datasets read back with their declared schemas."""
+    """The five lake datasets read back with their declared schemas and column order."""
     return {name: parquet_partitioned_scan(spark, f"{out_root}/{name}", schema)
+            .select(*schema.fieldNames())
             for name, schema in LAKE_SCHEMAS.items()}
 
 
