@@ -65,7 +65,7 @@ def dense_row_id(df: DataFrame, order: Sequence[str], alias: str = "row_id",
     within = Window.partitionBy("_rng").orderBy(*[F.col(c).asc() for c in order])
     # consecutive ranges share a task, spread evenly by range partitioning (hashing a few range
     # ids would stack several in one task); placement never changes the numbers
-    spread = ranged.repartitionByRange("_rng")
+    spread = ranged.repartitionByRange("_rng") if bounds else ranged
     numbered = spread.withColumn("_rn", F.row_number().over(within))
     # the offset table has one row per range: at most max_ranges + 1 rows
     return (numbered.join(F.broadcast(offsets), "_rng")
