@@ -99,3 +99,17 @@ def test_sas_extract_job_runs_one_file_per_task(spark, small_dir, tmp_path):
     from tests.compare import assert_same, spark_rows
     assert_same(spark_rows(got.select(*cols))[1], spark_rows(expected.select(*cols))[1], "sas job")
     assert got.select("source_file").distinct().count() == 12
+
+
+def test_json_glob_scan_reads_fixed_depth_with_or_without_schema(spark):
+    from starforge.sources.files import json_glob_scan
+
+    root = tempfile.mkdtemp(prefix="json-glob-")
+    _write(f"{root}/A/B/one.json", ['{"song_id": "S1", "year": 0}'])
+    _write(f"{root}/A/C/two.json", ['{"song_id": "S2", "year": 1999}'])
+    _write(f"{root}/A/deeper/x/three.json", ['{"song_id": "S3", "year": 2000}'])
+    typed = json_glob_scan(spark, f"{root}/*/*/*.json", specs.SONG_JSON)
+    assert sorted(r["song_id"] for r in typed.collect()) == ["S1", "S2"]
+    assert dict(typed.dtypes)["year"] == "int"
+    inferred = json_glob_scan(spark, f"{root}/*/*/*.json")
+    assert dict(inferred.dtypes)["year"] == "bigint"
