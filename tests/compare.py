@@ -56,3 +56,14 @@ def assert_same(spark_counter: Counter, expected: Counter, label: str = "") -> N
     assert not missing and not extra, (
         f"{label}: {sum(missing.values())} expected rows missing, {sum(extra.values())} unexpected; "
         f"missing e.g. {list(missing)[:3]}, unexpected e.g. {list(extra)[:3]}")
+
+
+def physical_plan(df) -> str:
+    """The physical plan text, as ``df.explain()`` prints it."""
+    import contextlib
+    import io
+
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        df.explain()
+    return buffer.getvalue()

@@ -13,6 +13,7 @@ from starforge.operators.sinks import colocated_layout, csv_quoted_sink, reset_t
 from starforge.session import run_folder
 from starforge.sources.files import csv_delimited_scan, csv_multi_scan
 from starforge.specs import CITY_CENSUS, SONGS, USERS, schema_of
+from tests.compare import physical_plan
 
 
 def test_projections_and_casts(spark):
@@ -119,7 +120,7 @@ def test_colocated_tables_join_without_shuffle(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         joined = a.join(b, "user_id")
-        plan = joined._jdf.queryExecution().executedPlan().toString()
+        plan = physical_plan(joined)
         assert "Exchange" not in plan and joined.count() == 2000
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

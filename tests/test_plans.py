@@ -7,10 +7,11 @@ import pytest
 from starforge.plans.arrivals import queries as arrivals
 from starforge.plans.listening import queries as listening
 from starforge.plans.serving import queries as serving
+from tests.compare import physical_plan
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    return physical_plan(df)
 
 
 PLAN_QUERIES = {

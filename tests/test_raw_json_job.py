@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 from starforge.plans.listening import jobs, star
 from starforge.session import run_folder
 from starforge.sources.tables import read_table
-from tests.compare import assert_same, spark_rows
+from tests.compare import assert_same, physical_plan, spark_rows
 
 
 def _write_tree(table_path: str, root: str, position: str) -> None:
@@ -63,7 +63,7 @@ def test_warehouse_tables_join_on_user_without_shuffle(spark, small_dir):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         joined = fact.join(users, "user_id")
-        plan = joined._jdf.queryExecution().executedPlan().toString()
+        plan = physical_plan(joined)
         assert "Exchange" not in plan
         assert joined.select("songplay_id").distinct().count() == fact.count()
     finally:

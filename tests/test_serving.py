@@ -11,7 +11,7 @@ import pytest
 from starforge.plans.serving import queries as serving
 from starforge.plans.serving import tables
 from starforge.specs import CONSOLIDATED_FIELDS, EVENT_CSV_FIELDS
-from tests.compare import assert_same, rows_of, spark_rows
+from tests.compare import assert_same, physical_plan, rows_of, spark_rows
 
 
 def _parsed_lines(data_dir):
@@ -97,7 +97,7 @@ def test_stored_lookup_reads_one_bucket(spark, small_dir):
     try:
         stored = serving.song_info_table(spark, small_dir)
         probe = tables.session_item_lookup(stored, 10000007, 1)
-        plan = probe._jdf.queryExecution().executedPlan().toString()
+        plan = physical_plan(probe)
         assert "SelectedBucketsCount: 1 out of" in plan
     finally:
         spark.conf.unset("spark.sql.sources.bucketing.autoBucketedScan.enabled")
