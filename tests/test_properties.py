@@ -68,3 +68,21 @@ def test_session_gaps_match_a_scan(spark, plays, partitions):
                              "logged_sessions": len({s for _, s in sess})})
     columns, got = spark_rows(analyses.session_gap_audit(_frame(spark, plays, partitions)))
     assert_same(got, rows_of(expected, columns), "session_gap_audit")
+
+
+keys_strategy = st.lists(st.tuples(st.one_of(st.none(), st.integers(min_value=-50, max_value=50)),
+                                   st.sampled_from(["a", "b", "c"])), min_size=1, max_size=120)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=keys_strategy, per_range=st.integers(min_value=1, max_value=40),
+       partitions=st.integers(min_value=1, max_value=5))
+def test_dense_row_id_equals_a_sort(spark, rows, per_range, partitions):
+    from starforge.operators.keys import dense_row_id
+
+    data = [(k, f, i) for i, (k, f) in enumerate(rows)]
+    df = spark.createDataFrame(data, "k long, f string, u int").repartition(partitions)
+    got = {r["u"]: r["rid"] for r in dense_row_id(df, ["k", "f", "u"], "rid",
+                                                   rows_per_range=per_range).collect()}
+    ordered = sorted(data, key=lambda r: (r[0] is not None, r[0] if r[0] is not None else 0, r[1], r[2]))
+    assert got == {u: n for n, (_, _, u) in enumerate(ordered, start=1)}
