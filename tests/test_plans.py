@@ -66,3 +66,15 @@ def test_partitioned_lake_prunes_partitions(spark, small_dir, tmp_path):
     assert dict(back.dtypes)["year"] == "int"
     plan = _plan(back.where((F.col("year") == 2018) & (F.col("month") == 11)))
     assert "PartitionFilters: [isnotnull(year" in plan
+
+
+def test_top_songs_limits_each_month_before_the_shuffle(spark, small_dir):
+    plan = _plan(listening.top_songs_per_month(spark, small_dir))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_catalogue_scan_reads_only_join_columns(spark, small_dir):
+    plan = _plan(listening.fact_plays_matched(spark, small_dir))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "song_id" in line]
+    assert scans and all("artist_location" not in s and "year" not in s.split("ReadSchema")[-1]
+                         for s in scans)
