@@ -113,3 +113,20 @@ def test_json_glob_scan_reads_fixed_depth_with_or_without_schema(spark):
     assert dict(typed.dtypes)["year"] == "int"
     inferred = json_glob_scan(spark, f"{root}/*/*/*.json")
     assert dict(inferred.dtypes)["year"] == "bigint"
+
+
+def test_stage_by_paths_fills_columns_in_path_order(spark):
+    from starforge.sources.files import json_stage_by_paths, read_json_paths
+    from starforge.specs import schema_of
+
+    root = tempfile.mkdtemp(prefix="json-paths-")
+    _write(f"{root}/data/a.json", ['{"userId": "7", "ts": 5, "nested": {"x": "deep"}}',
+                                   '{"ts": "not a number"}'])
+    _write(f"{root}/paths.json", ['{"jsonpaths": ["$.ts", "$.userId", "$.nested.x"]}'])
+    paths = read_json_paths(spark, f"{root}/paths.json")
+    assert paths == ["$.ts", "$.userId", "$.nested.x"]
+    target = schema_of("ts BIGINT, user_id STRING, x STRING")
+    rows = sorted(json_stage_by_paths(spark, f"{root}/data", target, paths).collect(),
+                  key=lambda r: r["ts"] is None)
+    assert (rows[0]["ts"], rows[0]["user_id"], rows[0]["x"]) == (5, "7", "deep")
+    assert rows[1]["ts"] is None and rows[1]["user_id"] is None
