@@ -19,6 +19,8 @@ WHITE_SPACE = r"[\x20\x09-\x0D]+"
 SPARE_BITS = 12
 #: Fingerprints that one owner handles; the number of owners follows from it.
 OWNER_ROWS = 2_000_000
+#: Into so many parts each group's rows are dealt when they learn which row stays.
+GROUP_PARTS = 16
 
 
 def golomb_encode(values: np.ndarray) -> bytes:
@@ -109,12 +111,11 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     suspects = stored(_suspects(prints, bits, owners).distinct(), "exact-dedup")
     compared = stored(texts.join(suspects.withColumnRenamed("row_id", "suspect"),
                                  F.col("row_id").eqNullSafe(F.col("suspect")), "left_semi"), "exact-dedup")
-    groups = compared.groupBy("body").agg(F.min("row_id").alias("keep_id"), F.count("*").alias("group_size"))
-    members = (compared.join(groups.where("group_size > 1"), "body")
-               .select("row_id", F.sha2("body", 256).alias("text_sha256"), "keep_id", "group_size").distinct())
-    same = F.col("p.row_id").eqNullSafe(F.col("m.row_id")) & (F.col("p.text_sha256") == F.col("m.text_sha256"))
-    keep = F.when(F.col("group_size").isNull(), F.col("p.row_id")).otherwise(F.col("keep_id"))
-    return prints.alias("p").join(members.alias("m"), same, "left").select(
-        F.col("p.row_id").alias(id_column), keep.alias("keep_id"),
-        F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        F.col("p.row_id").eqNullSafe(keep).alias("kept"), F.col("p.text_sha256").alias("text_sha256"))
+    parts = F.explode(F.sequence(F.lit(0), F.lit(GROUP_PARTS - 1))).alias("part")
+    groups = compared.groupBy("body").agg(F.min("row_id").alias("first"), F.count("*").alias("copies")).where(
+        "copies > 1").select(F.sha2("body", 256).alias("text_sha256"), "first", "copies", parts)
+    part = F.pmod(F.xxhash64("row_id", "hash"), F.lit(GROUP_PARTS)).cast("int")
+    keep = F.when(F.col("copies").isNull(), F.col("row_id")).otherwise(F.col("first"))
+    return prints.withColumn("part", part).join(groups, ["text_sha256", "part"], "left").select(
+        F.col("row_id").alias(id_column), keep.alias("keep_id"), F.coalesce("copies", F.lit(1)).alias("group_size"),
+        F.col("row_id").eqNullSafe(keep).alias("kept"), "text_sha256")
