@@ -139,9 +139,9 @@ def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column:
     like others; an empty table gives no rows; other columns are not read.
     """
     rows = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), F.col(html_column).alias("html"))
-    chosen = [r["id"] for r in rows.select("id").where("id is not null").orderBy(F.xxhash64("id"), "id").limit(
-        LEARNING_PAGES).collect()]
-    weights = learn_weights([r["html"] for r in rows.where(F.col("id").isin(chosen)).select("html").collect() if r["html"]])
+    chosen = rows.select("id").where("id is not null").distinct().orderBy(F.xxhash64("id"), "id").limit(LEARNING_PAGES)
+    sample = rows.join(F.broadcast(chosen), "id").where("html is not null").select("html").collect()
+    weights = learn_weights([r["html"] for r in sample])
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "html"):

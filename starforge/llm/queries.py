@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from starforge.llm import exact_dedup, language, packing, token_counts, warc
+from starforge.llm import exact_dedup, html_text, language, lm_scoring, packing, quality, token_counts, warc
 from starforge.sources.tables import read_table
 
 
@@ -43,3 +43,27 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
     """Count every document's tokens under the scored pieces of a public vocabulary."""
     vocabulary = token_counts.read_vocabulary(_tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
     return token_counts.count_tokens(read_table(spark, data_dir, "documents"), vocabulary)
+
+
+def _good_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled documents; good ones have quality and are not toxic."""
+    return read_table(spark, data_dir, "labels").select(
+        "doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality and say whether it is kept."""
+    return quality.score_quality(read_table(spark, data_dir, "documents"), _good_labels(spark, data_dir))
+
+
+def document_lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by its closeness to the documents labelled good."""
+    docs = read_table(spark, data_dir, "documents")
+    good = _good_labels(spark, data_dir).where("good").select("doc_id", "good").distinct()
+    return lm_scoring.cross_entropy_difference(
+        docs.join(good.hint("shuffle_hash"), "doc_id", "left"), F.col("good"), scored=docs)
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every page."""
+    return html_text.extract_main_text(read_table(spark, data_dir, "pages"))
