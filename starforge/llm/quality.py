@@ -48,6 +48,11 @@ class Features:
         return np.bincount(self.rows(), weights[self.columns] * self.values, minlength=len(self.starts) - 1)
 
 
+def _joined(parts: list[Features]) -> Features:
+    starts = np.concatenate(([0], np.cumsum(np.concatenate([np.diff(p.starts) for p in parts]))))
+    return Features(np.concatenate([p.columns for p in parts]), np.concatenate([p.values for p in parts]), starts)
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
@@ -166,8 +171,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     good = pc.fill_null(sample["good"], False).to_numpy()
     model = None
     if (good & labelled).any() and (~good & labelled).any():
-        one = lambda name: sample[name].combine_chunks()
-        model = co_train(text_features(one("body")), metadata_features(one("metadata")), good, labelled)
+        text = _joined([text_features(part["body"]) for part in text_slices(sample.to_batches(), "body")])
+        model = co_train(text, metadata_features(sample["metadata"].combine_chunks()), good, labelled)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
