@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from starforge.llm import exact_dedup, html_text, language, lm_scoring, packing, quality, token_counts, warc
+from starforge.llm import (decontamination, exact_dedup, html_text, jaccard_join, language, lm_scoring, packing, quality,
+                           token_counts, warc)
 from starforge.sources.tables import read_table
 
 
@@ -15,6 +16,11 @@ def _tokenizer_file(name: str, folder: str | None) -> bytes:
         return file.read()
 
 
+def packing_tokenizer(folder: str | None = None) -> str:
+    """Definition of the tokenizer that documents are packed with; ``folder`` defaults to TOKENIZER_DIR."""
+    return _tokenizer_file("byte_bpe_50k.json", folder).decode()
+
+
 def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document the one that stays of its group of equal texts."""
     return exact_dedup.exact_duplicates(read_table(spark, data_dir, "documents"))
@@ -35,8 +41,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens."""
-    tokenizer = _tokenizer_file("byte_bpe_50k.json", tokenizer_dir).decode()
-    return packing.pack(read_table(spark, data_dir, "documents"), tokenizer)
+    return packing.pack(read_table(spark, data_dir, "documents"), packing_tokenizer(tokenizer_dir))
 
 
 def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -45,7 +50,7 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
     return token_counts.count_tokens(read_table(spark, data_dir, "documents"), vocabulary)
 
 
-def _good_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def good_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled documents; good ones have quality and are not toxic."""
     return read_table(spark, data_dir, "labels").select(
         "doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"))
@@ -53,13 +58,13 @@ def _good_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality and say whether it is kept."""
-    return quality.score_quality(read_table(spark, data_dir, "documents"), _good_labels(spark, data_dir))
+    return quality.score_quality(read_table(spark, data_dir, "documents"), good_labels(spark, data_dir))
 
 
 def document_lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by its closeness to the documents labelled good."""
     docs = read_table(spark, data_dir, "documents")
-    good = _good_labels(spark, data_dir).where("good").select("doc_id", "good").distinct()
+    good = good_labels(spark, data_dir).where("good").select("doc_id", "good").distinct()
     return lm_scoring.cross_entropy_difference(
         docs.join(good.hint("shuffle_hash"), "doc_id", "left"), F.col("good"), scored=docs)
 
@@ -67,3 +72,13 @@ def document_lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the main text of every page."""
     return html_text.extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents whose sets of word shingles are nearly equal."""
+    return jaccard_join.similar_documents(read_table(spark, data_dir, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the documents that hold passages of the benchmark, with the items concerned."""
+    return decontamination.contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

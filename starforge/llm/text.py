@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 import xxhash
 
 #: Bytes of text handled at a time inside a task; a longer text is handled alone.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 @dataclass
