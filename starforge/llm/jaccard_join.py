@@ -24,8 +24,10 @@ from starforge.llm.text import split_words, text_slices
 WORDS, PERCENT = 4, 85
 #: Bits of a shingle's number.
 SHINGLE_BITS = 48
-#: Weight of a segment that is likely to be empty against a signature more.
-EMPTY_COST = 200.0
+#: Segments with fewer shingles are common to many sets, those of a shared line for instance, and aren't sent.
+FEWEST = 2
+#: Weight of a set that has too few telling segments against a signature more.
+WEAK_COST = 200.0
 #: Candidate groups with more sets are compared in blocks of this size.
 GROUP_SETS = 2_000
 #: Into so many parts the copies of a text are dealt when they learn their component.
@@ -60,6 +62,15 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return keys & np.uint64((1 << SHINGLE_BITS) - 1), starts
 
 
+def _poisson(mean: float, most: int) -> float:
+    """Chance of at most ``most`` events."""
+    chance = total = math.exp(-mean)
+    for i in range(1, most + 1):
+        chance *= mean / i
+        total += chance
+    return min(total, 1.0)
+
+
 @cache
 def size_bands(largest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """For each band of set sizes: its smallest size, segments, those with deletions, and spare errors.
@@ -67,26 +78,23 @@ def size_bands(largest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     A set and a larger similar one lie in one band or in neighbouring ones. Segments
     withstand one error each, those with deletions two. Their number is chosen so that
     together they withstand all errors that similar sets of the band can have and some
-    spare ones, at the lowest cost in signatures and in segments likely to be empty.
+    spare ones, at the lowest cost in signatures and in sets with too few telling segments.
     """
     lows, segments, deletions, spares = [], [], [], []
     low = 1
-    while low <= largest or len(lows) < 2 or lows[-1] <= largest:
+    while not lows or lows[-1] <= largest:
         high = low * 100 // PERCENT
         errors = (100 - PERCENT) * 2 * high // (100 + PERCENT)
-        options = []
-        for spare in range(0, 1 + (errors > 0) * (4 + errors // 8)):
+        least, options = max(1, low * PERCENT // 100), []
+        for spare in range(0, 1 + (errors > 0) * (6 + errors // 3)):
             needed = errors + 1 + spare
             for deleted in {0, 1, 2, 3, needed // 4, needed // 3, needed // 2}:
                 count = needed - deleted
-                if deleted > count or deleted > needed // 2:
-                    continue
-                least = max(1, low * PERCENT // 100)
-                empty = count * math.exp(-least / count) if count > 1 else 0.0
-                lost = math.exp(-empty) * sum(empty ** i / math.factorial(i) for i in range(min(spare, 60) + 1))
-                cost = count + deleted * high / count + EMPTY_COST * count * max(0.0, 1 - lost)
-                cost += EMPTY_COST / 40 * count * math.exp(-least / count) if count > 1 else 0
-                options.append((cost, count, deleted, spare))
+                if deleted <= needed // 2:
+                    mean = least / count
+                    few = count * math.exp(-mean) * sum(mean ** i / math.factorial(i) for i in range(FEWEST)) * (count > 1)
+                    beyond = 1 - _poisson(few, spare)
+                    options.append((count + deleted * high / count + WEAK_COST * count * beyond, count, deleted, spare))
         _, count, deleted, spare = min(options)
         lows.append(low)
         segments.append(count)
@@ -117,12 +125,12 @@ def signatures(shingles: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np
         nth = np.arange(total) - first[of]
         salt = _mixed((band[of].astype(np.uint64) << half) + nth.astype(np.uint64))
         double = nth < deletions[band[of]]
-        lost = np.bincount(of, np.where(filled == 0, 1 + double, (filled == 1) & double), minlength=len(sizes))
-        weak = lost > spares[band]  # too many empty segments: send those too
-        send = (filled > 0) | weak[of]
+        lost = np.bincount(of, np.where(filled < FEWEST, 1 + double, (filled == FEWEST) & double), minlength=len(sizes))
+        weak = lost > spares[band]  # too few telling segments: send all
+        send = (filled >= FEWEST) | weak[of]
         found.append(_mixed(content[send] ^ salt[send]))
         sets.append(of[send])
-        less = double[at] & ((filled[at] > 1) | weak[owner])
+        less = double[at] & ((filled[at] > FEWEST) | weak[owner])
         found.append(_mixed((content[at[less]] - mixed[less]) ^ salt[at[less]]))
         sets.append(owner[less])
     return np.concatenate(found), np.concatenate(sets)
