@@ -16,8 +16,8 @@ def regex_capture(col: Column | str, pattern: str, group: int = 1) -> Column:
 
 
 def strip_whitespace(col: Column | str) -> Column:
-    """Remove every whitespace character, inner ones included."""
-    return F.regexp_replace(_c(col), r"\s+", "")
+    """Remove every whitespace character, inner ones and no-break spaces included."""
+    return F.regexp_replace(_c(col), r"(?U)\s+", "")
 
 
 def match_key(col: Column | str) -> Column:

@@ -1,76 +1,44 @@
 """Surrogate keys and ordinals that hold up at any scale.
 
 ``dense_row_id`` gives gapless ids 1..N in a total order without a global
-single-partition window: rows are cut into value ranges of the leading order
-column, each range is numbered by its own window, and each range's running
-offset comes from a per-range count table of at most ``max_ranges`` rows.
+single-partition window: sorted range partitions are written once, and each
+partition's offset comes from a table with one row per partition.
 ``ordinal_within`` does the same inside each group (for example per file),
 so one huge group is still numbered by many tasks.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def _with_range(df: DataFrame, lead: str, bounds: list, alias: str = "_rng") -> DataFrame:
-    """Add ``alias``: the index of the value range ``lead`` falls in (-1 for null).
-
-    With ``b`` boundaries there are ``b + 1`` ranges; range ``i`` holds values
-    ``bounds[i-1] <= v < bounds[i]``.  The index comes from a binary search
-    over the boundaries in the JVM (``Bucketizer``), so thousands of ranges
-    cost ``log2`` comparisons per row and no generated code grows with them.
-    """
-    if not bounds:
-        return df.withColumn(alias, F.when(F.col(lead).isNull(), F.lit(-1)).otherwise(F.lit(0)))
-    from pyspark.ml.feature import Bucketizer
-
-    splits = [float("-inf"), *[float(b) for b in bounds], float("inf")]
-    value = "_rng_value"
-    bucketed = Bucketizer(splits=splits, inputCol=value, outputCol="_rng_bucket",
-                          handleInvalid="keep").transform(
-        df.withColumn(value, F.col(lead).cast("double")))
-    index = F.when(F.col(lead).isNull(), F.lit(-1)).otherwise(F.col("_rng_bucket").cast("int"))
-    return bucketed.withColumn(alias, index).drop(value, "_rng_bucket")
+from starforge.session import run_folder
 
 
 def dense_row_id(df: DataFrame, order: Sequence[str], alias: str = "row_id",
-                 rows_per_range: int = 250_000, max_ranges: int = 4096,
-                 accuracy: int = 20_000) -> DataFrame:
+                 partitions: int | None = None) -> DataFrame:
     """Number rows 1..N without gaps in ascending ``order`` (nulls first).
 
-    ``order`` must be a total order over the rows and its first column must
-    be numeric, a date or a timestamp.  A count decides how many ranges are
-    needed; when more than one, one aggregate job sketches quantiles of the
-    leading column and the boundaries become literals, so every later
-    evaluation of the plan cuts the ranges the same way.  Boundary precision
-    only affects how evenly work spreads, never the ids.
+    ``order`` must be a total order over the rows; its columns may have any
+    sortable type.  Rows are range-partitioned on the whole order, sorted and
+    written once to the shared folder with their place in their partition;
+    a table of one row per partition then gives each partition's offset.
     """
-    lead = F.col(order[0])
-    n = df.count()
-    ranges = max(1, min(max_ranges, math.ceil(n / rows_per_range))) if n else 1
-    bounds: list = []
-    if ranges > 1:
-        probes = [j / ranges for j in range(1, ranges)]
-        quantiles = df.agg(F.percentile_approx(lead, probes, accuracy).alias("q")).first()["q"]
-        bounds = sorted({float(b) for b in quantiles or [] if b is not None})
-    ranged = _with_range(df, order[0], bounds)
-    counts = ranged.groupBy("_rng").agg(F.count(F.lit(1)).alias("_cnt"))
-    before = Window.orderBy("_rng").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_rng", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
-    within = Window.partitionBy("_rng").orderBy(*[F.col(c).asc() for c in order])
-    # consecutive ranges share a task, spread evenly by range partitioning (hashing a few range
-    # ids would stack several in one task); placement never changes the numbers
-    spread = ranged.repartitionByRange("_rng") if bounds else ranged
-    numbered = spread.withColumn("_rn", F.row_number().over(within))
-    # the offset table has one row per range: at most max_ranges + 1 rows
-    return (numbered.join(F.broadcast(offsets), "_rng")
-            .withColumn(alias, (F.col("_off") + F.col("_rn")).cast("bigint"))
-            .drop("_rng", "_rn", "_off"))
+    columns = [F.col(c) for c in order]
+    spread = df.repartitionByRange(*([partitions] if partitions else []), *columns)
+    placed = spread.sortWithinPartitions(*columns).withColumn("_at", F.monotonically_increasing_id())
+    path = run_folder(df.sparkSession, "row-ids")
+    placed.write.parquet(path)
+    rows = df.sparkSession.read.schema(placed.schema).parquet(path).withColumn("_part", F.shiftright("_at", 33))
+    counts = rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
+    place = F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
+    return (rows.join(F.broadcast(offsets), "_part")
+            .withColumn(alias, (F.col("_off") + place + 1).cast("bigint"))
+            .drop("_part", "_at", "_off"))
 
 
 def identity_key(df: DataFrame, alias: str = "id", start_after: Column | int = 0) -> DataFrame:

@@ -146,7 +146,6 @@ def cleaned_air_arrivals(records: DataFrame, catalog) -> DataFrame:
         _text_or("visatype", UNKNOWN).alias("visa_type"),
         _text_or("gender", UNKNOWN_GENDER).alias("gender"),
         "source_file")
-    return cleaned
 
 
 def immigrant(clean: DataFrame) -> DataFrame:
@@ -191,7 +190,7 @@ CENSUS_COUNTS = [("male_population", "male_population"), ("female_population", "
 
 def clean_demographics(census: DataFrame, catalog) -> DataFrame:
     """Census rows renamed, counts parsed as integers, each city given its port; exact repeats collapse."""
-    counts = {dst: F.trim(F.col(src)).try_cast("bigint") for src, dst in CENSUS_COUNTS}
+    counts = {dst: F.nullif(F.trim(F.col(src)), F.lit("")).cast("bigint") for src, dst in CENSUS_COUNTS}
     rows = census.select("city", F.col("state_code").alias("state"),
                          counts["male_population"].alias("male_population"),
                          counts["female_population"].alias("female_population"),

@@ -143,15 +143,15 @@ def format_play_times(log: DataFrame, zone: str = "UTC") -> DataFrame:
         "ts", format_epoch("ts", zone).alias("start_time_text"))
 
 
-def approx_listeners_per_song(plays: DataFrame, relative_sd: float = 0.01) -> DataFrame:
+def approx_listeners_per_song(plays: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """Estimated distinct listeners per exact (song, artist), capped by the group's plays.
 
-    HyperLogLog++ sketches are merged map-side, so a very popular song costs
-    one small sketch per task.  With ``relative_sd=0.01`` the estimate is
-    within 5% for all but a vanishing share of groups.
+    Sketches are merged map-side and stay small for songs with few listeners.
+    ``sketch_bits=14`` keeps the estimate within 5% for all but a vanishing
+    share of groups.
     """
     return plays.groupBy("song", "artist").agg(
-        F.least(F.approx_count_distinct("user_id", relative_sd).cast("double"),
+        F.least(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", sketch_bits)).cast("double"),
                 F.count(F.lit(1)).cast("double")).alias("listeners_approx"))
 
 

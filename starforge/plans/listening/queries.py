@@ -95,6 +95,11 @@ def fact_plays_matched(spark, data_dir):
     return star.fact_plays_matched(plays(spark, data_dir), songs_table(spark, data_dir))
 
 
+def plays_matched_by_any_artist_name(spark, data_dir):
+    """Play fact matched through any name that an artist has on record."""
+    return star.plays_matched_by_any_artist_name(plays(spark, data_dir), songs_table(spark, data_dir))
+
+
 def first_record_per_file(spark, data_dir):
     """The first record of each song file."""
     return star.first_record_per_file(songs_table(spark, data_dir))

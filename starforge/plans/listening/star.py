@@ -156,6 +156,14 @@ def matched_plays(plays: DataFrame, songs: DataFrame) -> DataFrame:
                     "location", "user_agent"))
 
 
+def plays_matched_by_any_artist_name(plays: DataFrame, songs: DataFrame) -> DataFrame:
+    """Matched, collapsed plays where the played artist may be any recorded name of the song's artist."""
+    names = songs.select("artist_id", "artist_name").distinct()
+    named = songs.select("title", "duration", "song_id", "artist_id").distinct().join(names, "artist_id")
+    fact = matched_plays(plays, named)
+    return fact.withColumn("year", F.year("start_time")).withColumn("month", F.month("start_time"))
+
+
 def fact_plays_matched(plays: DataFrame, songs: DataFrame, with_partitions: bool = True) -> DataFrame:
     """Matched, collapsed plays with a unique ``songplay_id`` (plus UTC ``year``, ``month``)."""
     fact = identity_key(matched_plays(plays, songs), "songplay_id").select(*FACT_COLUMNS)

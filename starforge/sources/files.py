@@ -87,9 +87,10 @@ def json_stage_by_name(spark: SparkSession, path: str, target: StructType) -> Da
     """Stage JSON into ``target``'s columns, matching keys to column names exactly.
 
     Keys absent from a record give nulls, keys without a column are dropped,
-    and values are read straight into the declared types.
+    and values are read straight into the declared types.  A malformed record
+    or a value of another type fails the load.
     """
-    return (spark.read.schema(target)
+    return (spark.read.schema(target).option("mode", "FAILFAST")
             .option("recursiveFileLookup", "true")
             .json(path)
             .select(*[F.col(f"`{f.name}`") for f in target.fields]))
@@ -114,23 +115,17 @@ def json_stage_by_paths(spark: SparkSession, path: str, target: StructType,
                         json_paths: list[str]) -> DataFrame:
     """Stage JSON lines where the i-th JSONPath fills the i-th target column.
 
-    Each line is parsed by ``get_json_object`` per path, then cast to the
-    column's declared type (``try_cast``: a value of the wrong shape is null,
-    like a permissive loader).
+    Each line is parsed once.  A path that a record lacks gives null; a
+    malformed record or a value that doesn't fit its column fails the load.
     """
     if len(json_paths) != len(target.fields):
         raise ValueError(
             f"{len(json_paths)} JSON paths for {len(target.fields)} target columns")
     lines = (spark.read.option("recursiveFileLookup", "true")
              .option("pathGlobFilter", "*.json").text(path))
-    cols = []
-    for json_path, field in zip(json_paths, target.fields):
-        raw = F.get_json_object(F.col("value"), json_path)
-        if isinstance(field.dataType, StringType):
-            cols.append(raw.alias(field.name))
-        else:
-            cols.append(raw.try_cast(field.dataType).alias(field.name))
-    return lines.where(F.trim(F.col("value")) != "").select(*cols)
+    parsed = lines.where(F.trim(F.col("value")) != "").select(F.parse_json("value").alias("record"))
+    return parsed.select(*[F.variant_get("record", json_path, field.dataType.simpleString()).alias(field.name)
+                           for json_path, field in zip(json_paths, target.fields)])
 
 
 def csv_multi_scan(spark: SparkSession, root: str, fields: list[str]) -> DataFrame:
@@ -156,6 +151,7 @@ def csv_delimited_scan(spark: SparkSession, path: str, schema: StructType,
     return (spark.read.schema(schema)
             .option("header", "true")
             .option("sep", sep)
+            .option("escape", '"')
             .csv(path))
 
 

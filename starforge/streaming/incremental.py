@@ -1,6 +1,6 @@
 """Folding activity-log files into a stored listening star as they arrive.
 
-The catalogue (songs, artists) is loaded first.  Each micro-batch of log
+Unseen songs and artists are added first.  Each micro-batch of log
 files then, idempotently:
 
 * writes its plays (deduplicated on ``source_file`` and ``line_no`` before
@@ -25,17 +25,27 @@ from pyspark.sql.types import StructType
 
 from starforge.operators.joins import enrich_left_join
 from starforge.operators.keys import dense_row_id
-from starforge.operators.sinks import parquet_sink
 from starforge.plans.listening import star
+from starforge.sources.files import source_date
 from starforge.streaming.common import file_stream, run_available
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # not written, or no rows yet
+            raise
         return None
 
 
+def _insert_unseen(spark: SparkSession, rows: DataFrame, key: str, path: str) -> None:
+    """Append the rows whose key is not stored below ``path`` yet."""
+    stored = _read_or_none(spark, path)
+    if stored is not None:
+        rows = rows.join(stored.select(key), key, "left_anti").select(stored.columns)
+    rows.write.mode("append").parquet(path)
+
+
 def batch_users(plays: DataFrame) -> DataFrame:
     """Users of a batch: names of their first play in file order, and whether any play was paid."""
     first = F.min(F.struct("source_file", "line_no", "first_name", "last_name", "gender"))
@@ -69,11 +79,13 @@ BATCH_ID_SHIFT = 32
 
 def incremental_star_load(spark: SparkSession, songs: DataFrame, landing: str, schema: StructType,
                           out_root: str, fmt: str = "json", files_per_batch: int = 1) -> DataFrame:
-    """Load the catalogue from ``songs``, then fold every log file in ``landing`` into the star.
+    """Add unseen songs and artists of ``songs``, then fold every log file in ``landing`` into the star.
 
     ``schema`` must include ``source_file`` and ``line_no``.  Returns the
     stored songplays (without bookkeeping columns).  Running again with the
-    same ``out_root`` resumes from the checkpoint and adds nothing twice.
+    same ``out_root`` resumes from the checkpoint and adds nothing twice, also
+    when a file is delivered again: lines already stored by another batch are
+    left out, looked up among the plays of the same file dates only.
 
     Each batch writes its plays into its own ``batch_id`` partition with
     dynamic partition overwrite, so a replayed batch replaces exactly what
@@ -83,15 +95,20 @@ def incremental_star_load(spark: SparkSession, songs: DataFrame, landing: str, s
     stored days the batch touches (the time table is partitioned by play date).
     """
     songs_path, artists_path = f"{out_root}/songs", f"{out_root}/artists"
-    if _read_or_none(spark, songs_path) is None:
-        parquet_sink(star.dim_songs(songs), songs_path)
-        parquet_sink(star.dim_artists(songs), artists_path)
+    _insert_unseen(spark, star.dim_songs(songs), "song_id", songs_path)
+    _insert_unseen(spark, star.dim_artists(songs), "artist_id", artists_path)
     catalog = star.catalog_join(spark.read.parquet(songs_path), spark.read.parquet(artists_path))
     plays_path, time_path = f"{out_root}/songplays", f"{out_root}/time"
     users_path = f"{out_root}/users_log"
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        plays = star.play_events(batch).dropDuplicates(["source_file", "line_no"])
+        plays = star.play_events(batch).dropDuplicates(["source_file", "line_no"]).withColumn(
+            "file_date", F.coalesce(source_date("source_file").cast("string"), F.lit("none")))
+        stored_plays = _read_or_none(spark, plays_path)
+        if stored_plays is not None:  # lines that another batch has stored were delivered again
+            dates = [r["file_date"] for r in plays.select("file_date").distinct().collect()]
+            known = stored_plays.where(F.col("file_date").cast("string").isin(dates) & (F.col("batch_id") != batch_id))
+            plays = plays.join(known.select("source_file", "line_no"), ["source_file", "line_no"], "left_anti")
         joined = enrich_left_join(plays, catalog,
                                   [("song", "song"), ("artist", "artist"), ("length", "length")],
                                   ["song_id", "artist_id"])
@@ -100,7 +117,7 @@ def incremental_star_load(spark: SparkSession, songs: DataFrame, landing: str, s
             (F.lit(batch_id << BATCH_ID_SHIFT) + F.col("_n")).cast("bigint").alias("songplay_id"),
             "start_time", "user_id", "level", "song_id", "artist_id",
             F.col("session_id").cast("string").alias("session_id"), "location", "user_agent",
-            "source_file", "line_no", F.lit(batch_id).cast("bigint").alias("batch_id"))
+            "source_file", "line_no", "file_date", F.lit(batch_id).cast("bigint").alias("batch_id"))
         times = star.dim_time(plays).withColumn("play_date", F.to_date("start_time"))
         stored_times = _read_or_none(spark, time_path)
         if stored_times is not None:
@@ -111,7 +128,7 @@ def incremental_star_load(spark: SparkSession, songs: DataFrame, landing: str, s
          .partitionBy("batch_id").parquet(users_path))
         times.write.mode("append").partitionBy("play_date").parquet(time_path)
         (fact.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(plays_path))
+         .partitionBy("file_date", "batch_id").parquet(plays_path))
 
     stream = file_stream(spark, landing, schema, fmt, files_per_batch)
     run_available(stream, f"{out_root}/checkpoint", fold)

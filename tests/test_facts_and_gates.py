@@ -88,3 +88,15 @@ def test_star_gate_fails_after_reporting_on_odd_rows(spark, data_root):
 def test_serving_job_returns_consolidated_rows(spark, small_dir):
     got = spark_rows(serving.serving_tables_build(spark, small_dir))[1]
     assert_same(got, spark_rows(serving.consolidate_events(spark, small_dir))[1], "serving job")
+
+
+def test_plays_match_through_any_name_of_an_artist(spark):
+    from starforge.plans.listening import star
+
+    # made up: artist A1 has two names, and the play names the one that is not on the played song's record
+    songs = spark.createDataFrame([("t1", "Ann", 10.0, "S1", "A1"), ("t2", "Anna", 20.0, "S2", "A1")],
+                                  "title string, artist_name string, duration double, song_id string, artist_id string")
+    plays = spark.sql("""select timestamp_ntz'2018-11-01 10:00:00' start_time, '1' user_id, 'free' level, 't1' song,
+                         'Anna' artist, 10.0D length, 5L session_id, 'x' location, 'y' user_agent""")
+    assert star.matched_plays(plays, songs).count() == 0
+    assert [(r.song_id, r.artist_id, r.year) for r in star.plays_matched_by_any_artist_name(plays, songs).collect()] == [("S1", "A1", 2018)]

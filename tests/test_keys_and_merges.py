@@ -15,12 +15,18 @@ from starforge.session import run_folder
 from tests.compare import assert_same, spark_rows
 
 
+def test_dense_row_id_orders_by_dates(spark):
+    df = spark.range(2000).selectExpr("date_add(date'2020-01-01', cast(id * 7919 % 2000 as int)) as day", "id")
+    rows = dense_row_id(df.repartition(7), ["day", "id"], "n", partitions=25).orderBy("day").collect()
+    assert [r["n"] for r in rows] == list(range(1, 2001))
+
+
 def test_dense_row_id_is_gapless_across_many_ranges(spark):
     rng = random.Random(7)
     rows = [(rng.randint(0, 50), f"f{rng.randint(0, 3)}", i) for i in range(3000)]
     rows += [(None, "f0", 10_000), (None, "f1", 10_001)]
     df = spark.createDataFrame(rows, "k long, f string, u int").repartition(5)
-    numbered = dense_row_id(df, ["k", "f", "u"], "rid", rows_per_range=100).collect()
+    numbered = dense_row_id(df, ["k", "f", "u"], "rid", partitions=40).collect()
     got = sorted((r["rid"], (r["k"] is not None, r["k"] or 0, r["f"], r["u"])) for r in numbered)
     assert [g[0] for g in got] == list(range(1, len(rows) + 1))
     assert [g[1] for g in got] == sorted(g[1] for g in got)

@@ -83,6 +83,6 @@ def test_dense_row_id_equals_a_sort(spark, rows, per_range, partitions):
     data = [(k, f, i) for i, (k, f) in enumerate(rows)]
     df = spark.createDataFrame(data, "k long, f string, u int").repartition(partitions)
     got = {r["u"]: r["rid"] for r in dense_row_id(df, ["k", "f", "u"], "rid",
-                                                   rows_per_range=per_range).collect()}
+                                                   partitions=per_range).collect()}
     ordered = sorted(data, key=lambda r: (r[0] is not None, r[0] if r[0] is not None else 0, r[1], r[2]))
     assert got == {u: n for n, (_, _, u) in enumerate(ordered, start=1)}

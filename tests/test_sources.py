@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from starforge import specs
 from starforge.sources.files import json_stage_by_name, json_tree_scan, source_date
@@ -121,7 +122,7 @@ def test_stage_by_paths_fills_columns_in_path_order(spark):
 
     root = tempfile.mkdtemp(prefix="json-paths-")
     _write(f"{root}/data/a.json", ['{"userId": "7", "ts": 5, "nested": {"x": "deep"}}',
-                                   '{"ts": "not a number"}'])
+                                   '{"other": 1}'])
     _write(f"{root}/paths.json", ['{"jsonpaths": ["$.ts", "$.userId", "$.nested.x"]}'])
     paths = read_json_paths(spark, f"{root}/paths.json")
     assert paths == ["$.ts", "$.userId", "$.nested.x"]
@@ -130,3 +131,27 @@ def test_stage_by_paths_fills_columns_in_path_order(spark):
                   key=lambda r: r["ts"] is None)
     assert (rows[0]["ts"], rows[0]["user_id"], rows[0]["x"]) == (5, "7", "deep")
     assert rows[1]["ts"] is None and rows[1]["user_id"] is None
+    _write(f"{root}/bad/a.json", ['{"ts": "not a number"}'])  # made up: a value that doesn't fit its column
+    with pytest.raises(SparkRuntimeException, match="INVALID_VARIANT_CAST"):
+        json_stage_by_paths(spark, f"{root}/bad", target, paths).collect()
+
+
+def test_malformed_records_fail_the_load(spark):
+    from starforge.sources.files import json_stage_by_name
+    from starforge.specs import schema_of
+
+    for line in ('{"ts": 5', '{"ts": "abc"}'):  # made up: a cut record, and a text in a number column
+        root = tempfile.mkdtemp(prefix="json-bad-")
+        _write(f"{root}/a.json", [line])
+        with pytest.raises(Exception, match="MALFORMED|FAILFAST"):
+            json_stage_by_name(spark, root, schema_of("ts BIGINT")).collect()
+
+
+def test_delimited_field_holds_quotes_and_separators(spark):
+    from starforge.sources.files import csv_delimited_scan
+    from starforge.specs import schema_of
+
+    root = tempfile.mkdtemp(prefix="csv-quotes-")
+    _write(f"{root}/a.csv", ["a;b", '"say ""x""; then";2'])
+    assert [tuple(r) for r in csv_delimited_scan(spark, root, schema_of("a STRING, b STRING")).collect()] == [
+        ('say "x"; then', "2")]

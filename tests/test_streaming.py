@@ -62,6 +62,22 @@ def test_incremental_load_equals_batch_build(spark, small_dir):
                 "users")
 
 
+def test_redelivered_files_and_new_songs(spark, small_dir):
+    log = read_table(spark, small_dir, "listen_log").where("source_file < 'log_data/2018/11/2018-11-06'")
+    songs = read_table(spark, small_dir, "song_records")
+    root = run_folder(spark, "test_redelivery")
+    landing, out = f"{root}/landing", f"{root}/star"
+    log.repartition(1).write.json(landing)
+    load = lambda known: incremental.incremental_star_load(spark, known, landing, jobs.LOG_JSON_WITH_SOURCE, out)
+    early = songs.where("song_id < 'SOM'")
+    star.dim_songs(early).write.parquet(f"{out}/songs")  # a run that stopped before it wrote the artists
+    first = load(early).count()
+    log.repartition(1).write.mode("append").json(landing)
+    assert first > 0 and load(songs).count() == first
+    stored = {r.song_id for r in spark.read.parquet(f"{out}/songs").collect()}
+    assert stored == {r.song_id for r in songs.select("song_id").distinct().collect()}
+
+
 def test_serving_stream_equals_batch_tables(spark, small_dir):
     lines = read_table(spark, small_dir, "event_csv_lines")
     root = run_folder(spark, "test_serving_stream")
