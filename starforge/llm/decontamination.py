@@ -25,10 +25,14 @@ from starforge.llm.text import split_words, text_slices
 PASSAGE = 64
 #: Benchmark passages searched at once; more are searched in further passes.
 BLOCK = 512
+#: Share of a benchmark passage's weight that a document passage must have before their cosine is taken.
+SHARED = 0.15
 #: Random directions in which the documents' passages are summed up.
 PROBES = 32
 #: Latent cosine from which a passage is a candidate.
 NEAR = 0.4
+#: Words weigh what their log inverse frequency exceeds this by: those in an eighth of all half passages say nothing.
+COMMON = 2.0
 #: Share of a benchmark passage's words, in order, that proves a copy, and that suffices if the answer stands there too.
 COPIED, REWORDED = 0.6, 0.5
 #: Shorter benchmark passages count only word for word.
@@ -127,7 +131,7 @@ def word_weights(numbered: DataFrame, size: int) -> np.ndarray:
     counts = np.zeros(size)
     for row in found.collect():  # one row per benchmark word of the block
         counts[row["word"]] = row["n"]
-    idf = np.maximum(np.log((counts[0] + 1) / (counts + 1)) - 1, 0)
+    idf = np.maximum(np.log((counts[0] + 1) / (counts + 1)) - COMMON, 0)
     idf[0] = 0
     return idf
 
@@ -182,12 +186,14 @@ def _search(numbered: DataFrame, probe: Probe, item_type: DataType) -> DataFrame
     spark = numbered.sparkSession
     idf = word_weights(numbered, len(probe.words) + 1)
     queries = np.stack([np.bincount(p, minlength=len(idf)) * idf for p in probe.passages])
-    queries /= np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), 1e-9)
+    norms = np.linalg.norm(queries, axis=1)
+    queries /= np.maximum(norms, 1e-9)[:, None]
+    enough = np.where(norms > 0, SHARED * norms, np.inf).astype(np.float32)
     space = latent_space(numbered, idf, queries)
-    shared = spark.sparkContext.broadcast((probe, idf, space, (space @ (space.T @ queries.T)).astype(np.float32)))
+    shared = spark.sparkContext.broadcast((probe, idf, enough, space, (space @ (space.T @ queries.T)).astype(np.float32)))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        probe, idf, space, latent_queries = shared.value
+        probe, idf, enough, space, latent_queries = shared.value
         for batch in text_slices(batches, "words"):
             halves, words, documents = _passages(batch)
             halves, words, weights = _vectors(halves, words, idf)
@@ -200,10 +206,10 @@ def _search(numbered: DataFrame, probe: Probe, item_type: DataType) -> DataFrame
             sums[joined] += sums[1:][joined[:-1]]  # a passage is a half and the next one
             begins = np.searchsorted(halves, np.arange(len(documents) + 2))
             near = {}
-            for half in np.flatnonzero(sums.max(axis=1, initial=0) > 0.5):
+            for half in np.flatnonzero((sums >= enough).any(axis=1)):
                 inside = slice(begins[half], begins[half + 1 + joined[half]])
                 size = np.linalg.norm(weights[inside] @ space[words[inside]])
-                for query in np.flatnonzero(sums[half] >= NEAR * size):
+                for query in np.flatnonzero((sums[half] >= NEAR * size) & (sums[half] >= enough)):
                     near.setdefault((int(documents[half]), int(query)), []).append(int(half))
             yield matches(batch, documents, near, probe)
 
@@ -239,7 +245,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id
                  item_column: str = "item_id", item_text: str = "text", answer_column: str | None = None) -> DataFrame:
     """Documents that hold passages of a benchmark: the id, the item and ``share`` of its words found in order.
 
-    One row for each document and item. Case and the signs around words don't count. Null
+    One row for each document and item. Items of very frequent words only are not looked for. Case and the signs around words don't count. Null
     and empty texts match nothing; an empty table on either side gives no rows. Repeated
     rows give one result; other columns are not read.
     """

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 import xxhash
 
 #: Bytes of text handled at a time inside a task; a longer text is handled alone.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 @dataclass
@@ -46,6 +46,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.R
             stop = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
             yield batch.slice(start, stop - start)
             start = stop
+        pa.default_memory_pool().release_unused()  # workers live on and would keep it
 
 
 def split_words(texts: pa.Array) -> Words:

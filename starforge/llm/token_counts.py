@@ -21,7 +21,7 @@ WORD_START = "▁"
 #: How much worse than the worst piece an unknown character scores.
 UNKNOWN_PENALTY = 10.0
 #: Words whose count a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1 << 20
+REMEMBERED_WORDS = 1 << 19
 
 
 def read_vocabulary(model: bytes) -> list[tuple[str, float]]:

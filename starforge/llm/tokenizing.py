@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 #: The tokenizer's split pattern; a match never reaches past white space that follows a word.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Chunks whose ids a worker remembers before it starts afresh.
-REMEMBERED_CHUNKS = 1 << 19
+REMEMBERED_CHUNKS = 1 << 18
 
 
 def _byte_values() -> dict[str, int]:
