@@ -9,8 +9,10 @@ gates them on quality checks.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starforge import specs
+from starforge.operators.merge import VersionedTable
 from starforge.operators.quality import TableChecks, gate, quality_report
 from starforge.operators.sinks import json_sink, replace_table, reset_tables
 from starforge.plans.arrivals import tables
@@ -208,3 +210,27 @@ def arrivals_star_load(spark, data_dir):
     quality_report(arrival_star_checks(stored)).write.parquet(f"{out}/_quality")
     gate(spark.read.parquet(f"{out}/_quality"))
     return stored["immigrant"]
+
+
+def stay_length_by_origin(spark, data_dir):
+    """How long air travellers stay, per country of residence and visitor type."""
+    return tables.stay_length_by_origin(_air(spark, data_dir))
+
+
+def monthly_arrivals_refresh(spark, data_dir):
+    """Fold the extracts into a stored table of air arrivals month by month; returns the table.
+
+    The month is the yyyy-mm in ``source_file``.  A month's result is
+    published once it is written whole, and only that month's files are read.
+    """
+    out = run_folder(spark, "monthly_arrivals_refresh")
+    table = VersionedTable(spark, "starforge_air_arrivals_" + out.rsplit("/", 1)[1], f"{out}/air_arrivals")
+    extracts, codes = records(spark, data_dir), catalog(spark, data_dir)
+    month = F.regexp_extract("source_file", r"(\d{4}-\d{2})", 1)
+    # the range of file names lets the scan skip the other months' data
+    months = (extracts.groupBy(month.alias("month"))
+              .agg(F.min("source_file").alias("first"), F.max("source_file").alias("last")).orderBy("month").collect())
+    for m in months:
+        batch = extracts.where(F.col("source_file").between(m["first"], m["last"]) & (month == m["month"]))
+        table.publish(tables.fold_in_extracts(table.current(), batch, codes))
+    return table.current()

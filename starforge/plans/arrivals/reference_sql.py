@@ -211,6 +211,19 @@ SELECT cd.city, cd.state, cd.port, cd.race, cd.n_persons, c.visitor_type, count(
 FROM cd JOIN clean c ON c.arrival_port = cd.port
 GROUP BY cd.city, cd.state, cd.port, cd.race, cd.n_persons, c.visitor_type"""
 
+STAY_LENGTH_BY_ORIGIN_SQL = "WITH " + _CLEAN.strip() + r"""
+SELECT origin_country, visitor_type, count(*) AS arrivals,
+       count(*) FILTER (WHERE departure_date >= arrival_date) AS stays,
+       CAST(median(departure_date - arrival_date) FILTER (WHERE departure_date >= arrival_date) AS DOUBLE)
+       AS median_days
+FROM clean GROUP BY origin_country, visitor_type"""
+
+MONTHLY_ARRIVALS_REFRESH_SQL = r"""WITH latest AS (
+    SELECT * FROM arrival_records
+    QUALIFY row_number() OVER (PARTITION BY CAST(trunc(cicid) AS BIGINT) ORDER BY source_file DESC) = 1
+), """ + _CLEAN.strip().replace("FROM arrival_records a", "FROM latest a") + r"""
+SELECT * EXCLUDE (immigrant_id) FROM clean"""
+
 #: Query name -> SQL.
 QUERIES = {
     "label_catalog_build": LABEL_CATALOG_SQL,
@@ -226,6 +239,8 @@ QUERIES = {
     "arrival_dates": ARRIVAL_DATES_SQL,
     "arrivals_by_destination_age_visitor": ARRIVALS_BY_DESTINATION_AGE_VISITOR_SQL,
     "arrivals_by_port_month": ARRIVALS_BY_PORT_MONTH_SQL,
+    "stay_length_by_origin": STAY_LENGTH_BY_ORIGIN_SQL,
+    "monthly_arrivals_refresh": MONTHLY_ARRIVALS_REFRESH_SQL,
     "city_port_match": CITY_PORT_MATCH_SQL,
     "clean_demographics": CLEAN_DEMOGRAPHICS_SQL,
     "city_population": CITY_POPULATION_SQL,

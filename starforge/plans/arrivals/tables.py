@@ -260,3 +260,31 @@ def approx_age_quantiles_by_port(clean: DataFrame, accuracy: int = 10_000) -> Da
     return known.groupBy("arrival_port").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "arrival_port", "n", F.col("_q")[0].cast("double").alias("median_age"),
         F.col("_q")[1].cast("double").alias("p90_age"))
+
+
+def stay_length_by_origin(clean: DataFrame) -> DataFrame:
+    """Arrivals, known stays and their exact median length in days, per origin country and visitor type.
+
+    A stay is known when both dates are and the departure isn't before the
+    arrival.  Lengths are counted per value before the shuffle.
+    """
+    days = F.date_diff("departure_date", "arrival_date")
+    stay = F.when(days >= 0, days)
+    return (clean.groupBy("origin_country", "visitor_type")
+            .agg(F.count(F.lit(1)).alias("arrivals"), F.count(stay).alias("stays"),
+                 F.percentile(stay, 0.5).alias("median_days")))
+
+
+def fold_in_extracts(stored: DataFrame | None, records: DataFrame, catalog) -> DataFrame:
+    """Stored air arrivals after newer extracts, whose records replace stored ones of the same id.
+
+    Of several records of one id, that of the greatest ``source_file`` counts.
+    An arrival corrected to another travel mode leaves the table.
+    """
+    latest = keep_one_per_key(records.withColumn("_id", F.col("cicid").cast("bigint")), ["_id"],
+                              ["source_file"], "last")
+    fresh = cleaned_air_arrivals(latest, catalog)
+    if stored is None:
+        return fresh
+    replaced = latest.select(F.col("_id").alias("immigration_id"))
+    return stored.join(replaced, "immigration_id", "left_anti").unionByName(fresh)

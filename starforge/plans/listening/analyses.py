@@ -2,7 +2,8 @@
 
 Skew note: one user can hold a large share of all plays.  Every per-user
 computation here either aggregates with map-side combining or orders plays
-only within (user, hour) chunks, so no single task receives a whole user.
+only within chunks of a bounded number of plays, so no single task receives a
+whole user.
 """
 
 from __future__ import annotations
@@ -11,12 +12,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.time import epoch_millis_to_ts, format_epoch
-from starforge.operators.keys import ordinal_within
+from starforge.operators.keys import dense_row_id, ordinal_within
 from starforge.plans.listening.star import PLAY_ORDER
 from starforge.sources.files import source_date
 
 #: Lines per block when numbering a file's plays (bounds the rows one task numbers).
 ORDINAL_BLOCK_LINES = 1_000_000
+#: Most consecutive plays of a user that one task orders.
+CHUNK_PLAYS = 1_000_000
+
+
+def in_chunks(plays: DataFrame, chunk_plays: int = CHUNK_PLAYS) -> DataFrame:
+    """Plays with ``_place``, their place in (user, play order), and ``_chunk``.
+
+    Chunks of a user follow each other in play order and hold at most
+    ``chunk_plays`` plays, however many fall into one hour.
+    """
+    placed = dense_row_id(plays, ["user_id", *PLAY_ORDER], "_place")
+    return placed.withColumn("_chunk", F.floor(F.col("_place") / F.lit(chunk_plays)))
 
 
 def song_play_counts(fact: DataFrame) -> DataFrame:
@@ -45,21 +58,18 @@ def plays_by_level_hour(fact: DataFrame) -> DataFrame:
                                                  F.count("user_id").alias("users"))
 
 
-def user_level_changes(plays: DataFrame) -> DataFrame:
+def user_level_changes(plays: DataFrame, chunk_plays: int = CHUNK_PLAYS) -> DataFrame:
     """Per user: first and last level, and free->paid / paid->free steps between consecutive plays.
 
-    Plays are ordered within (user, hour) chunks; the chunk summaries (first
+    Steps are counted within chunks of plays; the chunk summaries (first
     level, last level, inner steps) are then chained per user, a table with
-    one row per user-hour.
+    one row per user and chunk.
     """
-    chunk = F.date_trunc("hour", F.col("start_time"))
-    order = [F.col(c) for c in PLAY_ORDER]
-    within = Window.partitionBy("user_id", "_chunk").orderBy(*order)
-    stepped = (plays.select("user_id", "level", *PLAY_ORDER).withColumn("_chunk", chunk)
+    within = Window.partitionBy("user_id", "_chunk").orderBy("_place")
+    stepped = (in_chunks(plays.select("user_id", "level", *PLAY_ORDER), chunk_plays)
                .withColumn("_prev", F.lag("level").over(within)))
-    key = F.struct(*order)
     chunks = stepped.groupBy("user_id", "_chunk").agg(
-        F.min_by("level", key).alias("_first"), F.max_by("level", key).alias("_last"),
+        F.min_by("level", "_place").alias("_first"), F.max_by("level", "_place").alias("_last"),
         F.count_if((F.col("_prev") == "free") & (F.col("level") == "paid")).alias("_up"),
         F.count_if((F.col("_prev") == "paid") & (F.col("level") == "free")).alias("_down"))
     chained = chunks.withColumn(
@@ -159,7 +169,8 @@ def approx_listeners_per_song(plays: DataFrame, sketch_bits: int = 14) -> DataFr
 SESSION_GAP_MINUTES = 30
 
 
-def session_gap_audit(plays: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+def session_gap_audit(plays: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES,
+                      chunk_plays: int = CHUNK_PLAYS) -> DataFrame:
     """Sessions rebuilt from play gaps, against the logged session numbers.
 
     Per user, in play order (start_time, source_file, line_no), a session
@@ -169,16 +180,14 @@ def session_gap_audit(plays: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES)
     ``logged_sessions``, the distinct logged session numbers among its
     plays (above 1 when a logged number was reused or a session was split).
 
-    Plays are ordered only within (user, hour) chunks; each chunk's first
+    Plays are scanned only within chunks of bounded size; each chunk's first
     play is resolved against the previous chunk's last play, and session
     numbers continue across chunks through a per-chunk table, so a user with
     a large share of all plays is still spread over many tasks.
     """
     gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
-    order = [F.col(c) for c in PLAY_ORDER]
-    rows = plays.select("user_id", "session_id", *PLAY_ORDER).withColumn(
-        "_chunk", F.date_trunc("hour", F.col("start_time")))
-    within = Window.partitionBy("user_id", "_chunk").orderBy(*order)
+    rows = in_chunks(plays.select("user_id", "session_id", *PLAY_ORDER), chunk_plays)
+    within = Window.partitionBy("user_id", "_chunk").orderBy("_place")
     rows = rows.withColumn("_prev", F.lag("start_time").over(within)).withColumn(
         "_k", F.row_number().over(within))
     inner_start = (F.col("_prev").isNotNull()
@@ -206,3 +215,106 @@ def session_gap_audit(plays: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES)
         F.min("_a").alias("first_play"), F.max("_b").alias("last_play"),
         F.sum("_n").cast("bigint").alias("plays"),
         F.count(F.lit(1)).alias("logged_sessions"))
+
+
+#: What makes up a user's profile, in the order in which the history lists it.
+PROFILE = ["first_name", "last_name", "gender", "level"]
+
+
+def user_history(plays: DataFrame, chunk_plays: int = CHUNK_PLAYS) -> DataFrame:
+    """Each user's names and level as dated periods.
+
+    A period is a longest run of consecutive plays with an equal profile
+    (nulls are equal).  It ends where the user's next period starts; the last
+    one has no end.  Periods are numbered from 1 per user, across chunks by
+    the number of changes in each chunk.
+    """
+    rows = (in_chunks(plays.select("user_id", *PROFILE, *PLAY_ORDER), chunk_plays)
+            .withColumn("_profile", F.struct(*PROFILE)))
+    within = Window.partitionBy("user_id", "_chunk").orderBy("_place")
+    changed = F.lag("_profile").over(within).isNotNull() & ~F.col("_profile").eqNullSafe(
+        F.lag("_profile").over(within))
+    rows = rows.withColumn("_change", changed.cast("int"))
+
+    chunks = rows.groupBy("user_id", "_chunk").agg(
+        F.min_by("_profile", "_place").alias("_first"), F.max_by("_profile", "_place").alias("_last"),
+        F.sum("_change").alias("_changes"))
+    per_user = Window.partitionBy("user_id").orderBy("_chunk")
+    opens = (~F.col("_first").eqNullSafe(F.lag("_last").over(per_user))).cast("int")
+    chunks = chunks.withColumn("_opens", opens)
+    earlier = per_user.rowsBetween(Window.unboundedPreceding, -1)
+    offset = F.coalesce(F.sum(F.col("_opens") + F.col("_changes")).over(earlier), F.lit(0)) + F.col("_opens")
+    numbered = rows.join(chunks.select("user_id", "_chunk", offset.alias("_offset")), ["user_id", "_chunk"])
+    so_far = F.sum("_change").over(within.rowsBetween(Window.unboundedPreceding, 0))
+    periods = (numbered.withColumn("period_no", (F.col("_offset") + so_far).cast("bigint"))
+               .groupBy("user_id", "period_no")
+               .agg(F.min(F.struct("start_time", "_profile")).alias("_start"),
+                    F.count(F.lit(1)).alias("plays")))
+
+    # each period also tells the one before it when it ended
+    period, start = F.struct("_start", "plays"), F.col("_start.start_time")
+    own = F.struct("period_no", period.alias("own"), F.when(F.lit(False), start).alias("ended"))
+    previous = F.struct((F.col("period_no") - 1).alias("period_no"), F.when(F.lit(False), period).alias("own"),
+                        start.alias("ended"))
+    told = periods.select("user_id", F.inline(F.array(own, previous))).where("period_no > 0")
+    return (told.groupBy("user_id", "period_no").agg(F.max("own").alias("own"), F.max("ended").alias("valid_to"))
+            .select("user_id", "period_no", *[F.col(f"own._start._profile.{c}").alias(c) for c in PROFILE],
+                    F.col("own._start.start_time").alias("valid_from"), "valid_to",
+                    F.col("own.plays").alias("plays")))
+
+
+def weekly_user_retention(plays: DataFrame) -> DataFrame:
+    """Users of each starting week who play again in each later week (weeks start on Monday, UTC).
+
+    ``week_no`` counts weeks since the users' first one, where it is 0 and
+    holds the whole cohort.
+    """
+    weeks = plays.select("user_id", F.trunc(F.to_date("start_time"), "week").alias("week")).distinct()
+    first = F.min("week").over(Window.partitionBy("user_id"))
+    users = (weeks.withColumn("cohort_week", first)
+             .groupBy("cohort_week", (F.date_diff("week", "cohort_week") / 7).cast("int").alias("week_no"))
+             .agg(F.count(F.lit(1)).alias("users")))
+    cohort = F.max(F.when(F.col("week_no") == 0, F.col("users"))).over(Window.partitionBy("cohort_week"))
+    return users.withColumn("cohort_users", cohort)
+
+
+def unmatched_play_causes(plays: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Distinct (song, artist, length) of plays without a catalogue song, with the likely cause.
+
+    ``length``: song and artist are in the catalogue, with another length.
+    ``text``: the length is, with song and artist that differ only in case or
+    outer spaces.  ``unknown``: neither.
+    """
+    def loose(column: str):
+        return F.trim(F.lower(column))
+
+    missing = (plays.groupBy("song", "artist", "length").agg(F.count(F.lit(1)).alias("plays"))
+               .join(catalog, ["song", "artist", "length"], "left_anti"))
+    by_name = catalog.select("song", "artist").distinct().withColumn("_named", F.lit(True))
+    by_text = (catalog.select("length", loose("song").alias("_song"), loose("artist").alias("_artist"))
+               .distinct().withColumn("_alike", F.lit(True)))
+    return (missing.join(by_name, ["song", "artist"], "left")
+            .withColumn("_song", loose("song")).withColumn("_artist", loose("artist"))
+            .join(by_text, ["length", "_song", "_artist"], "left")
+            .select("song", "artist", "length", "plays",
+                    F.when(F.col("_named"), "length").when(F.col("_alike"), "text")
+                    .otherwise("unknown").alias("cause")))
+
+
+def songs_played_together(fact: DataFrame, k: int = 10) -> DataFrame:
+    """For each song, the ``k`` others heard in most of the same sessions (ties by song id).
+
+    Each pair of a session is counted once, in id order, and mirrored only
+    after counting.
+    """
+    heard = fact.select("user_id", "session_id", "song_id").distinct()
+    other = heard.withColumnRenamed("song_id", "other_song_id")
+    pairs = (heard.join(other, ["user_id", "session_id"]).where(F.col("song_id") < F.col("other_song_id"))
+             .groupBy("song_id", "other_song_id").agg(F.count(F.lit(1)).alias("sessions")))
+    a, b = F.col("song_id"), F.col("other_song_id")
+    both = pairs.select("sessions", F.inline(F.array(
+        F.struct(a.alias("song_id"), b.alias("other_song_id")),
+        F.struct(b.alias("song_id"), a.alias("other_song_id")))))
+    rank = F.row_number().over(Window.partitionBy("song_id").orderBy(F.col("sessions").desc(), "other_song_id"))
+    return (both.withColumn("rank", rank).where(F.col("rank") <= k)
+            .select("song_id", "rank", "other_song_id", "sessions"))

@@ -238,3 +238,23 @@ def append_fact_batch(spark, data_dir, cutoff: str = MERGE_CUTOFF):
 def session_gap_audit(spark, data_dir):
     """Sessions rebuilt from 30-minute play gaps against logged session ids."""
     return analyses.session_gap_audit(plays(spark, data_dir))
+
+
+def user_history(spark, data_dir):
+    """Each user's names and level as dated periods."""
+    return analyses.user_history(plays(spark, data_dir))
+
+
+def weekly_user_retention(spark, data_dir):
+    """How many users who started listening in a week come back in each later week."""
+    return analyses.weekly_user_retention(plays(spark, data_dir))
+
+
+def unmatched_play_causes(spark, data_dir):
+    """Why plays find no song in the catalogue, per played song, artist and length."""
+    return analyses.unmatched_play_causes(plays(spark, data_dir), catalog_join(spark, data_dir))
+
+
+def songs_played_together(spark, data_dir):
+    """The ten songs most often heard in the same sessions as each song."""
+    return analyses.songs_played_together(star.matched_plays(plays(spark, data_dir), songs_table(spark, data_dir)))

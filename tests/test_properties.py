@@ -38,8 +38,9 @@ def _ordered(plays):
 
 
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(plays=plays_strategy, partitions=st.integers(min_value=1, max_value=6))
-def test_level_changes_match_a_scan(spark, plays, partitions):
+@given(plays=plays_strategy, partitions=st.integers(min_value=1, max_value=6),
+       chunk_plays=st.integers(min_value=1, max_value=20))
+def test_level_changes_match_a_scan(spark, plays, partitions, chunk_plays):
     expected = []
     for u, seq in _ordered(plays).items():
         levels = [lvl for _, _, lvl, _ in seq]
@@ -47,13 +48,14 @@ def test_level_changes_match_a_scan(spark, plays, partitions):
         expected.append({"user_id": u, "first_level": levels[0], "last_level": levels[-1],
                          "upgrades": pairs.count(("free", "paid")),
                          "downgrades": pairs.count(("paid", "free"))})
-    columns, got = spark_rows(analyses.user_level_changes(_frame(spark, plays, partitions)))
+    columns, got = spark_rows(analyses.user_level_changes(_frame(spark, plays, partitions), chunk_plays))
     assert_same(got, rows_of(expected, columns), "user_level_changes")
 
 
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(plays=plays_strategy, partitions=st.integers(min_value=1, max_value=6))
-def test_session_gaps_match_a_scan(spark, plays, partitions):
+@given(plays=plays_strategy, partitions=st.integers(min_value=1, max_value=6),
+       chunk_plays=st.integers(min_value=1, max_value=20))
+def test_session_gaps_match_a_scan(spark, plays, partitions, chunk_plays):
     expected = []
     for u, seq in _ordered(plays).items():
         sessions, prev = [], None
@@ -66,10 +68,36 @@ def test_session_gaps_match_a_scan(spark, plays, partitions):
             expected.append({"user_id": u, "session_no": n, "first_play": sess[0][0],
                              "last_play": sess[-1][0], "plays": len(sess),
                              "logged_sessions": len({s for _, s in sess})})
-    columns, got = spark_rows(analyses.session_gap_audit(_frame(spark, plays, partitions)))
+    columns, got = spark_rows(analyses.session_gap_audit(_frame(spark, plays, partitions),
+                                                          chunk_plays=chunk_plays))
     assert_same(got, rows_of(expected, columns), "session_gap_audit")
 
 
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(plays=plays_strategy, chunk_plays=st.integers(min_value=1, max_value=20))
+def test_user_history_matches_a_scan(spark, plays, chunk_plays):
+    frame = _frame(spark, plays, 3).selectExpr("*", "string(null) first_name", "'L' last_name", "'F' gender")
+    expected = []
+    for u, seq in _ordered(plays).items():
+        periods = []
+        for t, _, level, _ in seq:
+            if not periods or periods[-1]["level"] != level:
+                if periods:
+                    periods[-1]["valid_to"] = t
+                periods.append({"user_id": u, "period_no": len(periods) + 1, "first_name": None, "last_name": "L",
+                                "gender": "F", "level": level, "valid_from": t, "valid_to": None, "plays": 0})
+            periods[-1]["plays"] += 1
+        expected += periods
+    columns, got = spark_rows(analyses.user_history(frame, chunk_plays))
+    assert_same(got, rows_of(expected, columns), "user_history")
+
+
+def test_one_busy_hour_is_cut_into_chunks(spark):
+    plays = [("17", 5, "free", 1)] * 50
+    sizes = [r["count"] for r in analyses.in_chunks(_frame(spark, plays, 2), 10).groupBy("_chunk").count().collect()]
+    assert len(sizes) >= 5 and max(sizes) <= 10
+
+
 keys_strategy = st.lists(st.tuples(st.one_of(st.none(), st.integers(min_value=-50, max_value=50)),
                                    st.sampled_from(["a", "b", "c"])), min_size=1, max_size=120)
 
