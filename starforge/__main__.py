@@ -6,6 +6,8 @@
     python -m starforge warehouse --songs /stage/songs --logs /stage/events --out /out/wh
     python -m starforge serving --data /data/events --out /out/serving
     python -m starforge arrivals --data /data/arrivals --out /out/arrivals
+    python -m starforge serving-files --events /raw/event_data --out /out/serving
+    python -m starforge arrivals-files --extracts /raw/sas --census /raw/cities.csv --labels /raw/labels --out /out/arrivals
 
 On a cluster, ship the package and submit the same module:
 ``spark-submit --py-files starforge.zip starforge/__main__.py query dim_users ...``.
@@ -52,6 +54,10 @@ def main(argv: list[str] | None = None) -> None:
         j = sub.add_parser(job, help=f"the {job} whole job over the tables in --data")
         j.add_argument("--data", required=True)
         j.add_argument("--out", required=True)
+    for job, inputs in (("serving-files", ["events"]), ("arrivals-files", ["extracts", "census", "labels"])):
+        j = sub.add_parser(job, help=f"the {job.removesuffix('-files')} whole job over raw files")
+        for name in (*inputs, "out"):
+            j.add_argument(f"--{name}", required=True)
     args = parser.parse_args(argv)
 
     spark = build_session(f"starforge-{args.command}")
@@ -68,6 +74,12 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "serving":
         from starforge.plans.serving.queries import serving_tables_build
         result = serving_tables_build(spark, args.data)
+    elif args.command == "serving-files":
+        from starforge.plans.serving.jobs import serving_load_from_files
+        result = serving_load_from_files(spark, args.events, f"{args.out}/tables")
+    elif args.command == "arrivals-files":
+        from starforge.plans.arrivals.jobs import arrivals_load_from_files
+        result = arrivals_load_from_files(spark, args.extracts, args.census, args.labels, f"{args.out}/tables")
     else:
         from starforge.plans.arrivals.queries import arrivals_star_load
         result = arrivals_star_load(spark, args.data)

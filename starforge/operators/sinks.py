@@ -102,6 +102,16 @@ def append_table(spark: SparkSession, df: DataFrame, name: str) -> None:
     df_aligned.write.insertInto(name)
 
 
+#: Rows in a bucket of a stored table.
+ROWS_PER_BUCKET = 2_000_000
+
+
+def bucket_count(spark: SparkSession, rows: int) -> int:
+    """Buckets for a table of at most ``rows`` rows, within what the session allows."""
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return min(rows // ROWS_PER_BUCKET + 1, most)
+
+
 def colocated_layout(spark: SparkSession, df: DataFrame, name: str, path: str,
                      bucket_by: str | None, buckets: int, sort_by: Sequence[str]) -> DataFrame:
     """Store ``df`` as a table bucketed on ``bucket_by`` and sorted within buckets.

@@ -31,10 +31,14 @@ def census(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "city_census")
 
 
+def line_catalog(lines: DataFrame) -> tables.CodeCatalog:
+    """The catalogue in the lines of label files, with its size bounded once."""
+    return tables.CodeCatalog(label_catalog(lines), catalog_is_small(lines, BROADCAST_ROW_LIMIT))
+
+
 def catalog(spark: SparkSession, data_dir: str) -> tables.CodeCatalog:
     """The code-label catalogue, with its size bounded once for the whole query."""
-    lines = read_table(spark, data_dir, "label_lines")
-    return tables.CodeCatalog(label_catalog(lines), catalog_is_small(lines, BROADCAST_ROW_LIMIT))
+    return line_catalog(read_table(spark, data_dir, "label_lines"))
 
 
 def label_catalog_build(spark, data_dir):
@@ -103,16 +107,11 @@ def arrival_dates(spark, data_dir):
     return tables.arrival_dates(_air(spark, data_dir))
 
 
-def _cleaned(spark, data_dir, numbered: bool = False):
-    """Cleaned census rows and cleaned arrivals, sharing one parsed code catalogue.
-
-    ``numbered`` adds ``immigrant_id``; analyses that do not output it skip
-    the numbering.
-    """
+def _cleaned(spark, data_dir):
+    """Cleaned census rows and cleaned arrivals without surrogate ids, sharing one parsed code catalogue."""
     codes = catalog(spark, data_dir)
-    build = tables.clean_arrivals if numbered else tables.cleaned_air_arrivals
     return (tables.clean_demographics(census(spark, data_dir), codes),
-            build(records(spark, data_dir), codes))
+            tables.cleaned_air_arrivals(records(spark, data_dir), codes))
 
 
 def _air(spark, data_dir):
@@ -174,12 +173,13 @@ def arrival_star_checks(stored: dict[str, DataFrame]) -> list[TableChecks]:
             for spec in specs.ARRIVALS_STAR]
 
 
-def build_arrivals_star(spark: SparkSession, data_dir: str, out: str,
-                        namespace: str = "arrivals") -> dict[str, DataFrame]:
+def build_arrivals_star(spark: SparkSession, arrivals: DataFrame, cities: DataFrame, codes: tables.CodeCatalog,
+                        out: str, namespace: str = "arrivals") -> dict[str, DataFrame]:
     """Clean once, hand off, stage back, and replace the six arrival tables; returns them stored."""
-    demo, clean = _cleaned(spark, data_dir, numbered=True)
-    clean = hand_off(spark, clean, f"{out}/handoff/immigration", specs.CLEAN_ARRIVALS.schema)
-    demo = hand_off(spark, demo, f"{out}/handoff/demographics", specs.CLEAN_DEMOGRAPHICS.schema)
+    clean = hand_off(spark, tables.clean_arrivals(arrivals, codes), f"{out}/handoff/immigration",
+                     specs.CLEAN_ARRIVALS.schema)
+    demo = hand_off(spark, tables.clean_demographics(cities, codes), f"{out}/handoff/demographics",
+                    specs.CLEAN_DEMOGRAPHICS.schema)
     reset_tables(spark, namespace, specs.ARRIVALS_STAR, f"{out}/tables", drop_first=True)
     builders = {
         "immigrant": tables.immigrant(clean),
@@ -193,22 +193,29 @@ def build_arrivals_star(spark: SparkSession, data_dir: str, out: str,
             for name, df in builders.items()}
 
 
-def arrivals_quality_gate(spark, data_dir):
-    """Build the six arrival tables, report every check, then fail if any check failed."""
-    out = run_folder(spark, "arrivals_quality_gate")
-    stored = build_arrivals_star(spark, data_dir, out)
+def check_arrivals_star(spark: SparkSession, stored: dict[str, DataFrame], out: str) -> DataFrame:
+    """Write the report of every check, then fail if any check failed; returns the report."""
     quality_report(arrival_star_checks(stored)).write.parquet(f"{out}/_quality")
     report = spark.read.parquet(f"{out}/_quality")
     gate(report)
     return report.drop("_order")
 
 
+def _inputs(spark, data_dir):
+    return records(spark, data_dir), census(spark, data_dir), catalog(spark, data_dir)
+
+
+def arrivals_quality_gate(spark, data_dir):
+    """Build the six arrival tables, report every check, then fail if any check failed."""
+    out = run_folder(spark, "arrivals_quality_gate")
+    return check_arrivals_star(spark, build_arrivals_star(spark, *_inputs(spark, data_dir), out), out)
+
+
 def arrivals_star_load(spark, data_dir):
     """Whole job: clean, hand off, load the six tables by replacement, gate; returns the hub table."""
     out = run_folder(spark, "arrivals_star_load")
-    stored = build_arrivals_star(spark, data_dir, out)
-    quality_report(arrival_star_checks(stored)).write.parquet(f"{out}/_quality")
-    gate(spark.read.parquet(f"{out}/_quality"))
+    stored = build_arrivals_star(spark, *_inputs(spark, data_dir), out)
+    check_arrivals_star(spark, stored, out)
     return stored["immigrant"]
 
 

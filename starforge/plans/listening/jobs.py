@@ -94,16 +94,16 @@ def listening_star_build(spark: SparkSession, song_root: str, log_root: str, out
 
 
 def warehouse_star_load(spark: SparkSession, song_root: str, log_root: str, out_root: str,
-                        namespace: str = "warehouse", buckets: int = 64) -> DataFrame:
+                        namespace: str = "warehouse", buckets: int | None = None) -> DataFrame:
     """Whole job: stage raw JSON by field name, then load the star at the warehouse grain.
 
     Staging tables keep every source field under its own name.  The fact is
     loaded first (matched, collapsed plays), then users (one row per name
     variant), songs, artists (distinct attribute rows) and time.  Songplays
-    and users are bucketed on ``user_id`` with equal bucket counts so their
+    and users are bucketed on ``user_id``, by default in as many buckets as the events need, so their
     join needs no shuffle; every table is sorted on its join key.
     """
-    from starforge.operators.sinks import create_namespace
+    from starforge.operators.sinks import bucket_count, create_namespace
 
     create_namespace(spark, namespace, f"{out_root}/{namespace}.db")
     staged_events = json_stage_by_name(spark, log_root, LOG_JSON_WITH_SOURCE)
@@ -113,6 +113,7 @@ def warehouse_star_load(spark: SparkSession, song_root: str, log_root: str, out_
     events = spark.read.parquet(f"{out_root}/staging_events")
     songs = spark.read.parquet(f"{out_root}/staging_songs")
     plays = star.play_events(events)
+    buckets = buckets or bucket_count(spark, events.count())
 
     fact = star.fact_plays_matched(plays, songs, with_partitions=False)
     stored_fact = colocated_layout(

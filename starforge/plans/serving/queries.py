@@ -14,17 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge import specs
-from starforge.operators.sinks import create_namespace, csv_quoted_sink, keyed_layout, parquet_sink
+from starforge.operators.sinks import bucket_count, create_namespace, csv_quoted_sink, keyed_layout, parquet_sink
 from starforge.plans.serving import tables
 from starforge.session import run_folder
 from starforge.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-#: Bucket count of the keyed serving tables.
-SERVING_BUCKETS = 32
-
-
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "event_csv_lines")
 
@@ -66,8 +62,8 @@ def _kept(spark, data_dir):
 
 
 def store_serving_table(spark: SparkSession, df: DataFrame, spec: specs.TableSpec, out: str,
-                        partition_key: list[str], clustering: list[str],
-                        namespace: str = "serving", buckets: int = SERVING_BUCKETS) -> DataFrame:
+                        partition_key: list[str], clustering: list[str], buckets: int,
+                        namespace: str = "serving") -> DataFrame:
     """Drop and re-create ``namespace.<spec.name>`` laid out by its partition and clustering keys."""
     create_namespace(spark, namespace, f"{out}/{namespace}.db")
     df = df.select(*spec.columns).hint("rebalance", partition_key[0])
@@ -75,11 +71,15 @@ def store_serving_table(spark: SparkSession, df: DataFrame, spec: specs.TableSpe
                         partition_key, clustering, buckets)
 
 
+def _buckets(spark, data_dir) -> int:
+    return bucket_count(spark, lines(spark, data_dir).count())
+
+
 def song_info_table(spark, data_dir):
     """Stored (session, item) -> artist, song, length table; last write wins."""
     out = run_folder(spark, "song_info_table")
     return store_serving_table(spark, tables.song_info(_kept(spark, data_dir)), specs.SONG_INFO, out,
-                               ["session_id", "item_in_session"], [])
+                               ["session_id", "item_in_session"], [], _buckets(spark, data_dir))
 
 
 def artist_user_info_table(spark, data_dir):
@@ -87,14 +87,15 @@ def artist_user_info_table(spark, data_dir):
     out = run_folder(spark, "artist_user_info_table")
     return store_serving_table(spark, tables.artist_user_info(_kept(spark, data_dir)),
                                specs.ARTIST_USER_INFO, out, ["user_id", "session_id"],
-                               ["item_in_session"])
+                               ["item_in_session"], _buckets(spark, data_dir))
 
 
 def song_user_info_table(spark, data_dir):
     """Stored (song, user) -> user name table; last write wins."""
     out = run_folder(spark, "song_user_info_table")
     return store_serving_table(spark, tables.song_user_info(_kept(spark, data_dir)),
-                               specs.SONG_USER_INFO, out, ["song"], ["user_id"])
+                               specs.SONG_USER_INFO, out, ["song"], ["user_id"],
+                               _buckets(spark, data_dir))
 
 
 def _smallest(df: DataFrame, cols: list[str]):
@@ -127,18 +128,18 @@ def song_listeners(spark, data_dir, song: str | None = None):
     return tables.song_listeners(stored, song)
 
 
-def serving_tables_build(spark, data_dir, buckets: int = SERVING_BUCKETS):
-    """Whole job: consolidate once, write the quoted CSV, load the three keyed tables, answer lookups.
+def load_serving_tables(spark: SparkSession, raw_lines: DataFrame, out: str) -> dict[str, DataFrame]:
+    """Consolidate event lines once, write the quoted CSV, load the three keyed tables, answer lookups.
 
     The consolidated events (with their positions) are staged once as
     Parquet; the CSV hand-off and all three tables read that staged copy.
-    Returns the consolidated rows.
+    Returns the consolidated ``events`` and the stored tables by name.
     """
-    out = run_folder(spark, "serving_tables_build")
-    parquet_sink(_kept(spark, data_dir), f"{out}/staging_events")
+    parquet_sink(tables.keep_with_artist(tables.csv_event_parse(raw_lines)), f"{out}/staging_events")
     kept = spark.read.parquet(f"{out}/staging_events")
     csv_quoted_sink(kept.select(*specs.CONSOLIDATED_FIELDS), f"{out}/event_datafile")
-    report_consolidation(spark, lines(spark, data_dir), out)
+    report_consolidation(spark, raw_lines, out)
+    buckets = bucket_count(spark, kept.count())
     song_info = store_serving_table(spark, tables.song_info(kept), specs.SONG_INFO, out,
                                     ["session_id", "item_in_session"], [], buckets=buckets)
     artist_user = store_serving_table(spark, tables.artist_user_info(kept), specs.ARTIST_USER_INFO,
@@ -155,4 +156,10 @@ def serving_tables_build(spark, data_dir, buckets: int = SERVING_BUCKETS):
         parquet_sink(tables.session_playlist(artist_user, u, s2), f"{out}/answers/session_playlist")
     if title is not None:
         parquet_sink(tables.song_listeners(song_user, title), f"{out}/answers/song_listeners")
-    return kept.select(*specs.CONSOLIDATED_FIELDS)
+    return {"events": kept.select(*specs.CONSOLIDATED_FIELDS), "song_info": song_info,
+            "artist_user_info": artist_user, "song_user_info": song_user}
+
+
+def serving_tables_build(spark, data_dir):
+    """Whole job: write the quoted CSV and load the three keyed tables; returns the consolidated rows."""
+    return load_serving_tables(spark, lines(spark, data_dir), run_folder(spark, "serving_tables_build"))["events"]

@@ -128,6 +128,16 @@ def json_stage_by_paths(spark: SparkSession, path: str, target: StructType,
                            for json_path, field in zip(json_paths, target.fields)])
 
 
+def text_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every line of the text files at any depth below ``root``: ``file_name, line_no, line``.
+
+    Line ends of any kind (LF, CR LF) are not part of ``line``.
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").text(root)
+    return with_source_position(lines, root).select(
+        F.col("source_file").alias("file_name"), "line_no", F.col("value").alias("line"))
+
+
 def csv_multi_scan(spark: SparkSession, root: str, fields: list[str]) -> DataFrame:
     """Read a folder tree of UTF-8 CSV files with a header line, all fields as text.
 

@@ -1,41 +1,41 @@
 """Decoding binary SAS7BDAT arrival extracts as a Spark job.
 
-Extract files are listed with the ``binaryFile`` source (only paths are
-read on the driver side of the plan; file contents are not loaded into
-rows), spread one file per task, and each task streams its file through a
-decoder in bounded chunks with ``mapInPandas``.  Decoded NaN becomes null.
+Files are read with the ``binaryFile`` source, from any store that Spark can
+read; Spark gives each large extract its own task and packs small ones
+together.  Tasks decode their files in bounded chunks with ``mapInPandas``.
 The default decoder is ``pandas.read_sas``; any callable
-``path -> iterable of pandas DataFrames`` can stand in for it.
+``bytes -> iterable of pandas DataFrames`` can stand in for it.
 """
 
 from __future__ import annotations
 
+import io
 from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-Decoder = Callable[[str], Iterable]
+Decoder = Callable[[bytes], Iterable]
 
 
-def read_sas_chunks(path: str, chunk_rows: int = 100_000):
-    """Decode one SAS7BDAT file in chunks of ``chunk_rows`` rows."""
+def read_sas_chunks(content: bytes, chunk_rows: int = 100_000):
+    """Decode one SAS7BDAT file in chunks of ``chunk_rows`` rows, in the encoding that its header names."""
     import pandas as pd
 
-    local = path[len("file:"):] if path.startswith("file:") else path
-    with pd.read_sas(local, format="sas7bdat", chunksize=chunk_rows, encoding="latin-1") as reader:
+    with pd.read_sas(io.BytesIO(content), format="sas7bdat", chunksize=chunk_rows, encoding="infer") as reader:
         yield from reader
 
 
-def sas_extract_decode(spark: SparkSession, pattern: str, schema: StructType,
+def sas_extract_decode(spark: SparkSession, path: str, schema: StructType,
                        decoder: Decoder = read_sas_chunks) -> DataFrame:
-    """Rows of every extract matching ``pattern`` (a glob), typed by ``schema``, plus ``source_file``.
+    """Rows of every extract at any depth below ``path`` (a folder or glob), typed by ``schema``, plus ``source_file``.
 
-    Columns missing from a file come out null; extra decoded columns are dropped.
+    Columns are matched by name: those missing from a file come out null, extra
+    ones are dropped.  Missing numbers and all-blank texts become null.
     """
-    files = spark.read.format("binaryFile").load(pattern).select("path")
-    n_files = max(1, files.count())
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+             .select("path", "content"))
     out_schema = StructType([*schema.fields, StructField("source_file", StringType())])
     names = [f.name for f in schema.fields]
 
@@ -43,14 +43,13 @@ def sas_extract_decode(spark: SparkSession, pattern: str, schema: StructType,
         import pandas as pd
 
         for batch in batches:
-            for path in batch["path"]:
-                for chunk in decoder(path):
-                    frame = pd.DataFrame({n: chunk[n] if n in chunk else None for n in names})
-                    frame["source_file"] = path
+            for file, content in zip(batch["path"], batch["content"]):
+                for chunk in decoder(content):
+                    frame = pd.DataFrame({n: chunk[n] if n in chunk else None for n in names}, index=chunk.index)
+                    frame["source_file"] = file
                     yield frame
 
-    # range partitioning on distinct paths puts each file in its own task
-    decoded = files.repartitionByRange(n_files, "path").mapInPandas(decode, out_schema)
+    decoded = files.mapInPandas(decode, out_schema)
     return decoded.select(*[F.nanvl(F.col(f.name), F.lit(None).cast("double")).alias(f.name)
                             if isinstance(f.dataType, DoubleType) else F.col(f.name)
                             for f in out_schema.fields])

@@ -79,7 +79,9 @@ def test_label_catalog_handles_comments_quotes_and_terminators(spark):
     ])
 
 
-def test_sas_extract_job_runs_one_file_per_task(spark, small_dir, tmp_path):
+def test_sas_extract_job_decodes_every_file(spark, small_dir, tmp_path):
+    import io
+
     import pandas as pd
     import pyarrow.parquet as pq
 
@@ -90,9 +92,9 @@ def test_sas_extract_job_runs_one_file_per_task(spark, small_dir, tmp_path):
     for i, (_, part) in enumerate(records.groupby("source_file")):
         part.drop(columns=["source_file"]).to_parquet(tmp_path / f"extract-{i:02d}.bin")
 
-    def substitute_decoder(path):
+    def substitute_decoder(content):
         # stands in for the SAS decoder: the test extracts are Parquet bytes
-        yield pd.read_parquet(path[len("file:"):] if path.startswith("file:") else path)
+        yield pd.read_parquet(io.BytesIO(content))
 
     got = sas_extract_decode(spark, str(tmp_path / "*.bin"), specs.ARRIVAL_RECORD, substitute_decoder)
     expected = arrival_extract_read(spark.read.parquet(f"{small_dir}/arrival_records.parquet"))
