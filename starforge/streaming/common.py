@@ -8,10 +8,11 @@ from pyspark.sql.types import StructType
 
 
 def file_stream(spark: SparkSession, path: str, schema: StructType, fmt: str = "json",
-                files_per_batch: int = 1) -> DataFrame:
-    """A stream of the files arriving below ``path``, ``files_per_batch`` files per micro-batch."""
-    reader: DataStreamReader = (spark.readStream.schema(schema)
-                                .option("maxFilesPerTrigger", files_per_batch))
+                files_per_batch: int | None = 1) -> DataFrame:
+    """A stream of the files arriving below ``path``, ``files_per_batch`` files (None: all) per micro-batch."""
+    reader: DataStreamReader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if fmt == "json":
         reader = reader.option("mode", "FAILFAST")
     return reader.format(fmt).load(path)

@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 from starforge.operators.joins import enrich_left_join
 from starforge.operators.keys import dense_row_id
 from starforge.plans.listening import star
+from starforge.plans.listening.jobs import LOG_JSON_WITH_SOURCE, SONG_JSON_WITH_SOURCE
 from starforge.sources.files import source_date
 from starforge.streaming.common import file_stream, run_available
 
@@ -46,21 +47,20 @@ def _insert_unseen(spark: SparkSession, rows: DataFrame, key: str, path: str) ->
     rows.write.mode("append").parquet(path)
 
 
-def batch_users(plays: DataFrame) -> DataFrame:
-    """Users of a batch: names of their first play in file order, and whether any play was paid."""
-    first = F.min(F.struct("source_file", "line_no", "first_name", "last_name", "gender"))
+def batch_users(plays: DataFrame, order: tuple[str, ...] = ("source_file", "line_no")) -> DataFrame:
+    """Users of a batch: names of their first play in ``order``, and whether any play was paid."""
+    first = F.min(F.struct(*order, "first_name", "last_name", "gender"))
     users = plays.groupBy("user_id").agg(
         first.alias("_f"), F.max((F.col("level") == "paid").cast("int")).alias("_paid"))
     return users.select(
         "user_id", F.col("_f.first_name").alias("first_name"),
         F.col("_f.last_name").alias("last_name"), F.col("_f.gender").alias("gender"),
         F.when(F.col("_paid") == 1, "paid").otherwise("free").alias("level"),
-        F.struct(F.col("_f.source_file").alias("source_file"),
-                 F.col("_f.line_no").alias("line_no")).alias("first_seen"))
+        F.struct(*[F.col(f"_f.{c}").alias(c) for c in order]).alias("first_seen"))
 
 
 def resolve_users(logged: DataFrame) -> DataFrame:
-    """Users from their per-batch rows: names of the earliest play in file order, paid if ever paid.
+    """Users from their per-batch rows: names of the first play in the logged order, paid if ever paid.
 
     Inserting unseen users and upgrading 'free' to 'paid' (never back) in
     batch order gives exactly this, whatever order batches arrive in.
@@ -78,7 +78,8 @@ BATCH_ID_SHIFT = 32
 
 
 def incremental_star_load(spark: SparkSession, songs: DataFrame, landing: str, schema: StructType,
-                          out_root: str, fmt: str = "json", files_per_batch: int = 1) -> DataFrame:
+                          out_root: str, fmt: str = "json", files_per_batch: int | None = 1,
+                          keep_names: bool = False) -> DataFrame:
     """Add unseen songs and artists of ``songs``, then fold every log file in ``landing`` into the star.
 
     ``schema`` must include ``source_file`` and ``line_no``.  Returns the
@@ -87,6 +88,9 @@ def incremental_star_load(spark: SparkSession, songs: DataFrame, landing: str, s
     when a file is delivered again: lines already stored by another batch are
     left out, looked up among the plays of the same file dates only.
 
+    Users are named as in their earliest play in file order; with ``keep_names``
+    stored names stay, and new users are named as in the batch's earliest play in time.
+
     Each batch writes its plays into its own ``batch_id`` partition with
     dynamic partition overwrite, so a replayed batch replaces exactly what
     it wrote before; ids are ``batch_id * 2**32`` plus a gapless number in
@@ -123,7 +127,9 @@ def incremental_star_load(spark: SparkSession, songs: DataFrame, landing: str, s
         if stored_times is not None:
             times = times.join(stored_times.select("play_date", "start_time"),
                                ["play_date", "start_time"], "left_anti")
-        (batch_users(plays).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        users = (batch_users(plays.withColumn("batch", F.lit(batch_id).cast("bigint")),
+                             ("batch", "start_time", "source_file", "line_no")) if keep_names else batch_users(plays))
+        (users.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(users_path))
         times.write.mode("append").partitionBy("play_date").parquet(time_path)
@@ -139,6 +145,17 @@ def incremental_star_load(spark: SparkSession, songs: DataFrame, landing: str, s
     return stored.select(*star.FACT_COLUMNS)
 
 
+def refresh_star(spark: SparkSession, songs: str, logs: str, out_root: str) -> DataFrame:
+    """Fold the song and log JSON files matching two patterns into the stored star; returns songplays.
+
+    Run it again whenever files have arrived. All new log files form one batch.
+    Records must name their file and position. Stored songs, artists, user names and
+    play ids stay as they are; a log line counts once, however often it is delivered.
+    """
+    records = spark.read.schema(SONG_JSON_WITH_SOURCE).option("mode", "FAILFAST").json(songs)
+    return incremental_star_load(spark, records, logs, LOG_JSON_WITH_SOURCE, out_root, files_per_batch=None, keep_names=True)
+
+
 def stored_time(spark: SparkSession, out_root: str) -> DataFrame | None:
     """The time table of an incremental load (without its play_date partition column)."""
     current = _read_or_none(spark, f"{out_root}/time")

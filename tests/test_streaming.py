@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from starforge.operators.transforms import keep_one_per_key
-from starforge.plans.listening import jobs, star
+from starforge.plans.listening import jobs, queries as listening, star
 from starforge.plans.serving import queries as serving_queries
 from starforge.session import run_folder
+from starforge.sources.files import source_date
 from starforge.sources.tables import read_table
 from starforge.specs import schema_of
 from starforge.streaming import hourly, incremental, serving
@@ -78,6 +81,34 @@ def test_redelivered_files_and_new_songs(spark, small_dir):
     assert stored == {r.song_id for r in songs.select("song_id").distinct().collect()}
 
 
+def test_refreshes_keep_what_is_stored_and_add_the_rest(spark, small_dir):
+    songs, log = (read_table(spark, small_dir, name) for name in ("song_records", "listen_log"))
+    root = run_folder(spark, "test_refresh")
+    early = source_date("source_file") <= "2018-11-30"
+
+    def refresh(run, new_songs, new_log):
+        new_songs.write.json(f"{root}/songs/{run}")
+        new_log.repartition(3).write.json(f"{root}/logs/{run}")
+        plays = incremental.refresh_star(spark, f"{root}/songs/*", f"{root}/logs/*", f"{root}/star")
+        return spark_rows(plays)[1]
+
+    first = refresh(1, songs.where("source_file < 'song_data/M'"), log.where(early))
+    second = refresh(2, songs.where("source_file >= 'song_data/M'"), log)  # early log lines come again
+    assert first and not first - second
+    assert len({row[0] for row in second}) == sum(second.values())
+    late = star.fact_plays_all(star.play_events(log.where(~early)), star.catalog_join(star.dim_songs(songs), star.dim_artists(songs)))
+    without_id = lambda rows: Counter(row[1:] for row in rows.elements())
+    columns = [c for c in star.FACT_COLUMNS if c != "songplay_id"]
+    assert_same(without_id(second - first), spark_rows(late.select(*columns))[1], "plays of the second run")
+    stored = {"songs": spark.read.parquet(f"{root}/star/songs"), "artists": spark.read.parquet(f"{root}/star/artists"),
+              "time": incremental.stored_time(spark, f"{root}/star"), "users": incremental.stored_users(spark, f"{root}/star")}
+    expected = {"songs": listening.dim_songs, "artists": listening.dim_artists, "time": listening.dim_time,
+                "users": listening.conditional_upsert_users}
+    for name, table in stored.items():
+        want = spark_rows(expected[name](spark, small_dir))
+        assert_same(spark_rows(table.select(*want[0]))[1], want[1], name)
+
+
 def test_serving_stream_equals_batch_tables(spark, small_dir):
     lines = read_table(spark, small_dir, "event_csv_lines")
     root = run_folder(spark, "test_serving_stream")
