@@ -1,13 +1,11 @@
-"""Projections, filters, deduplication, grouping, ordering and unions."""
+"""Columns by exact name, one row per key, and counts of missing values."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 
 def q(name: str) -> Column:
@@ -15,81 +13,6 @@ def q(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
-# --- projections -----------------------------------------------------------
-
-def project_rename(df: DataFrame, mapping: Mapping[str, str] | Sequence[tuple[str, str]]) -> DataFrame:
-    """Keep the listed source columns, in order, under their new names."""
-    pairs = list(mapping.items()) if isinstance(mapping, Mapping) else list(mapping)
-    return df.select(*[q(src).alias(dst) for src, dst in pairs])
-
-
-def project_by_position(df: DataFrame, positions: Sequence[int], names: Sequence[str]) -> DataFrame:
-    """Keep the columns at ``positions`` (0-based) and name them ``names``."""
-    if len(positions) != len(names):
-        raise ValueError("one name per kept position")
-    cols = df.columns
-    return df.select(*[q(cols[i]).alias(n) for i, n in zip(positions, names)])
-
-
-def cast_to_schema(df: DataFrame, schema: StructType, strict: bool = True) -> DataFrame:
-    """Convert columns to the declared types, in the schema's order.
-
-    ``strict`` casts fail the job on a bad value (ANSI mode); otherwise a bad
-    value becomes null (``try_cast``).
-    """
-    out = []
-    for f in schema.fields:
-        c = q(f.name)
-        out.append((c.cast(f.dataType) if strict else c.try_cast(f.dataType)).alias(f.name))
-    return df.select(*out)
-
-
-# --- filters -----------------------------------------------------------------
-
-def filter_equals(df: DataFrame, column: str, value) -> DataFrame:
-    """Rows whose ``column`` equals ``value`` exactly."""
-    return df.where(q(column) == F.lit(value))
-
-
-def filter_not_null(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Rows with no null in any of ``columns`` (empty strings pass)."""
-    cond = reduce(lambda a, b: a & b, [q(c).isNotNull() for c in columns])
-    return df.where(cond)
-
-
-def filter_non_empty(df: DataFrame, column: str) -> DataFrame:
-    """Rows whose text ``column`` is neither null nor the empty string."""
-    return df.where(q(column).isNotNull() & (q(column) != ""))
-
-
-def filter_by_key(df: DataFrame, **key_values) -> DataFrame:
-    """Conjunction of equalities on a simple or composite key (pushed to the scan)."""
-    cond = reduce(lambda a, b: a & b, [q(k) == F.lit(v) for k, v in key_values.items()])
-    return df.where(cond)
-
-
-def fill_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
-    """Replace nulls per column (and NaN in floating-point columns)."""
-    return df.fillna(dict(defaults))
-
-
-def sql_over_views(spark: SparkSession, query: str, **frames: DataFrame) -> DataFrame:
-    """Run SQL over named DataFrames, referenced as ``{name}`` in ``query``."""
-    return spark.sql(query, **frames)
-
-
-# --- deduplication and grouping -----------------------------------------------
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Remove whole-row duplicates (nulls compare equal); keys may still repeat."""
-    return df.distinct()
-
-
-def group_max(df: DataFrame, keys: Sequence[str], column: str, alias: str | None = None) -> DataFrame:
-    """One row per ``keys`` with the greatest ``column`` value (plain string order for text)."""
-    return df.groupBy(*[q(k) for k in keys]).agg(F.max(q(column)).alias(alias or column))
-
-
 def keep_one_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                      keep: str = "first", columns: Sequence[str] | None = None) -> DataFrame:
     """The whole first (or last) row per key under an explicit, total ``order``.
@@ -110,18 +33,6 @@ def keep_one_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                          *[F.col(f"_row._p{i}").alias(c) for i, c in enumerate(columns)])
 
 
-# --- counting -------------------------------------------------------------------
-
-def row_count(df: DataFrame) -> DataFrame:
-    """One row, one column ``row_count``: the number of data rows."""
-    return df.agg(F.count(F.lit(1)).alias("row_count"))
-
-
-def conditional_count(df: DataFrame, predicate: Column, alias: str = "matching") -> DataFrame:
-    """One row: the number of rows meeting ``predicate``."""
-    return df.agg(F.count_if(predicate).alias(alias))
-
-
 def null_profile(df: DataFrame, columns: Sequence[str] | None = None,
                  with_nan: bool = True) -> DataFrame:
     """Null (and NaN) count of every column in one pass, one row per column.
@@ -144,26 +55,3 @@ def null_profile(df: DataFrame, columns: Sequence[str] | None = None,
                  F.col(f"x{i}").alias("nan_count"))
         for i, c in enumerate(columns)]))
     return wide.select(rows.alias("r")).select("r.*")
-
-
-# --- order and limits -------------------------------------------------------------
-
-def sort_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Ascending multi-column order (a total order needs a unique tail)."""
-    return df.orderBy(*[q(c).asc() for c in columns])
-
-
-def preview_limit(df: DataFrame, n: int = 5, order: Sequence[str] | None = None) -> DataFrame:
-    """A few rows; ordered by ``order`` first when given, so the preview is repeatable."""
-    return (sort_rows(df, order) if order else df).limit(n)
-
-
-# --- set operations -----------------------------------------------------------------
-
-def union_batches(frames: Sequence[DataFrame], by_name: bool = True) -> DataFrame:
-    """Concatenate batches, keeping duplicates."""
-    if not frames:
-        raise ValueError("no batches to union")
-    if by_name:
-        return reduce(lambda a, b: a.unionByName(b), frames)
-    return reduce(lambda a, b: a.union(b), frames)

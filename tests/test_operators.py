@@ -12,46 +12,17 @@ from starforge.operators import transforms as T
 from starforge.operators.sinks import colocated_layout, csv_quoted_sink, reset_tables
 from starforge.session import run_folder
 from starforge.sources.files import csv_delimited_scan, csv_multi_scan
-from starforge.specs import CITY_CENSUS, SONGS, USERS, schema_of
+from starforge.specs import CITY_CENSUS, SONGS, USERS
 from tests.compare import physical_plan
 
 
-def test_projections_and_casts(spark):
-    df = spark.createDataFrame([("1", "x", "2.5"), ("", "y", "bad")], "`Total Population` string, `State-Code` string, v string")
-    renamed = T.project_rename(df, {"State-Code": "state", "Total Population": "total"})
-    assert renamed.columns == ["state", "total"]
-    assert T.project_by_position(df, [2, 0], ["v", "t"]).columns == ["v", "t"]
-    lenient = T.cast_to_schema(df.select("v"), schema_of("v DOUBLE"), strict=False).collect()
-    assert [r["v"] for r in lenient] == [2.5, None]
-
-
-def test_filters_fill_and_sql(spark):
-    df = spark.createDataFrame([("NextSong", "1", None), ("Home", "", 2.0), ("NextSong", None, float("nan"))],
-                               "page string, uid string, age double")
-    assert T.filter_equals(df, "page", "NextSong").count() == 2
-    assert T.filter_not_null(df, ["uid"]).count() == 2
-    assert T.filter_non_empty(df, "uid").count() == 1
-    assert T.filter_by_key(df, page="Home", uid="").count() == 1
-    filled = T.fill_defaults(df, {"uid": "Unknown", "age": -1.0}).collect()
-    assert [r["uid"] for r in filled] == ["1", "", "Unknown"] and filled[2]["age"] == -1.0
-    out = T.sql_over_views(spark, "SELECT count(*) AS n FROM {events} WHERE page = 'NextSong'", events=df)
-    assert out.first()["n"] == 2
-
-
-def test_grouping_counting_and_order(spark):
+def test_one_row_per_key_and_null_profile(spark):
     df = spark.createDataFrame([(1, "free", "a"), (1, "paid", "b"), (1, "paid", "b"), (2, None, "c")],
                                "k int, level string, name string")
-    assert T.distinct_rows(df).count() == 3
-    assert sorted(map(tuple, T.group_max(df, ["k"], "level").collect()), key=str) == [(1, "paid"), (2, None)]
     last = T.keep_one_per_key(df, ["k"], ["name"], "last").orderBy("k").collect()
     assert [(r["k"], r["name"]) for r in last] == [(1, "b"), (2, "c")]
-    assert T.row_count(df).first()["row_count"] == 4
-    assert T.conditional_count(df, F.col("level") == "paid").first()[0] == 2
     profile = {r["column_name"]: r["null_count"] for r in T.null_profile(df).collect()}
     assert profile == {"k": 0, "level": 1, "name": 0}
-    assert [r["name"] for r in T.sort_rows(df, ["name", "k"]).collect()] == ["a", "b", "b", "c"]
-    assert T.preview_limit(df, 2, ["name"]).count() == 2
-    assert T.union_batches([df, df]).count() == 8
 
 
 def test_time_functions(spark):
