@@ -50,7 +50,8 @@ class Probe:
 
 
 def _plain(word: str) -> str:
-    return word.strip(string.punctuation)
+    """A word without its case, in any script, and without the signs around it."""
+    return word.casefold().strip(string.punctuation)
 
 
 def _blocks(benchmark: DataFrame, item: str, text: str, answer: str | None) -> Iterator[Probe]:
@@ -58,9 +59,9 @@ def _blocks(benchmark: DataFrame, item: str, text: str, answer: str | None) -> I
     words, items, passages, answers = {}, [], [], []
     number = lambda part: np.array([words.setdefault(p, len(words) + 1) for w in part if (p := _plain(w))], np.int32)
     for row in benchmark.where(F.col(text).isNotNull()).toLocalIterator():
-        body = row[text].lower()
+        body = row[text]
         told = row[answer] if answer else body.rstrip(" .!?\n").rpartition(".")[2]
-        numbers, told = number(body.split()), number((told or "").lower().split())
+        numbers, told = number(body.split()), number((told or "").split())
         for part in np.array_split(numbers, -(-len(numbers) // PASSAGE)) if len(numbers) else []:
             items.append(row[item])
             passages.append(part)

@@ -169,6 +169,16 @@ def test_benchmark_passages_are_found_reworded_too(spark):
     assert decontamination.contaminated(frame(spark, texts).limit(0), benchmark).collect() == []
 
 
+def test_copies_in_capitals_of_any_script_are_found(spark):
+    # sentences made up for the test
+    items = ["Éloïse a préféré être née à Évian où l'été était très agréable", "Die Straße führt über Brücken, größere Flüsse und öde Hügel",
+             "Ο δρόμος της πόλης είναι στενός και μακρύς", "Жёлтый ёжик шёл через тёмный лес домой вечером"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    other = ["word%d text%d" % (i, i) * 9 for i in range(40)]
+    found = decontamination.contaminated(frame(spark, [t.upper() for t in items] + other), benchmark).collect()
+    assert {tuple(r) for r in found} == {(i, i, 1.0) for i in range(len(items))}
+
+
 def test_common_words_equal_the_usual_table():
     rng = np.random.default_rng(2)
     for _ in range(50):
