@@ -31,8 +31,8 @@ SHARED = 0.15
 PROBES = 32
 #: Latent cosine from which a passage is a candidate.
 NEAR = 0.4
-#: Words weigh what their log inverse frequency exceeds this by: those in an eighth of all half passages say nothing.
-COMMON = 2.0
+#: Share of that weight that makes a candidate at any cosine. One of two neighbouring document passages has it of every verbatim copy.
+HELD = 0.5
 #: Share of a benchmark passage's words, in order, that proves a copy, and that suffices if the answer stands there too.
 COPIED, REWORDED = 0.6, 0.5
 #: Shorter benchmark passages count only word for word.
@@ -103,9 +103,8 @@ def _passages(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 
 def _vectors(halves: np.ndarray, words: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Entries of the TF-IDF vectors: which half, the word, its weight; words that say nothing are left out."""
-    telling = idf[words] > 0
-    entries, counts = np.unique(halves[telling] * len(idf) + words[telling], return_counts=True)
+    """Entries of the TF-IDF vectors: which half, the word, its weight."""
+    entries, counts = np.unique(halves * len(idf) + words, return_counts=True)
     return entries // len(idf), entries % len(idf), (counts * idf[entries % len(idf)]).astype(np.float32)
 
 
@@ -132,7 +131,7 @@ def word_weights(numbered: DataFrame, size: int) -> np.ndarray:
     counts = np.zeros(size)
     for row in found.collect():  # one row per benchmark word of the block
         counts[row["word"]] = row["n"]
-    idf = np.maximum(np.log((counts[0] + 1) / (counts + 1)) - COMMON, 0)
+    idf = np.log1p(counts[0] / (counts + 1))  # above 0 for a word that stands everywhere, too
     idf[0] = 0
     return idf
 
@@ -189,12 +188,12 @@ def _search(numbered: DataFrame, probe: Probe, item_type: DataType) -> DataFrame
     queries = np.stack([np.bincount(p, minlength=len(idf)) * idf for p in probe.passages])
     norms = np.linalg.norm(queries, axis=1)
     queries /= np.maximum(norms, 1e-9)[:, None]
-    enough = np.where(norms > 0, SHARED * norms, np.inf).astype(np.float32)
+    enough, held = (SHARED * norms).astype(np.float32), (HELD * norms).astype(np.float32)
     space = latent_space(numbered, idf, queries)
-    shared = spark.sparkContext.broadcast((probe, idf, enough, space, (space @ (space.T @ queries.T)).astype(np.float32)))
+    shared = spark.sparkContext.broadcast((probe, idf, enough, held, space, (space @ (space.T @ queries.T)).astype(np.float32)))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        probe, idf, enough, space, latent_queries = shared.value
+        probe, idf, enough, held, space, latent_queries = shared.value
         for batch in text_slices(batches, "words"):
             halves, words, documents = _passages(batch)
             halves, words, weights = _vectors(halves, words, idf)
@@ -210,7 +209,7 @@ def _search(numbered: DataFrame, probe: Probe, item_type: DataType) -> DataFrame
             for half in np.flatnonzero((sums >= enough).any(axis=1)):
                 inside = slice(begins[half], begins[half + 1 + joined[half]])
                 size = np.linalg.norm(weights[inside] @ space[words[inside]])
-                for query in np.flatnonzero((sums[half] >= NEAR * size) & (sums[half] >= enough)):
+                for query in np.flatnonzero((sums[half] >= np.minimum(NEAR * size, held)) & (sums[half] >= enough)):
                     near.setdefault((int(documents[half]), int(query)), []).append(int(half))
             yield matches(batch, documents, near, probe)
 
@@ -246,7 +245,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id
                  item_column: str = "item_id", item_text: str = "text", answer_column: str | None = None) -> DataFrame:
     """Documents that hold passages of a benchmark: the id, the item and ``share`` of its words found in order.
 
-    One row for each document and item. Items of very frequent words only are not looked for. Case and the signs around words don't count. Null
+    One row for each document and item. Case and the signs around words don't count. Null
     and empty texts match nothing; an empty table on either side gives no rows. Repeated
     rows give one result; other columns are not read.
     """

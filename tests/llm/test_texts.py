@@ -179,6 +179,19 @@ def test_copies_in_capitals_of_any_script_are_found(spark):
     assert {tuple(r) for r in found} == {(i, i, 1.0) for i in range(len(items))}
 
 
+def test_copies_are_found_however_few_or_frequent_they_are(spark):
+    rng = random.Random(11)
+    words = [f"w{i}" for i in range(500)]
+    draw = lambda n: " ".join(rng.choices(words, k=n))
+    items = [draw(20), draw(64), draw(30)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    few = [draw(25) for _ in range(9)] + [items[0]]
+    assert [tuple(r) for r in decontamination.contaminated(frame(spark, few), benchmark).collect()] == [(9, 0, 1.0)]
+    many = [f"{draw(50)} {items[1]} {draw(70)}" if i % 3 == 0 else draw(150) for i in range(300)]
+    found = decontamination.contaminated(frame(spark, many), benchmark).collect()
+    assert {tuple(r) for r in found} == {(i, 1, 1.0) for i in range(0, 300, 3)}
+
+
 def test_common_words_equal_the_usual_table():
     rng = np.random.default_rng(2)
     for _ in range(50):
