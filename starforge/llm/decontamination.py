@@ -74,16 +74,18 @@ def _blocks(benchmark: DataFrame, item: str, text: str, answer: str | None) -> I
 
 
 def _numbered(docs: DataFrame, words: dict[str, int]) -> DataFrame:
-    """Texts as numbers of the benchmark's words, 0 for any other word."""
+    """Texts as numbers of the benchmark's words, 0 for any other word; signs that stand alone are left out, as there."""
     shared = docs.sparkSession.sparkContext.broadcast(words)
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         for batch in text_slices(batches, "body"):
             split = split_words(batch["body"])
-            numbers = np.fromiter((known.get(_plain(w), 0) for w in split.vocabulary), np.int32, len(split.vocabulary))
-            texts = numbers[split.codes].tobytes()
-            ends = (4 * split.starts).tolist()
+            numbers = np.fromiter((known.get(p, 0) if (p := _plain(w)) else -1 for w in split.vocabulary), np.int32, len(split.vocabulary))
+            numbers = numbers[split.codes]
+            real = numbers >= 0
+            texts = numbers[real].tobytes()
+            ends = (4 * np.concatenate(([0], np.cumsum(real)))[split.starts]).tolist()
             parts = pa.array([texts[a:b] for a, b in zip(ends, ends[1:])], pa.binary())
             yield pa.RecordBatch.from_arrays([batch["row_id"], parts], names=["row_id", "words"])
 

@@ -192,6 +192,14 @@ def test_copies_are_found_however_few_or_frequent_they_are(spark):
     assert {tuple(r) for r in found} == {(i, 1, 1.0) for i in range(0, 300, 3)}
 
 
+def test_short_items_with_signs_that_stand_alone_are_found(spark):
+    # questions made up for the test
+    benchmark = spark.createDataFrame([(1, "What is 7 + 5 ?"), (2, "Is 3 < 4 ?")], "item_id int, text string")
+    texts = ["He asked: what is 7 + 5 ? Nobody knew.", "What is 7 or 5 ?", "- - is 3 < 4 ? -", " - "]
+    found = decontamination.contaminated(frame(spark, texts), benchmark).collect()
+    assert {tuple(r) for r in found} == {(0, 1, 1.0), (2, 2, 1.0)}
+
+
 def test_common_words_equal_the_usual_table():
     rng = np.random.default_rng(2)
     for _ in range(50):
