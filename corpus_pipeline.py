@@ -26,8 +26,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group connected by similar word shingles."""
-    return _without(docs, jaccard_join.similar_documents(docs).where("component_id <> doc_id"))
+    """Keep the first document of each group whose sets of 5-word shingles overlap by 80 % of their union."""
+    return _without(docs, jaccard_join.similar_documents(docs, words=5, percent=80).where("component_id <> doc_id"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

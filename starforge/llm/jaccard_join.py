@@ -20,8 +20,6 @@ from starforge.llm.components import connected_components
 from starforge.llm.storage import stored
 from starforge.llm.text import split_words, text_slices
 
-#: Words in a shingle, and the similarity in hundredths from which sets are linked.
-WORDS, PERCENT = 4, 85
 #: Bits of a shingle's number.
 SHINGLE_BITS = 48
 #: Segments with fewer shingles are common to many sets, those of a shared line for instance, and aren't sent.
@@ -41,8 +39,8 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(32)
 
 
-def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles of all texts, sorted within each, and where each text's begin.
+def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of ``size`` words of all texts, sorted within each, and where each text's begin.
 
     A text of fewer words than a shingle has one made of all of them.
     """
@@ -50,12 +48,13 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     hashed = words.hashes()[words.codes] if len(words.codes) else np.zeros(0, np.uint64)
     counts, rows = words.counts, words.rows()
     place = np.arange(len(rows)) - words.starts[rows]
-    padded = np.append(hashed, np.zeros(WORDS, np.uint64))
+    padded = np.append(hashed, np.zeros(size, np.uint64))
     numbers = np.zeros(len(rows), np.uint64)
-    for i in range(WORDS):
+    odd = _mixed(np.arange(size, dtype=np.uint64) + ODD[1]) | np.uint64(1)
+    for i in range(size):
         inside = place + i < counts[rows]
-        numbers += np.where(inside, _mixed(padded[i:i + len(rows)] + ODD[i]), np.uint64(i)) * ODD[i]
-    whole = (place == 0) | (place + WORDS <= counts[rows])
+        numbers += np.where(inside, _mixed(padded[i:i + len(rows)] + odd[i]), np.uint64(i)) * odd[i]
+    whole = (place == 0) | (place + size <= counts[rows])
     numbers = _mixed(numbers[whole]) >> np.uint64(64 - SHINGLE_BITS)
     keys = np.unique(rows[whole].astype(np.uint64) << np.uint64(SHINGLE_BITS) | numbers)
     starts = np.searchsorted(keys >> np.uint64(SHINGLE_BITS), np.arange(len(counts) + 1, dtype=np.uint64))
@@ -72,7 +71,7 @@ def _poisson(mean: float, most: int) -> float:
 
 
 @cache
-def size_bands(largest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def size_bands(largest: int, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """For each band of set sizes: its smallest size, segments, those with deletions, and spare errors.
 
     A set and a larger similar one lie in one band or in neighbouring ones. Segments
@@ -83,9 +82,9 @@ def size_bands(largest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     lows, segments, deletions, spares = [], [], [], []
     low = 1
     while not lows or lows[-1] <= largest:
-        high = low * 100 // PERCENT
-        errors = (100 - PERCENT) * 2 * high // (100 + PERCENT)
-        least, options = max(1, low * PERCENT // 100), []
+        high = low * 100 // percent
+        errors = (100 - percent) * 2 * high // (100 + percent)
+        least, options = max(1, low * percent // 100), []
         for spare in range(0, 1 + (errors > 0) * (6 + errors // 3)):
             needed = errors + 1 + spare
             for deleted in {0, 1, 2, 3, needed // 4, needed // 3, needed // 2}:
@@ -104,10 +103,10 @@ def size_bands(largest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     return tuple(np.array(x, np.int64) for x in (lows, segments, deletions, spares))
 
 
-def signatures(shingles: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def signatures(shingles: np.ndarray, starts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Signatures of all sets and the number of the set that each is from."""
     sizes = np.diff(starts)
-    lows, segments, deletions, spares = size_bands(1 << int(max(sizes.max(initial=1), 1)).bit_length())
+    lows, segments, deletions, spares = size_bands(1 << int(max(sizes.max(initial=1), 1)).bit_length(), percent)
     owner = np.repeat(np.arange(len(sizes)), sizes)
     band_of = np.searchsorted(lows, sizes, "right") - 1
     mixed, found, sets = _mixed(shingles + ODD[2]), [], []
@@ -136,13 +135,13 @@ def signatures(shingles: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np
     return np.concatenate(found), np.concatenate(sets)
 
 
-def _described(docs: DataFrame) -> DataFrame:
+def _described(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Number of shingles, a number for the whole set, and the signatures of every row."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "body"):
-            shingles, starts = shingle_sets(batch["body"])
+            shingles, starts = shingle_sets(batch["body"], words)
             sizes = np.diff(starts)
-            sent, sets = signatures(shingles, starts)
+            sent, sets = signatures(shingles, starts, percent)
             order = np.argsort(sets, kind="stable")
             ends = np.searchsorted(sets[order], np.arange(len(sizes) + 1))
             yield pa.RecordBatch.from_arrays(
@@ -207,14 +206,14 @@ def _candidates(described: DataFrame) -> DataFrame:
     return sent.repartition(parts, "signature").sortWithinPartitions("signature").mapInArrow(meet, "a long, b long")
 
 
-def _similar(one: np.ndarray, others: np.ndarray, starts: np.ndarray) -> np.ndarray:
+def _similar(one: np.ndarray, others: np.ndarray, starts: np.ndarray, percent: int) -> np.ndarray:
     """Which of the sets ``others`` are linked with the sorted set ``one``."""
     where = np.minimum(np.searchsorted(one, others), len(one) - 1)
     common = np.diff(np.concatenate(([0], np.cumsum(one[where] == others)))[starts])
-    return 100 * common >= PERCENT * (len(one) + np.diff(starts) - common)
+    return 100 * common >= percent * (len(one) + np.diff(starts) - common)
 
 
-def group_links(nodes: np.ndarray, sets: list[np.ndarray], probing: np.ndarray) -> list[tuple[int, int]]:
+def group_links(nodes: np.ndarray, sets: list[np.ndarray], probing: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links that connect what is similar among ``sets``; only pairs with a probing one are compared.
 
     Sets already connected are not compared again.
@@ -222,17 +221,17 @@ def group_links(nodes: np.ndarray, sets: list[np.ndarray], probing: np.ndarray)
     label, links = np.arange(len(nodes)), []
     sizes = np.array([len(s) for s in sets])
     for i in np.flatnonzero(probing):
-        rest = np.flatnonzero((label != label[i]) & (100 * np.minimum(sizes, sizes[i]) >= PERCENT * np.maximum(sizes, sizes[i])))
+        rest = np.flatnonzero((label != label[i]) & (100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i])))
         for part in np.array_split(rest, int(sizes[rest].sum()) // 2_000_000 + 1):
             if len(part):
                 starts = np.concatenate(([0], np.cumsum(sizes[part])))
-                for j in part[_similar(sets[i], np.concatenate([sets[j] for j in part]), starts)]:
+                for j in part[_similar(sets[i], np.concatenate([sets[j] for j in part]), starts, percent)]:
                     links.append((int(nodes[i]), int(nodes[j])))
                     label[label == label[j]] = label[i]
     return links
 
 
-def _links(sets: DataFrame) -> DataFrame:
+def _links(sets: DataFrame, percent: int) -> DataFrame:
     """Links among the sets (``node``, ``shingles``) of each candidate ``component``.
 
     Small groups are compared whole. In a large one all sets are first compared with its
@@ -241,12 +240,12 @@ def _links(sets: DataFrame) -> DataFrame:
     def compare(table: pa.Table) -> pa.Table:
         nodes = table["node"].to_numpy()
         parts = [np.frombuffer(s, np.int64) for s in table["shingles"].to_pylist()]
-        links = group_links(nodes, parts, table["probing"].to_numpy())
+        links = group_links(nodes, parts, table["probing"].to_numpy(), percent)
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
     def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            near = [bool(_similar(np.frombuffer(p, np.int64), np.frombuffer(s, np.int64), np.array([0, len(s) // 8]))[0])
+            near = [bool(_similar(np.frombuffer(p, np.int64), np.frombuffer(s, np.int64), np.array([0, len(s) // 8]), percent)[0])
                     for p, s in zip(batch["pivot"].to_pylist(), batch["shingles"].to_pylist())]
             yield pa.RecordBatch.from_arrays([batch["component"], batch["node"], pa.array(near, pa.bool_())],
                                              names=["component", "node", "near"])
@@ -276,22 +275,23 @@ def _links(sets: DataFrame) -> DataFrame:
     return links.union(tested.where("near").select("component", "node")).union(crossed)
 
 
-def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 4,
+                      percent: int = 85) -> DataFrame:
     """The id, ``n_shingles`` and ``component_id`` of every row.
 
-    Two texts are linked if their sets of 4-word shingles overlap by 85 % of their union.
+    Two texts are linked if their sets of shingles of ``words`` words overlap by ``percent`` % of their union.
     ``component_id`` is the smallest id that links lead to. Null and blank texts have no
     shingles and only their own id, as rows with a null id do unless linked with others.
     Repeated rows belong together; an empty table gives no rows; other columns are not read.
     """
     rows = docs.select(F.col(id_column).alias("row_id"), F.col(text_column).alias("body"))
-    described = _described(rows)
+    described = _described(rows, words, percent)
     groups = connected_components(_candidates(described))
     groups = stored(groups.union(groups.select("component", "component")).distinct(), "jaccard-join")
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "body"):
-            shingles, starts = shingle_sets(batch["body"])
+            shingles, starts = shingle_sets(batch["body"], words)
             data = shingles.astype(np.int64).tobytes()
             parts = pa.array([data[8 * a:8 * b] for a, b in zip(starts, starts[1:])], pa.binary())
             yield pa.RecordBatch.from_arrays([batch["component"], batch["node"], parts], names=["component", "node", "shingles"])
@@ -300,7 +300,7 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     chosen = stored(nodes.join(groups, "node").where("first is not null"), "jaccard-join")
     texts = rows.join(chosen.select("component", "node", F.col("first").alias("row_id")).hint("shuffle_hash"), "row_id")
     sets = stored(texts.mapInArrow(collect, "component long, node long, shingles binary").dropDuplicates(["node"]), "jaccard-join")
-    linked = connected_components(_links(sets).toDF("a", "b"))
+    linked = connected_components(_links(sets, percent).toDF("a", "b"))
     known = nodes.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = known.groupBy("component").agg(F.min("first").alias("smallest"), F.sum("copies").alias("rows"))
     parts = F.explode(F.sequence(F.lit(0), F.lit(COPY_PARTS - 1))).alias("part")

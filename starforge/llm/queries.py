@@ -76,7 +76,7 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents whose sets of word shingles are nearly equal."""
-    return jaccard_join.similar_documents(read_table(spark, data_dir, "documents"))
+    return jaccard_join.similar_documents(read_table(spark, data_dir, "documents"), words=4, percent=85)
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

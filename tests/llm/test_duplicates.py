@@ -10,6 +10,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from starforge.llm import jaccard_join
 from starforge.llm.components import connected_components
 from starforge.llm.exact_dedup import exact_duplicates, golomb_decode, golomb_encode
@@ -60,14 +61,14 @@ def test_components_of_a_long_chain(spark):
     assert found == {i: 0 for i in range(1, 61)} | {101: 100, 102: 100}
 
 
-def components(rows):
+def components(rows, size=4, percent=85):
     sets = {}
     for i, text in rows:
         words = re.sub("[A-Z]", lambda m: m[0].lower(), text or "").split()
-        sets[i] = {tuple(words[k:k + 4]) for k in range(max(1, len(words) - 3))} if words else set()
+        sets[i] = {tuple(words[k:k + size]) for k in range(max(1, len(words) - size + 1))} if words else set()
     label = {i: i for i in sets}
     for a, b in combinations(sorted(sets), 2):
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) and label[a] != label[b]:
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) and label[a] != label[b]:
             old, new = max(label[a], label[b]), min(label[a], label[b])
             label = {i: new if c == old else c for i, c in label.items()}
     return {(i, len(sets[i]), label[i]) for i in sets}
@@ -81,5 +82,18 @@ def test_similar_documents_match_brute_force(spark, monkeypatch, group_sets):
     assert {tuple(r) for r in found} == components(rows)
 
 
+def test_similar_documents_by_other_shingles_and_overlap(spark):
+    rows = variants(9, 240)
+    found = jaccard_join.similar_documents(frame(spark, rows).repartition(4), words=5, percent=80).collect()
+    assert {tuple(r) for r in found} == components(rows, 5, 80) != components(rows)
+
+
+def test_the_corpus_keeps_no_copy_with_a_fifth_more_text(spark):
+    words = [f"w{i}" for i in range(360)]
+    rows = [(1, " ".join(words[:300])), (2, " ".join(words)), (3, "another text")]
+    kept = corpus_pipeline.drop_near_copies(spark, frame(spark, rows), "").collect()
+    assert {r.doc_id for r in kept} == {1, 3}
+
+
 def test_similar_documents_of_an_empty_table(spark):
     assert jaccard_join.similar_documents(frame(spark, []).limit(0)).collect() == []
