@@ -42,23 +42,49 @@ FURNITURE_NAMES = frozenset("""ad ads advert advertisement advertising adverts a
     sidebar signup skip social sponsor sponsored subscribe subscription toolbar widget""".split())
 #: Headers belong to the page unless they stand in the marked main text.
 HEADERS = frozenset(["header", "masthead"])
+#: Elements of these kinds can also stand around a whole page.
+AROUND_PAGES = frozenset("form fieldset".split())
+#: An element named like furniture holds the page if less than this share of its words stands outside all furniture.
+REST = 0.1
 #: What a tag costs; less than any word of main text gains.
 TAG_COST = 0.01
 #: Pages from which weights are learned.
 LEARNING_PAGES = 2_000
 
 
+def _wrappers(parts: list[tuple]) -> set[int]:
+    """Elements that look like furniture but enclose the marked main text or nearly all words of the page."""
+    sized = [(len(text.split()), main, furniture) for text, _, main, _, furniture in parts if text.strip()]
+    wrappers: set[int] = set()
+    while True:
+        left, held, marked = 0, Counter(), Counter()
+        for words, main, furniture in sized:
+            outer = next((f for f in furniture if f not in wrappers), None)
+            if outer is None:
+                if main:
+                    return wrappers
+                left += words
+            else:
+                held[outer] += words
+                marked[outer] += words * main
+        largest = max(held, key=lambda f: (marked[f], held[f]), default=None)
+        if largest is None or max(marked[largest], REST * held[largest]) <= left:
+            return wrappers
+        wrappers.add(largest)
+
+
 def page_parts(page: str) -> Iterator[tuple[str, frozenset | None, bool, bool]]:
     """Texts of a page in order: the text, names of its open elements, whether in marked main text, whether a block ended.
 
     Texts in page furniture are left out. A tag comes as an empty text.
     """
-    open_elements: list[tuple[str, frozenset, bool, bool]] = [("", frozenset(), False, False)]
+    parts: list[tuple] = []  # the last field has the places of the furniture around, None if it never holds main text
+    open_elements: list[tuple[str, frozenset, bool, tuple | None]] = [("", frozenset(), False, ())]
     at = 0
     for found in MARKUP.finditer(page):
-        _, around, main, dropped = open_elements[-1]
-        if found.start() > at and not dropped:
-            yield html.unescape(page[at:found.start()]), around, main, False
+        _, around, main, furniture = open_elements[-1]
+        if found.start() > at and furniture is not None:
+            parts.append((page[at:found.start()], around, main, False, furniture))
         at = found.end()
         tag = (found[3] or "").lower()
         if not tag:
@@ -70,21 +96,28 @@ def page_parts(page: str) -> Iterator[tuple[str, frozenset | None, bool, bool]]:
                 if open_elements[depth][0] == name:
                     del open_elements[depth:]
                     break
-        _, around, main, dropped = open_elements[-1]
+        _, around, main, furniture = open_elements[-1]
         if not found[2] and tag not in VOID:
             names = {tag}
             if "=" in found[4]:
                 for value in ATTRIBUTE.findall(found[4]):
                     names.update(part.lower() for part in NAME_PART.findall("".join(value)))
-            main = main or tag in MAIN
-            dropped = dropped or tag in FURNITURE or tag not in MAIN and tag != "body" and (
-                not FURNITURE_NAMES.isdisjoint(names) or not main and not HEADERS.isdisjoint(names))
+            named = not FURNITURE_NAMES.isdisjoint(names)
+            main = main or tag in MAIN and not (furniture and named)  # a comment can be an article, too
+            if furniture is not None and (tag in FURNITURE or tag not in MAIN and tag != "body" and (
+                    named or not main and not HEADERS.isdisjoint(names))):
+                wraps = not main and (tag in AROUND_PAGES or tag not in FURNITURE | HEADERS)
+                furniture = (*furniture, found.start()) if wraps else None
             around = around | names - MAIN
-            open_elements.append((tag, around, main, dropped))
-        if not dropped:
-            yield ("" if tag != "br" else " "), around, main, block
-    if at < len(page) and not open_elements[-1][3]:
-        yield html.unescape(page[at:]), open_elements[-1][1], open_elements[-1][2], False
+            open_elements.append((tag, around, main, furniture))
+        if furniture is not None:
+            parts.append(("" if tag != "br" else " ", around, main, block, furniture))
+    if at < len(page) and open_elements[-1][3] is not None:
+        parts.append((page[at:], *open_elements[-1][1:3], False, open_elements[-1][3]))
+    wrappers = _wrappers(parts) if any(part[4] for part in parts) else set()
+    for text, around, main, ended, furniture in parts:
+        if wrappers.issuperset(furniture):
+            yield html.unescape(text), around, main, ended
 
 
 def learn_weights(pages: list[str]) -> dict[str, float]:

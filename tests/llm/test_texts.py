@@ -129,6 +129,18 @@ def test_main_text_leaves_out_page_furniture(spark):
         (text, len(text)), (text, len(text)), ("", 0), ("", 0), ("5 < 6 & more", 12)]
 
 
+def test_wrappers_named_like_furniture_keep_the_main_text():
+    # pages made up for the test
+    text, other = "A long story with many words in it. " * 5, "Nice post, thanks to you all! " * 9
+    pages = ["<div class='layout has-sidebar'><article>{0}</article><div class=sidebar>Links</div></div><div class=comments>{1}</div>",
+             "<body><form id=f><nav>Home</nav><div class=post>{0}</div><div class=comments>Nice</div></form></body>",
+             "<form><div class='has-sidebar'><main>{0}</main></div></form>",
+             "<article>{0}</article><div class=comments><article class=comment>{1}</article></div>",
+             "<div class=post>{0}</div><div class=comments><article class=comment>{1}</article></div>"]
+    for page in pages:
+        assert html_text.main_text(page.format(text, other), {}) == text.strip()
+
+
 def test_language_model_prefers_texts_like_the_target(spark):
     texts = ["the cat sat on the mat " * 20] * 3 + ["zyx qqq wvu jkj " * 20] * 3 + [None, ""]
     scores = lm_scoring.cross_entropy_difference(frame(spark, texts), F.col("doc_id") < 2).orderBy("doc_id").collect()
