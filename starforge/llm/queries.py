@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from starforge.llm import (decontamination, exact_dedup, html_text, jaccard_join, language, lm_scoring, packing, quality,
-                           token_counts, warc)
+from starforge.llm import (decontamination, exact_dedup, html_text, jaccard_join, language, lexical_search, lm_scoring, packing, quality,
+                           token_counts, toxicity, warc)
 from starforge.sources.tables import read_table
 
 
@@ -82,3 +82,17 @@ def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the documents that hold passages of the benchmark, with the items concerned."""
     return decontamination.contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity; a third of the labels is held out from learning."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", (F.col("toxic") == 1).alias("toxic"))
+    return toxicity.score_toxicity(docs, labels).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def documents_ranked_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that answer each benchmark item best."""
+    return lexical_search.ranked_search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

@@ -64,7 +64,7 @@ def split_words(texts: pa.Array) -> Words:
 
 
 @cache
-def _kinds() -> np.ndarray:
+def character_class_table() -> np.ndarray:
     """By code point: 0 white space, 1 small or caseless letter, 2 capital, 3 digit, 4 any other sign."""
     kind = lambda c: 0 if c.isspace() else (2 if c.isupper() else 1) if c.isalpha() else 3 if c.isdigit() else 4
     return np.fromiter((kind(chr(i)) for i in range(0x110000)), np.uint8, 0x110000)
@@ -73,6 +73,6 @@ def _kinds() -> np.ndarray:
 def character_kinds(texts: pa.Array) -> np.ndarray:
     """For each text how many characters it has of each of the five kinds."""
     sizes = pc.utf8_length(texts).to_numpy(zero_copy_only=False)
-    kinds = _kinds()[np.frombuffer("".join(texts.to_pylist()).encode("utf-32-le"), "<u4")]
+    kinds = character_class_table()[np.frombuffer("".join(texts.to_pylist()).encode("utf-32-le"), "<u4")]
     ends = np.cumsum(sizes)
     return np.column_stack([np.diff(np.concatenate(([0], np.cumsum(kinds == k)))[ends], prepend=0) for k in range(5)])
