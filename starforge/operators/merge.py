@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.operators.transforms import keep_one_per_key, q
+from starforge.operators.versions import read_if_written
 
 
 def insert_ignore(target: DataFrame, batch: DataFrame, keys: Sequence[str],
@@ -96,14 +97,9 @@ class VersionedTable:
         self.log = f"{self.root}/_versions"
 
     def current_path(self) -> str | None:
-        from pyspark.errors import AnalysisException
-
-        try:
-            rows = (self.spark.read.parquet(self.log).orderBy(F.col("seq").desc())
-                    .limit(1).collect())
-        except AnalysisException:
-            return None
-        return rows[0]["path"] if rows else None
+        log = read_if_written(self.spark, self.log)
+        newest = log.orderBy(F.col("seq").desc()).first() if log is not None else None
+        return newest["path"] if newest else None
 
     def current(self) -> DataFrame | None:
         path = self.current_path()

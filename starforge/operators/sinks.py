@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starforge.specs import TableSpec
 
@@ -113,7 +114,8 @@ def bucket_count(spark: SparkSession, rows: int) -> int:
 
 
 def colocated_layout(spark: SparkSession, df: DataFrame, name: str, path: str,
-                     bucket_by: str | None, buckets: int, sort_by: Sequence[str]) -> DataFrame:
+                     bucket_by: str | None, buckets: int, sort_by: Sequence[str],
+                     looked_up_by: Sequence[str] = ()) -> DataFrame:
     """Store ``df`` as a table bucketed on ``bucket_by`` and sorted within buckets.
 
     Two tables bucketed on the same key with the same bucket count join
@@ -121,6 +123,8 @@ def colocated_layout(spark: SparkSession, df: DataFrame, name: str, path: str,
     its files.  Callers rebalance ``df`` on the bucket column first (a
     ``rebalance`` hint), so each bucket gets few files while adaptive
     execution can still split a hot key's rows over several writing tasks.
+    Columns in ``looked_up_by`` get Bloom filters, which tell a lookup which
+    parts of a file can't hold its key.
     """
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     if bucket_by:
@@ -129,10 +133,22 @@ def colocated_layout(spark: SparkSession, df: DataFrame, name: str, path: str,
     else:
         writer = df.sortWithinPartitions(*sort_by).write.mode("overwrite") \
             .format("parquet").option("path", path)
+    for column in looked_up_by:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true").option("parquet.bloom.filter.adaptive.enabled", "true")
     writer.saveAsTable(name)
     return spark.table(name)
 
 
+def open_bucketed(spark: SparkSession, schema: StructType, name: str, path: str, bucket_by: str, buckets: int,
+                  sort_by: Sequence[str]) -> DataFrame:
+    """The table that ``colocated_layout`` stored at ``path``, known as ``name`` in this session, too."""
+    if not spark.catalog.tableExists(name):
+        quoted = lambda columns: ", ".join(f"`{c}`" for c in columns)
+        spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet CLUSTERED BY ({quoted([bucket_by])}) "
+                  f"SORTED BY ({quoted(sort_by)}) INTO {buckets} BUCKETS LOCATION '{path}'")
+    return spark.table(name)
+
+
 def keyed_layout(spark: SparkSession, df: DataFrame, name: str, path: str,
                  partition_key: Sequence[str], clustering: Sequence[str],
                  buckets: int) -> DataFrame:
@@ -143,4 +159,4 @@ def keyed_layout(spark: SparkSession, df: DataFrame, name: str, path: str,
     partition key, then the clustering columns, inside each bucket.
     """
     return colocated_layout(spark, df, name, path, partition_key[0], buckets,
-                            [*partition_key, *clustering])
+                            [*partition_key, *clustering], [*partition_key, *clustering])

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge import specs
-from starforge.operators.merge import VersionedTable
+from starforge.operators.versions import TableVersions
 from starforge.operators.quality import TableChecks, gate, quality_report
 from starforge.operators.sinks import json_sink, replace_table, reset_tables
 from starforge.plans.arrivals import tables
@@ -224,20 +224,28 @@ def stay_length_by_origin(spark, data_dir):
     return tables.stay_length_by_origin(_air(spark, data_dir))
 
 
+#: Record ids in a key range of the stored air arrivals; ids are unique, so a range holds no more rows.
+ID_RANGE = 4_000_000
+
+
+def refresh_air_arrivals(store: TableVersions, extracts: DataFrame, codes, id_range: int = ID_RANGE) -> int:
+    """Fold newer extracts into the stored ``air_arrivals``, rewriting only the id ranges they touch."""
+    return store.merge("air_arrivals", extracts, F.floor(F.col("cicid").cast("bigint") / id_range),
+                       F.floor(F.col("immigration_id") / id_range), lambda stored, batch: tables.fold_in_extracts(stored, batch, codes))
+
+
 def monthly_arrivals_refresh(spark, data_dir):
     """Fold the extracts into a stored table of air arrivals month by month; returns the table.
 
     The month is the yyyy-mm in ``source_file``.  A month's result is
     published once it is written whole, and only that month's files are read.
     """
-    out = run_folder(spark, "monthly_arrivals_refresh")
-    table = VersionedTable(spark, "starforge_air_arrivals_" + out.rsplit("/", 1)[1], f"{out}/air_arrivals")
+    store = TableVersions(spark, run_folder(spark, "monthly_arrivals_refresh"))
     extracts, codes = records(spark, data_dir), catalog(spark, data_dir)
     month = F.regexp_extract("source_file", r"(\d{4}-\d{2})", 1)
     # the range of file names lets the scan skip the other months' data
     months = (extracts.groupBy(month.alias("month"))
               .agg(F.min("source_file").alias("first"), F.max("source_file").alias("last")).orderBy("month").collect())
     for m in months:
-        batch = extracts.where(F.col("source_file").between(m["first"], m["last"]) & (month == m["month"]))
-        table.publish(tables.fold_in_extracts(table.current(), batch, codes))
-    return table.current()
+        refresh_air_arrivals(store, extracts.where(F.col("source_file").between(m["first"], m["last"]) & (month == m["month"])), codes)
+    return store.tables()["air_arrivals"]

@@ -13,6 +13,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from starforge import specs
 from starforge.operators.quality import TableChecks, gate, quality_report
 from starforge.operators.sinks import colocated_layout, parquet_partitioned_sink, parquet_sink
+from starforge.operators.versions import Files, TableVersions
 from starforge.plans.listening import star
 from starforge.sources.files import json_stage_by_name, json_tree_scan, parquet_partitioned_scan
 
@@ -93,6 +94,16 @@ def listening_star_build(spark: SparkSession, song_root: str, log_root: str, out
     return tables["songplays"]
 
 
+def publish_star(store: TableVersions, songs: DataFrame, log: DataFrame) -> int:
+    """Build the five tables from song records and log lines and publish them together; returns the version.
+
+    A load that stops before its last table is complete publishes nothing.
+    """
+    folder = store.new_folder()
+    tables = build_listening_star(store.spark, songs, log, folder)
+    return store.commit({name: Files(df.schema, {None: f"{folder}/{name}"}) for name, df in tables.items()})
+
+
 def warehouse_star_load(spark: SparkSession, song_root: str, log_root: str, out_root: str,
                         namespace: str = "warehouse", buckets: int | None = None) -> DataFrame:
     """Whole job: stage raw JSON by field name, then load the star at the warehouse grain.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from starforge.operators.merge import VersionedTable, conditional_upsert, insert_ignore
 from starforge.operators.quality import gate
 from starforge.operators.sinks import append_table, replace_table
+from starforge.operators.versions import TableVersions
 from starforge.plans.listening import analyses, jobs, star
 from starforge.session import run_folder
 from starforge.sources.files import source_date
@@ -258,3 +259,16 @@ def unmatched_play_causes(spark, data_dir):
 def songs_played_together(spark, data_dir):
     """The ten songs most often heard in the same sessions as each song."""
     return analyses.songs_played_together(star.matched_plays(plays(spark, data_dir), songs_table(spark, data_dir)))
+
+
+def star_versions(spark, data_dir, cutoff: str = MERGE_CUTOFF):
+    """Publish the star of files up to ``cutoff``, then that of all files, then bring the first one back.
+
+    Returns the number of rows of each table in each of the three versions.
+    """
+    store = TableVersions(spark, run_folder(spark, "star_versions"))
+    songs, log = songs_table(spark, data_dir), log_table(spark, data_dir)
+    first = jobs.publish_star(store, songs, log.where(source_date("source_file") <= F.lit(cutoff).cast("date")))
+    jobs.publish_star(store, songs, log)
+    store.restore(first)
+    return store.row_counts()

@@ -2,7 +2,8 @@
 
 Every function takes ``(spark, data_dir)``.  Table builders store their
 result laid out for lookups by key in a fresh run folder and return the
-stored table; the three lookups take their parameters as keyword
+stored table; the three lookups open a table that an earlier one has stored
+if the event lines are still the same.  They take their parameters as keyword
 arguments and default to the smallest key present.
 """
 
@@ -14,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge import specs
-from starforge.operators.sinks import bucket_count, create_namespace, csv_quoted_sink, keyed_layout, parquet_sink
+from starforge.operators.sinks import bucket_count, create_namespace, csv_quoted_sink, keyed_layout, open_bucketed, parquet_sink
+from starforge.operators.versions import Files, TableVersions
 from starforge.plans.serving import tables
-from starforge.session import run_folder
-from starforge.sources.tables import read_table
+from starforge.session import run_folder, shared_root
+from starforge.sources.tables import read_table, table_state
 
 log = logging.getLogger(__name__)
 
@@ -75,27 +77,50 @@ def _buckets(spark, data_dir) -> int:
     return bucket_count(spark, lines(spark, data_dir).count())
 
 
+#: Each table's builder, and the columns that it is looked up and ordered by.
+LAYOUTS = {
+    specs.SONG_INFO: (tables.song_info, ["session_id", "item_in_session"], []),
+    specs.ARTIST_USER_INFO: (tables.artist_user_info, ["user_id", "session_id"], ["item_in_session"]),
+    specs.SONG_USER_INFO: (tables.song_user_info, ["song"], ["user_id"]),
+}
+
+
+def _store(spark: SparkSession, data_dir: str, spec: specs.TableSpec, out: str) -> DataFrame:
+    build, key, clustering = LAYOUTS[spec]
+    return store_serving_table(spark, build(_kept(spark, data_dir)), spec, out, key, clustering, _buckets(spark, data_dir))
+
+
 def song_info_table(spark, data_dir):
     """Stored (session, item) -> artist, song, length table; last write wins."""
-    out = run_folder(spark, "song_info_table")
-    return store_serving_table(spark, tables.song_info(_kept(spark, data_dir)), specs.SONG_INFO, out,
-                               ["session_id", "item_in_session"], [], _buckets(spark, data_dir))
+    return _store(spark, data_dir, specs.SONG_INFO, run_folder(spark, "song_info_table"))
 
 
 def artist_user_info_table(spark, data_dir):
     """Stored (user, session, item) -> play and user name table; last write wins."""
-    out = run_folder(spark, "artist_user_info_table")
-    return store_serving_table(spark, tables.artist_user_info(_kept(spark, data_dir)),
-                               specs.ARTIST_USER_INFO, out, ["user_id", "session_id"],
-                               ["item_in_session"], _buckets(spark, data_dir))
+    return _store(spark, data_dir, specs.ARTIST_USER_INFO, run_folder(spark, "artist_user_info_table"))
 
 
 def song_user_info_table(spark, data_dir):
     """Stored (song, user) -> user name table; last write wins."""
-    out = run_folder(spark, "song_user_info_table")
-    return store_serving_table(spark, tables.song_user_info(_kept(spark, data_dir)),
-                               specs.SONG_USER_INFO, out, ["song"], ["user_id"],
-                               _buckets(spark, data_dir))
+    return _store(spark, data_dir, specs.SONG_USER_INFO, run_folder(spark, "song_user_info_table"))
+
+
+def open_serving_table(spark: SparkSession, data_dir: str, spec: specs.TableSpec) -> DataFrame:
+    """The serving table of the event lines as they are now, built only if no earlier lookup has stored it.
+
+    Tables are kept in the shared folder under the state of the files they were made
+    from, so changed event lines give a new table.
+    """
+    state, buckets = table_state(spark, data_dir, "event_csv_lines"), _buckets(spark, data_dir)
+    store = TableVersions(spark, f"{shared_root(spark)}/starforge/serving-lookups/{spec.name}-{state}-{buckets}")
+    if not store.newest():
+        folder = store.new_folder()
+        _store(spark, data_dir, spec, folder)
+        store.commit({spec.name: Files(spec.schema, {None: f"{folder}/{spec.name}"})})
+    _, key, clustering = LAYOUTS[spec]
+    create_namespace(spark, "lookups", f"{shared_root(spark)}/starforge/lookups.db")
+    return open_bucketed(spark, spec.schema, f"`lookups`.`{spec.name}_{state}_{buckets}`", store.files()[spec.name].folders[None],
+                         key[0], buckets, [*key, *clustering])
 
 
 def _smallest(df: DataFrame, cols: list[str]):
@@ -106,7 +131,7 @@ def _smallest(df: DataFrame, cols: list[str]):
 def session_item_lookup(spark, data_dir, session_id: int | None = None,
                         item_in_session: int | None = None):
     """Artist, song and length at one (session, item) of the stored table."""
-    stored = song_info_table(spark, data_dir)
+    stored = open_serving_table(spark, data_dir, specs.SONG_INFO)
     if session_id is None or item_in_session is None:
         session_id, item_in_session = _smallest(stored, ["session_id", "item_in_session"])
     return tables.session_item_lookup(stored, session_id, item_in_session)
@@ -114,7 +139,7 @@ def session_item_lookup(spark, data_dir, session_id: int | None = None,
 
 def session_playlist(spark, data_dir, user_id: int | None = None, session_id: int | None = None):
     """One user's plays in one session, in item order, from the stored table."""
-    stored = artist_user_info_table(spark, data_dir)
+    stored = open_serving_table(spark, data_dir, specs.ARTIST_USER_INFO)
     if user_id is None or session_id is None:
         user_id, session_id = _smallest(stored, ["user_id", "session_id"])
     return tables.session_playlist(stored, user_id, session_id)
@@ -122,7 +147,7 @@ def session_playlist(spark, data_dir, user_id: int | None = None, session_id: in
 
 def song_listeners(spark, data_dir, song: str | None = None):
     """Listeners of one song title, ordered by user id, from the stored table."""
-    stored = song_user_info_table(spark, data_dir)
+    stored = open_serving_table(spark, data_dir, specs.SONG_USER_INFO)
     if song is None:
         (song,) = _smallest(stored, ["song"])
     return tables.song_listeners(stored, song)

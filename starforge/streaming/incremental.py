@@ -5,12 +5,13 @@ files then, idempotently:
 
 * writes its plays (deduplicated on ``source_file`` and ``line_no`` before
   any id is given) into its own partition of ``songplays``;
-* appends unseen play times to ``time``;
+* writes unseen play times into its own partitions of ``time``;
 * records its users (names of their first play in the batch, whether any
   play was paid) in its own partition of the users log; the users table
   resolves to: unseen users inserted, a stored 'free' level becoming 'paid'
   on a paid play (never the reverse), names from the user's earliest play
-  in file order.
+  in file order;
+* notes in a commit log that it is complete, which makes it visible in all tables.
 
 A batch costs work proportional to the batch (plus the stored days it
 touches); nothing is rewritten per batch.
@@ -18,30 +19,38 @@ touches); nothing is rewritten per batch.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starforge.operators.joins import enrich_left_join
 from starforge.operators.keys import dense_row_id
+from starforge.operators.versions import read_if_written
 from starforge.plans.listening import star
 from starforge.plans.listening.jobs import LOG_JSON_WITH_SOURCE, SONG_JSON_WITH_SOURCE
 from starforge.sources.files import source_date
 from starforge.streaming.common import file_stream, run_available
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # not written, or no rows yet
-            raise
-        return None
+#: One row for each batch whose tables are all written, with its number of plays.
+COMMITS = "batch_id BIGINT, plays BIGINT"
+
+
+def _last_commit(spark: SparkSession, out_root: str) -> tuple[int, int]:
+    """The newest batch that is complete (-1 before the first one), and how many plays are stored."""
+    log = read_if_written(spark, f"{out_root}/commits", COMMITS)
+    newest, plays = log.agg(F.max("batch_id"), F.sum("plays")).first() if log is not None else (None, None)
+    return (-1, 0) if newest is None else (newest, plays)
+
+
+def _committed(spark: SparkSession, out_root: str, name: str) -> DataFrame | None:
+    """A table as of the last complete batch; what a stopped batch has written so far is left out."""
+    table = read_if_written(spark, f"{out_root}/{name}")
+    return table.where(F.col("batch_id") <= _last_commit(spark, out_root)[0]) if table is not None else None
 
 
 def _insert_unseen(spark: SparkSession, rows: DataFrame, key: str, path: str) -> None:
     """Append the rows whose key is not stored below ``path`` yet."""
-    stored = _read_or_none(spark, path)
+    stored = read_if_written(spark, path)
     if stored is not None:
         rows = rows.join(stored.select(key), key, "left_anti").select(stored.columns)
     rows.write.mode("append").parquet(path)
@@ -73,10 +82,6 @@ def resolve_users(logged: DataFrame) -> DataFrame:
                         F.when(F.col("_paid") == 1, "paid").otherwise("free").alias("level"))
 
 
-#: Bits of a songplay id that number rows within one micro-batch; the batch id fills the rest.
-BATCH_ID_SHIFT = 32
-
-
 def incremental_star_load(spark: SparkSession, songs: DataFrame, landing: str, schema: StructType,
                           out_root: str, fmt: str = "json", files_per_batch: int | None = 1,
                           keep_names: bool = False) -> DataFrame:
@@ -91,54 +96,55 @@ def incremental_star_load(spark: SparkSession, songs: DataFrame, landing: str, s
     Users are named as in their earliest play in file order; with ``keep_names``
     stored names stay, and new users are named as in the batch's earliest play in time.
 
-    Each batch writes its plays into its own ``batch_id`` partition with
-    dynamic partition overwrite, so a replayed batch replaces exactly what
-    it wrote before; ids are ``batch_id * 2**32`` plus a gapless number in
-    (line_no, source_file, song_id) order, unique across batches without
-    reading the stored fact.  New times are anti-joined only against the
-    stored days the batch touches (the time table is partitioned by play date).
+    Each batch writes its plays, times and users into its own ``batch_id``
+    partitions, then its row of the commit log. Readers leave out batches without
+    such a row, so a batch appears in all tables at once; a batch that was stopped
+    is written again over what it left. Play ids go on without gaps from batch to
+    batch, in (line_no, source_file, song_id) order within one. New times are
+    looked up only among the stored days that the batch touches.
     """
     songs_path, artists_path = f"{out_root}/songs", f"{out_root}/artists"
     _insert_unseen(spark, star.dim_songs(songs), "song_id", songs_path)
     _insert_unseen(spark, star.dim_artists(songs), "artist_id", artists_path)
     catalog = star.catalog_join(spark.read.parquet(songs_path), spark.read.parquet(artists_path))
-    plays_path, time_path = f"{out_root}/songplays", f"{out_root}/time"
-    users_path = f"{out_root}/users_log"
 
     def fold(batch: DataFrame, batch_id: int) -> None:
+        newest, n_stored = _last_commit(spark, out_root)
+        if batch_id <= newest:  # complete, but the stream stopped before it noted so
+            return
         plays = star.play_events(batch).dropDuplicates(["source_file", "line_no"]).withColumn(
             "file_date", F.coalesce(source_date("source_file").cast("string"), F.lit("none")))
-        stored_plays = _read_or_none(spark, plays_path)
+        stored_plays = _committed(spark, out_root, "songplays")
         if stored_plays is not None:  # lines that another batch has stored were delivered again
             dates = [r["file_date"] for r in plays.select("file_date").distinct().collect()]
-            known = stored_plays.where(F.col("file_date").cast("string").isin(dates) & (F.col("batch_id") != batch_id))
+            known = stored_plays.where(F.col("file_date").cast("string").isin(dates))
             plays = plays.join(known.select("source_file", "line_no"), ["source_file", "line_no"], "left_anti")
         joined = enrich_left_join(plays, catalog,
                                   [("song", "song"), ("artist", "artist"), ("length", "length")],
                                   ["song_id", "artist_id"])
         numbered = dense_row_id(joined, ["line_no", "source_file", "song_id"], "_n")
         fact = numbered.select(
-            (F.lit(batch_id << BATCH_ID_SHIFT) + F.col("_n")).cast("bigint").alias("songplay_id"),
+            (F.lit(n_stored) + F.col("_n")).cast("bigint").alias("songplay_id"),
             "start_time", "user_id", "level", "song_id", "artist_id",
             F.col("session_id").cast("string").alias("session_id"), "location", "user_agent",
-            "source_file", "line_no", "file_date", F.lit(batch_id).cast("bigint").alias("batch_id"))
+            "source_file", "line_no", "file_date")
         times = star.dim_time(plays).withColumn("play_date", F.to_date("start_time"))
-        stored_times = _read_or_none(spark, time_path)
+        stored_times = _committed(spark, out_root, "time")
         if stored_times is not None:
-            times = times.join(stored_times.select("play_date", "start_time"),
-                               ["play_date", "start_time"], "left_anti")
+            dates = [r["play_date"] for r in times.select("play_date").distinct().collect()]
+            times = times.join(stored_times.where(F.col("play_date").isin(dates)).select("start_time"), "start_time", "left_anti")
         users = (batch_users(plays.withColumn("batch", F.lit(batch_id).cast("bigint")),
                              ("batch", "start_time", "source_file", "line_no")) if keep_names else batch_users(plays))
-        (users.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(users_path))
-        times.write.mode("append").partitionBy("play_date").parquet(time_path)
-        (fact.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("file_date", "batch_id").parquet(plays_path))
+        for name, rows, days in (("users_log", users, []), ("time", times, ["play_date"]), ("songplays", fact, ["file_date"])):
+            (rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy(*days, "batch_id").parquet(f"{out_root}/{name}"))
+        written = read_if_written(spark, f"{out_root}/songplays")
+        n_plays = written.where(F.col("batch_id") == batch_id).count() if written is not None else 0
+        spark.createDataFrame([(batch_id, n_plays)], COMMITS).coalesce(1).write.mode("append").parquet(f"{out_root}/commits")
 
     stream = file_stream(spark, landing, schema, fmt, files_per_batch)
     run_available(stream, f"{out_root}/checkpoint", fold)
-    stored = _read_or_none(spark, plays_path)
+    stored = _committed(spark, out_root, "songplays")
     if stored is None:
         from starforge.specs import SONGPLAYS
         return spark.createDataFrame([], SONGPLAYS.schema)
@@ -157,12 +163,12 @@ def refresh_star(spark: SparkSession, songs: str, logs: str, out_root: str) -> D
 
 
 def stored_time(spark: SparkSession, out_root: str) -> DataFrame | None:
-    """The time table of an incremental load (without its play_date partition column)."""
-    current = _read_or_none(spark, f"{out_root}/time")
-    return current.drop("play_date") if current is not None else None
+    """The time table of an incremental load (without its partition columns)."""
+    current = _committed(spark, out_root, "time")
+    return current.drop("play_date", "batch_id") if current is not None else None
 
 
 def stored_users(spark: SparkSession, out_root: str) -> DataFrame | None:
     """The users table of an incremental load, resolved from its per-batch rows."""
-    logged = _read_or_none(spark, f"{out_root}/users_log")
+    logged = _committed(spark, out_root, "users_log")
     return resolve_users(logged) if logged is not None else None

@@ -92,6 +92,30 @@ def test_lookups_are_ordered_and_exact(spark, small_dir):
     assert serving.session_item_lookup(spark, small_dir, session_id=-1, item_in_session=0).count() == 0
 
 
+def test_lookups_open_what_an_earlier_one_stored(spark, small_dir, monkeypatch):
+    first = serving.song_listeners(spark, small_dir).collect()
+    monkeypatch.setattr(serving, "store_serving_table", None)  # nothing may be built or written again
+    assert serving.song_listeners(spark, small_dir).collect() == first
+    monkeypatch.setattr(serving, "_buckets", lambda *_: 7)  # another layout isn't stored yet
+    with pytest.raises(TypeError):
+        serving.song_listeners(spark, small_dir)
+
+
+def test_lookup_in_a_table_of_several_buckets(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(serving, "_buckets", lambda *_: 5)
+    built = serving.artist_user_info_table(spark, small_dir).orderBy("user_id", "session_id", "item_in_session").collect()
+    for row in (built[0], built[len(built) // 2], built[-1]):
+        found = serving.session_playlist(spark, small_dir, row["user_id"], row["session_id"])
+        expected = [tuple(r[2:]) for r in built if r[:2] == row[:2]]
+        assert [tuple(r) for r in found.collect()] == expected
+    monkeypatch.setattr(serving, "_store", None)  # the table is stored by now
+    spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
+    try:
+        assert "SelectedBucketsCount: 1 out of 5" in physical_plan(serving.session_playlist(spark, small_dir, 1, 1))
+    finally:
+        spark.conf.unset("spark.sql.sources.bucketing.autoBucketedScan.enabled")
+
+
 def test_stored_lookup_reads_one_bucket(spark, small_dir):
     spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
     try:
