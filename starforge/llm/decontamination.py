@@ -8,9 +8,10 @@ each other in the same order, or fewer but with the benchmark item's answer.
 
 from __future__ import annotations
 
-import string
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -49,19 +50,30 @@ class Probe:
     answers: list[np.ndarray]
 
 
-def _plain(word: str) -> str:
-    """A word without its case, in any script, and without the signs around it."""
-    return word.casefold().strip(string.punctuation)
+#: Letters of scripts that put no spaces between words: Thai to Lao, Burmese, Khmer, Japanese and Chinese.
+_SPACELESS = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_PIECES = re.compile(rf"[{_SPACELESS}]|[^\s{_SPACELESS}]+")
+_WITHOUT_SIGNS = re.compile(r"[^\W_](?:.*[^\W_])?", re.DOTALL)
+
+
+def plain_words(text: str) -> list[str]:
+    """Words of a text without their case, in any script, and without the signs around them.
+
+    They are split at any white space; scripts without spaces are split into letters.
+    """
+    if text.isalnum() and max(text) < "\u0e00":
+        return [text.casefold()]
+    return [found[0].casefold() for piece in _PIECES.findall(text) if (found := _WITHOUT_SIGNS.search(piece))]
 
 
 def _blocks(benchmark: DataFrame, item: str, text: str, answer: str | None) -> Iterator[Probe]:
     """The benchmark in blocks of bounded size; without an answer column the last sentence is the answer."""
     words, items, passages, answers = {}, [], [], []
-    number = lambda part: np.array([words.setdefault(p, len(words) + 1) for w in part if (p := _plain(w))], np.int32)
+    number = lambda part: np.array([words.setdefault(w, len(words) + 1) for w in plain_words(part)], np.int32)
     for row in benchmark.where(F.col(text).isNotNull()).toLocalIterator():
         body = row[text]
         told = row[answer] if answer else body.rstrip(" .!?\n").rpartition(".")[2]
-        numbers, told = number(body.split()), number((told or "").split())
+        numbers, told = number(body), number(told or "")
         for part in np.array_split(numbers, -(-len(numbers) // PASSAGE)) if len(numbers) else []:
             items.append(row[item])
             passages.append(part)
@@ -74,18 +86,20 @@ def _blocks(benchmark: DataFrame, item: str, text: str, answer: str | None) -> I
 
 
 def _numbered(docs: DataFrame, words: dict[str, int]) -> DataFrame:
-    """Texts as numbers of the benchmark's words, 0 for any other word; signs that stand alone are left out, as there."""
+    """Texts as numbers of the benchmark's words, 0 for any other word."""
     shared = docs.sparkSession.sparkContext.broadcast(words)
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         for batch in text_slices(batches, "body"):
             split = split_words(batch["body"])
-            numbers = np.fromiter((known.get(p, 0) if (p := _plain(w)) else -1 for w in split.vocabulary), np.int32, len(split.vocabulary))
-            numbers = numbers[split.codes]
-            real = numbers >= 0
-            texts = numbers[real].tobytes()
-            ends = (4 * np.concatenate(([0], np.cumsum(real)))[split.starts]).tolist()
+            numbers = [[known.get(p, 0) for p in plain_words(w)] for w in split.vocabulary]
+            sizes = np.fromiter(map(len, numbers), np.int64, len(numbers))
+            first, sizes = (np.cumsum(sizes) - sizes)[split.codes], sizes[split.codes]
+            ends = np.cumsum(sizes)
+            flat = np.fromiter(chain.from_iterable(numbers), np.int32)
+            texts = flat[np.repeat(first - ends + sizes, sizes) + np.arange(sizes.sum())].tobytes()
+            ends = (4 * np.concatenate(([0], ends))[split.starts]).tolist()
             parts = pa.array([texts[a:b] for a, b in zip(ends, ends[1:])], pa.binary())
             yield pa.RecordBatch.from_arrays([batch["row_id"], parts], names=["row_id", "words"])
 
@@ -181,7 +195,12 @@ def common_words(passage: np.ndarray, text: np.ndarray) -> int:
 
 
 def _holds(text: np.ndarray, part: np.ndarray) -> bool:
-    return len(part) > 0 and part.tobytes() in text.tobytes()
+    """Whether the words of ``part`` stand in ``text`` one after the other."""
+    words, sought = text.tobytes(), part.tobytes()
+    at = words.find(sought) if sought else -1
+    while at > 0 and at % part.itemsize:  # found across two words
+        at = words.find(sought, at + 1)
+    return at >= 0
 
 
 def _search(numbered: DataFrame, probe: Probe, item_type: DataType) -> DataFrame:

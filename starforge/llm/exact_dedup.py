@@ -84,7 +84,7 @@ def _suspects(prints: DataFrame, bits: int, owners: int) -> DataFrame:
         send, "owner int, sender int, values binary, repeated binary")
     answers = sent.groupBy("owner").applyInArrow(answer, "sender int, owner int, bitmap binary, size long")
     return prints.select("sender", "fingerprint", "row_id").groupBy("sender").cogroup(
-        answers.groupBy("sender")).applyInArrow(resolve, "row_id long")
+        answers.groupBy("sender")).applyInArrow(resolve, f"row_id {prints.schema['row_id'].dataType.simpleString()}")
 
 
 def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame, functions as F
 
 from starforge.llm.text import text_slices
 
-#: Comments, elements whose content is no markup, and tags with quoted attributes.
+#: Comments, elements whose content is no markup, and tags. Quotes belong to a tag only around a whole attribute value.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|math|object|canvas|textarea|title|xmp)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|object|canvas|textarea|title|xmp)\b.*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-z][^\s/>]*)((?:[^>=]|=\s*\"[^\"]*\"|=\s*'[^']*'|=)*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)", re.S | re.I)
 ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 NAME_PART = re.compile(r"[a-z]+|[A-Z][a-z]*")
 
@@ -40,6 +40,9 @@ FURNITURE_NAMES = frozenset("""ad ads advert advertisement advertising adverts a
     comment comments complementary consent contentinfo cookie cookies disqus footer gdpr login menu modal nav navbar
     navigation newsletter notice notices pagination popup promo related reply replies respond search share sharing
     sidebar signup skip social sponsor sponsored subscribe subscription toolbar widget""".split())
+#: Words that say nothing about an element. Inside the marked main text, names must consist of these and the ones above.
+NEUTRAL_NAMES = frozenset("""area bar block body box button buttons container content group inner item items label link
+    links list outer panel post posts section slot wrap wrapper""".split())
 #: Headers belong to the page unless they stand in the marked main text.
 HEADERS = frozenset(["header", "masthead"])
 #: Elements of these kinds can also stand around a whole page.
@@ -48,8 +51,6 @@ AROUND_PAGES = frozenset("form fieldset".split())
 REST = 0.1
 #: What a tag costs; less than any word of main text gains.
 TAG_COST = 0.01
-#: Pages from which weights are learned.
-LEARNING_PAGES = 2_000
 
 
 def _wrappers(parts: list[tuple]) -> set[int]:
@@ -73,6 +74,15 @@ def _wrappers(parts: list[tuple]) -> set[int]:
         wrappers.add(largest)
 
 
+def _named_like_furniture(tag: str, values: list[str], main: bool) -> bool:
+    """Whether a tag or part of a name says furniture; inside main text the whole of a name must."""
+    for name in (tag, *" ".join(values).split()):
+        parts = {part.lower() for part in NAME_PART.findall(name)}
+        if not FURNITURE_NAMES.isdisjoint(parts) and (not main or parts <= FURNITURE_NAMES | NEUTRAL_NAMES):
+            return True
+    return False
+
+
 def page_parts(page: str) -> Iterator[tuple[str, frozenset | None, bool, bool]]:
     """Texts of a page in order: the text, names of its open elements, whether in marked main text, whether a block ended.
 
@@ -98,11 +108,9 @@ def page_parts(page: str) -> Iterator[tuple[str, frozenset | None, bool, bool]]:
                     break
         _, around, main, furniture = open_elements[-1]
         if not found[2] and tag not in VOID:
-            names = {tag}
-            if "=" in found[4]:
-                for value in ATTRIBUTE.findall(found[4]):
-                    names.update(part.lower() for part in NAME_PART.findall("".join(value)))
-            named = not FURNITURE_NAMES.isdisjoint(names)
+            values = ["".join(value) for value in ATTRIBUTE.findall(found[4])] if "=" in found[4] else []
+            names = {tag, *(part.lower() for part in NAME_PART.findall(" ".join(values)))}
+            named = not FURNITURE_NAMES.isdisjoint(names) and _named_like_furniture(tag, values, main)
             main = main or tag in MAIN and not (furniture and named)  # a comment can be an article, too
             if furniture is not None and (tag in FURNITURE or tag not in MAIN and tag != "body" and (
                     named or not main and not HEADERS.isdisjoint(names))):
@@ -164,15 +172,15 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
 
 
 def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url",
-                      html_column: str = "html") -> DataFrame:
+                      html_column: str = "html", learning_pages: int = 2_000) -> DataFrame:
     """The id, url, ``text`` and ``n_chars`` (code points) of every page.
 
-    Weights come from at most ``LEARNING_PAGES`` pages, those with the smallest hashed
+    Weights come from at most ``learning_pages`` pages, those with the smallest hashed
     ids. Null and empty pages have an empty text. Repeated rows and null ids are handled
     like others; an empty table gives no rows; other columns are not read.
     """
     rows = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), F.col(html_column).alias("html"))
-    chosen = rows.select("id").where("id is not null").distinct().orderBy(F.xxhash64("id"), "id").limit(LEARNING_PAGES)
+    chosen = rows.select("id").where("id is not null").distinct().orderBy(F.xxhash64("id"), "id").limit(learning_pages)
     sample = rows.join(F.broadcast(chosen), "id").where("html is not null").select("html").collect()
     weights = learn_weights([r["html"] for r in sample])
 

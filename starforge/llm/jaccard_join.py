@@ -14,7 +14,9 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from starforge.llm.components import connected_components
 from starforge.llm.storage import stored
@@ -22,10 +24,14 @@ from starforge.llm.text import split_words, text_slices
 
 #: Bits of a shingle's number.
 SHINGLE_BITS = 48
-#: Segments with fewer shingles are common to many sets, those of a shared line for instance, and aren't sent.
+#: Segments with fewer shingles are common to many sets, those of a shared line for instance. Sets should be able to spare them,
 FEWEST = 2
+#: and leave out even longer ones, up to this length, where they can.
+LONGEST_LEAST = 6
 #: Weight of a set that has too few telling segments against a signature more.
-WEAK_COST = 200.0
+WEAK_COST = 2000.0
+#: Documents for each owner of a range of signatures; they send some hundred each.
+OWNER_SETS = 8_000
 #: Candidate groups with more sets are compared in blocks of this size.
 GROUP_SETS = 2_000
 #: Into so many parts the copies of a text are dealt when they learn their component.
@@ -124,86 +130,94 @@ def signatures(shingles: np.ndarray, starts: np.ndarray, percent: int) -> tuple[
         nth = np.arange(total) - first[of]
         salt = _mixed((band[of].astype(np.uint64) << half) + nth.astype(np.uint64))
         double = nth < deletions[band[of]]
-        lost = np.bincount(of, np.where(filled < FEWEST, 1 + double, (filled == FEWEST) & double), minlength=len(sizes))
-        weak = lost > spares[band]  # too few telling segments: send all
-        send = (filled >= FEWEST) | weak[of]
+        # short segments stand in many sets; leave out those shorter than the set can spare
+        least = np.zeros(len(sizes), np.int64)
+        for length in range(1, LONGEST_LEAST + 1):
+            lost = np.bincount(of, np.where(filled < length, 1 + double, (filled == length) & double), minlength=len(sizes))
+            least[lost <= spares[band]] = length
+        send = filled >= least[of]
         found.append(_mixed(content[send] ^ salt[send]))
         sets.append(of[send])
-        less = double[at] & ((filled[at] > FEWEST) | weak[owner])
+        less = double[at] & (filled[at] > least[owner])
         found.append(_mixed((content[at[less]] - mixed[less]) ^ salt[at[less]]))
         sets.append(owner[less])
     return np.concatenate(found), np.concatenate(sets)
 
 
-def _described(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Number of shingles, a number for the whole set, and the signatures of every row."""
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "body"):
-            shingles, starts = shingle_sets(batch["body"], words)
-            sizes = np.diff(starts)
-            sent, sets = signatures(shingles, starts, percent)
-            order = np.argsort(sets, kind="stable")
-            ends = np.searchsorted(sets[order], np.arange(len(sizes) + 1))
-            yield pa.RecordBatch.from_arrays(
-                [batch["row_id"], pa.array(sizes), pa.array(_set_numbers(shingles, starts), mask=sizes == 0),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(sent[order].view(np.int64)))],
-                names=["row_id", "n_shingles", "node", "signatures"])
-
-    kind = docs.schema["row_id"].dataType.simpleString()
-    return stored(docs.mapInArrow(describe, f"row_id {kind}, n_shingles long, node long, signatures array<long>"), "jaccard-join")
-
-
 def _set_numbers(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
     sums = np.concatenate(([np.uint64(0)], np.cumsum(_mixed(shingles + ODD[3]), dtype=np.uint64)))
     return _mixed(sums[starts[1:]] - sums[starts[:-1]]).view(np.int64)
 
 
-def _candidates(described: DataFrame) -> DataFrame:
-    """Links from each set to the smallest one with the same signature.
+def _linked(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each key once with its smallest node, and the other nodes linked with that one."""
+    order = np.lexsort((nodes, keys))
+    keys, nodes = keys[order], nodes[order]
+    begins = np.flatnonzero(np.diff(keys, prepend=~keys[:1]) != 0)
+    heads = np.repeat(nodes[begins], np.diff(np.append(begins, len(keys))))
+    links = np.stack([nodes, heads])[:, nodes != heads]
+    return keys[begins], nodes[begins], np.unique(links, axis=1) if links.size else links
+
 
-    Equal signatures within a batch are linked at once and sent on only once, so that
-    a signature common to many sets does not pile up in one task.
+def _described(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Number of shingles and a number for the whole set (``node``) of every row, and candidate links (``a``, ``b``).
+
+    Signatures meet at the owner of their range of values, which links all sets with one to the smallest of them.
+    They are never stored. Within a task equal ones are linked at once and sent only once, so a signature common to
+    many sets does not pile up. Those for one owner travel together, their bytes in an order that compresses well.
     """
-    def linked(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        order = np.lexsort((nodes, keys))
-        keys, nodes = keys[order], nodes[order]
-        begins = np.diff(keys, prepend=~keys[:1]) != 0
-        heads = nodes[np.flatnonzero(begins)][np.cumsum(begins) - 1] if len(nodes) else nodes
-        return begins, keys, np.stack([nodes, heads])
+    owners = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), docs.count() // OWNER_SETS)
+    fields = ["owner", "row_id", "n_shingles", "node", "a", "b", "signatures", "nodes", "places"]
+    kind = docs.schema["row_id"].dataType
 
-    def batch_of(keys: np.ndarray, a: np.ndarray, b: np.ndarray | None) -> pa.RecordBatch:
-        other = pa.nulls(len(a), pa.int64()) if b is None else pa.array(b)
-        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(a), other], names=["signature", "a", "b"])
+    def batch_of(size: int, **columns: pa.Array) -> pa.RecordBatch:
+        kinds = dict(zip(fields, [pa.int32(), to_arrow_type(kind), *[pa.int64()] * 4, *[pa.binary()] * 3]))
+        return pa.RecordBatch.from_arrays([columns.get(f, pa.nulls(size, kinds[f])) for f in fields], names=fields)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch["signatures"]
-            nodes = np.repeat(batch["node"].to_numpy(zero_copy_only=False), np.diff(lists.offsets.to_numpy()))
-            begins, keys, (nodes, heads) = linked(lists.flatten().to_numpy(), nodes)
-            yield batch_of(keys[begins], nodes[begins], None)
-            pairs = np.unique(np.stack([nodes, heads])[:, nodes != heads], axis=1)
-            yield batch_of(pairs[0], pairs[0], pairs[1])
+        for batch in text_slices(batches, "body"):
+            shingles, starts = shingle_sets(batch["body"], words)
+            numbers = _set_numbers(shingles, starts)
+            keys, sets = signatures(shingles, starts, percent)
+            keys, nodes, links = _linked(keys, numbers[sets])
+            deal = lambda size: pa.array(np.arange(size, dtype=np.int32) % owners)
+            yield batch_of(batch.num_rows, owner=deal(batch.num_rows), row_id=batch["row_id"], n_shingles=pa.array(np.diff(starts)),
+                           node=pa.array(numbers, mask=np.diff(starts) == 0))
+            yield batch_of(links.shape[1], owner=deal(links.shape[1]), a=pa.array(links[0]), b=pa.array(links[1]))
+            owner = (keys >> np.uint64(32)) * np.uint64(owners) >> np.uint64(32)
+            filled, edges = np.unique(owner, return_index=True)
+            parts = []
+            for begin, end in zip(edges.tolist(), [*edges[1:].tolist(), len(keys)]):
+                known, places = np.unique(nodes[begin:end], return_inverse=True)
+                parts.append((keys[begin:end].view(np.uint8).reshape(-1, 8).T.tobytes(), known.tobytes(), places.astype(np.uint32).tobytes()))
+            packed = [pa.array([part[i] for part in parts], pa.binary()) for i in range(3)]
+            yield batch_of(len(parts), owner=pa.array(filled.astype(np.int32)), signatures=packed[0], nodes=packed[1], places=packed[2])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None  # signature and first set of the run that a batch may continue
+        owner, held = None, []
+
+        def links() -> pa.RecordBatch:
+            keys, nodes = (np.concatenate(part) for part in zip(*held))
+            found = _linked(keys, nodes)[2]
+            return batch_of(found.shape[1], a=pa.array(found[0]), b=pa.array(found[1])).select(fields[1:6])
+
         for batch in batches:
-            known = batch["b"].is_valid().to_numpy(zero_copy_only=False)
-            keys, nodes = batch["signature"].to_numpy(), batch["a"].to_numpy()
-            pairs = [np.stack([nodes[known], batch["b"].drop_null().to_numpy()])]
-            keys, nodes = keys[~known], nodes[~known]
-            if len(keys):
-                if last is not None:
-                    keys, nodes = np.append(last[0], keys), np.append(last[1], nodes)
-                begins, keys, (nodes, heads) = linked(keys, nodes)
-                pairs.append(np.stack([nodes, heads])[:, nodes != heads])
-                last = keys[-1:], heads[-1:]
-            pairs = np.unique(np.concatenate(pairs, axis=1), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
-
-    rows = described.where("node is not null").select("node", "signatures")
-    sent = rows.mapInArrow(send, "signature long, a long, b long")
-    parts = max(int(described.sparkSession.conf.get("spark.sql.shuffle.partitions")), sent.sparkSession.sparkContext.defaultParallelism)
-    return sent.repartition(parts, "signature").sortWithinPartitions("signature").mapInArrow(meet, "a long, b long")
+            packed = batch["signatures"].is_valid()
+            yield batch.filter(pc.invert(packed)).select(fields[1:6])
+            for of, *parts in zip(*(batch.filter(packed)[c].to_pylist() for c in ("owner", "signatures", "nodes", "places"))):
+                if of != owner and held:
+                    yield links()
+                    held = []
+                owner = of
+                keys = np.frombuffer(parts[0], np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
+                held.append((keys, np.frombuffer(parts[1], np.int64)[np.frombuffer(parts[2], np.uint32)]))
+        if held:
+            yield links()
+
+    found = f"row_id {kind.simpleString()}, n_shingles long, node long, a long, b long"
+    sent = docs.mapInArrow(send, f"owner int, {found}, signatures binary, nodes binary, places binary")
+    met = stored(sent.repartition(owners, "owner").sortWithinPartitions("owner").mapInArrow(meet, found), "jaccard-join")
+    return met.where("n_shingles is not null").select("row_id", "n_shingles", "node"), met.where("a is not null").select("a", "b")
 
 
 def _similar(one: np.ndarray, others: np.ndarray, starts: np.ndarray, percent: int) -> np.ndarray:
@@ -285,8 +299,8 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     Repeated rows belong together; an empty table gives no rows; other columns are not read.
     """
     rows = docs.select(F.col(id_column).alias("row_id"), F.col(text_column).alias("body"))
-    described = _described(rows, words, percent)
-    groups = connected_components(_candidates(described))
+    described, candidates = _described(rows, words, percent)
+    groups = connected_components(candidates)
     groups = stored(groups.union(groups.select("component", "component")).distinct(), "jaccard-join")
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

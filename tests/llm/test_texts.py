@@ -141,6 +141,17 @@ def test_wrappers_named_like_furniture_keep_the_main_text():
         assert html_text.main_text(page.format(text, other), {}) == text.strip()
 
 
+@pytest.mark.parametrize(("page", "expected"), [  # pages made up for the test
+    ('<h2 id="Related_work">Related work</h2><p>a b</p>', "Related work\na b"),
+    ('<h2 id="Search_algorithms">Search</h2><section class="social-history"><p>c d</p></section>', "Search\nc d"),
+    ("<p>before <a title='Bob's page'>link</a> after</p><p>it's on</p>", "before link after\nit's on"),
+    ('<p>if <img alt="1 > 0"> so <math><mi>x</mi><mo>=</mo><mn>2</mn></math></p>', "if so x=2"),
+    ('<p>kept</p><div class="ad">buy</div><div class="related-posts">more</div><div id="comments">hm</div>', "kept"),
+])
+def test_articles_lose_nothing_of_their_own(page, expected):
+    assert html_text.main_text(f"<body><nav>menu</nav><article>{page}</article><footer>end</footer></body>", {}) == expected
+
+
 def test_language_model_prefers_texts_like_the_target(spark):
     texts = ["the cat sat on the mat " * 20] * 3 + ["zyx qqq wvu jkj " * 20] * 3 + [None, ""]
     scores = lm_scoring.cross_entropy_difference(frame(spark, texts), F.col("doc_id") < 2).orderBy("doc_id").collect()
@@ -212,6 +223,24 @@ def test_short_items_with_signs_that_stand_alone_are_found(spark):
     assert {tuple(r) for r in found} == {(0, 1, 1.0), (2, 2, 1.0)}
 
 
+def test_copies_are_found_across_white_space_quotes_and_scripts(spark):
+    # sentences made up for the test
+    items = ["one two three four five six seven eight nine ten", "今天天气很好我们一起去公园散步吧", "What is 7 + 5 ?"]
+    texts = ["before " + items[0].replace(" ", "\u00a0") + " after", " ".join(f"\u201c{w}\u201d" for w in items[0].split()),
+             "他说今天天气很好我们一起去公园散步吧然后走了", "one three five seven nine", "今天很好"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    found = decontamination.contaminated(frame(spark, texts), benchmark).collect()
+    assert {tuple(r) for r in found} == {(0, 0, 1.0), (1, 0, 1.0), (2, 1, 1.0)}
+
+
+def test_numbers_are_found_only_whole():
+    text = np.array([0, 1, 7, 256, 3], np.int32)
+    assert decontamination._holds(text, np.array([256, 3], np.int32)) and decontamination._holds(text, text)
+    assert not decontamination._holds(text, np.array([256 * 256], np.int32))
+    assert not decontamination._holds(np.array([0, 1], np.int32), np.array([256], np.int32))
+    assert not decontamination._holds(text, np.zeros(0, np.int32))
+
+
 def test_common_words_equal_the_usual_table():
     rng = np.random.default_rng(2)
     for _ in range(50):
