@@ -1,8 +1,12 @@
-"""From raw documents to packed training sequences: filter, deduplicate, decontaminate, pack."""
+"""From raw documents to packed training sequences: filter, deduplicate, decontaminate, pack.
+
+Stages decide on rows, not on ids: an id on two texts has each judged for itself, and rows
+without an id are handled like others. Null texts count as empty.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from starforge.llm import decontamination, exact_dedup, jaccard_join, packing, quality
 from starforge.llm.queries import good_labels, packing_tokenizer
@@ -10,29 +14,50 @@ from starforge.llm.storage import stored
 from starforge.sources.tables import read_table
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Documents whose id is not in ``ids``; those without an id stay."""
-    return docs.join(stored(ids.select("doc_id").distinct(), "pipeline"), "doc_id", "left_anti").select(docs.columns)
+#: Names a row by its id and text while a stage decides on it.
+KEY = "row_key"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Documents with a key that sorts by id; rows without an id come last."""
+    number = F.coalesce(F.lpad(F.col("doc_id").cast("string"), 20, "0"), F.lit("~"))
+    return docs.withColumn(KEY, F.concat_ws("-", number, F.md5(F.coalesce("text", F.lit("")))))
+
+
+def _without(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Documents whose key is not in ``dropped``."""
+    return keyed.join(stored(dropped.select(KEY).distinct(), "pipeline"), KEY, "left_anti").drop(KEY)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    return _without(docs, quality.score_quality(docs, good_labels(spark, sf_dir)).where("not kept"))
+    keyed = _keyed(docs)
+    labels = keyed.join(good_labels(spark, sf_dir), "doc_id").select(KEY, "good")
+    return _without(keyed, quality.score_quality(keyed, labels, id_column=KEY).where("not kept"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of equal texts."""
-    return _without(docs, exact_dedup.exact_duplicates(docs).where("not kept"))
+    """Keep one document of each group of equal texts, that with the smallest id.
+
+    A row that is repeated with its id stays once.
+    """
+    keyed = _keyed(docs)
+    copies = stored(exact_dedup.exact_duplicates(keyed, id_column=KEY).where("group_size > 1").select(KEY, "kept"), "pipeline")
+    repeated = copies.where("kept").groupBy(KEY).count().where("count > 1")
+    single = _without(keyed, copies.where("not kept").select(KEY).union(repeated.select(KEY)))
+    return single.union(keyed.join(repeated, KEY, "left_semi").dropDuplicates([KEY]).select(single.columns))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose sets of 5-word shingles overlap by 80 % of their union."""
-    return _without(docs, jaccard_join.similar_documents(docs, words=5, percent=80).where("component_id <> doc_id"))
+    """Keep one document of each group whose sets of 5-word shingles overlap by 80 % of their union, that with the smallest id."""
+    keyed = _keyed(docs)
+    return _without(keyed, jaccard_join.similar_documents(keyed, id_column=KEY, words=5, percent=80).where(f"component_id <> {KEY}"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold passages of the benchmark."""
-    return _without(docs, decontamination.contaminated(docs, read_table(spark, sf_dir, "benchmark")))
+    keyed = _keyed(docs)
+    return _without(keyed, decontamination.contaminated(keyed, read_table(spark, sf_dir, "benchmark"), id_column=KEY))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
