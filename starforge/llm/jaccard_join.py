@@ -227,15 +227,39 @@ def _similar(one: np.ndarray, others: np.ndarray, starts: np.ndarray, percent: i
     return 100 * common >= percent * (len(one) + np.diff(starts) - common)
 
 
+def _meeting(sets: list[np.ndarray], sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each set the places in a list of sets where those stand that may be similar to it.
+
+    With all shingles in one order, rarest first, two similar sets have a common one among the first few of both:
+    a set may miss only so many of its own. Returns the sets by shingle, and each set's runs of them: ``of``, first and last place.
+    """
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, number, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    order = np.lexsort((number, count[number], owner))
+    place = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    order = order[(place <= sizes[owner] + (-percent * sizes[owner]) // 100) & (count[number[order]] > 1)]
+    by_shingle = order[np.lexsort((owner[order], number[order]))]
+    numbers, holders = number[by_shingle], owner[by_shingle]
+    own = np.lexsort((numbers, holders))
+    return holders, holders[own], np.searchsorted(numbers, numbers[own]), np.searchsorted(numbers, numbers[own], "right")
+
+
 def group_links(nodes: np.ndarray, sets: list[np.ndarray], probing: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links that connect what is similar among ``sets``; only pairs with a probing one are compared.
 
-    Sets already connected are not compared again.
+    Sets already connected are not compared again, nor are those without a common rare shingle.
     """
     label, links = np.arange(len(nodes)), []
     sizes = np.array([len(s) for s in sets])
+    holders, of, first, last = _meeting(sets, sizes, percent)
+    begins = np.searchsorted(of, np.arange(len(sets) + 1))
     for i in np.flatnonzero(probing):
-        rest = np.flatnonzero((label != label[i]) & (100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i])))
+        runs = [holders[a:b] for a, b in zip(first[begins[i]:begins[i + 1]].tolist(), last[begins[i]:begins[i + 1]].tolist()) if b - a > 1]
+        if not runs:
+            continue
+        met = np.zeros(len(sets), bool)
+        met[np.concatenate(runs)] = True
+        rest = np.flatnonzero(met & (label != label[i]) & (100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i])))
         for part in np.array_split(rest, int(sizes[rest].sum()) // 2_000_000 + 1):
             if len(part):
                 starts = np.concatenate(([0], np.cumsum(sizes[part])))

@@ -95,5 +95,23 @@ def test_the_corpus_keeps_no_copy_with_a_fifth_more_text(spark):
     assert {r.doc_id for r in kept} == {1, 3}
 
 
+@pytest.mark.parametrize("percent", [50, 80, 85, 100])
+def test_sets_of_a_group_are_linked_as_by_comparing_all(percent):
+    rng = np.random.default_rng(percent)
+    common, sets = rng.integers(0, 1000, 8), []
+    for _ in range(150):
+        base = sets[rng.integers(len(sets))] if sets and rng.random() < 0.6 else np.append(rng.integers(0, 3000, rng.integers(1, 60)), common)
+        changed = rng.random(len(base)) < rng.choice([0, 0.05, 0.12, 0.3])
+        sets.append(np.unique(np.where(changed, rng.integers(0, 3000, len(base)), base)))
+    expected = np.arange(len(sets))
+    similar = [(i, j) for i, j in combinations(range(len(sets)), 2)
+               if 100 * len(np.intersect1d(sets[i], sets[j])) >= percent * len(np.union1d(sets[i], sets[j]))]
+    found = np.arange(len(sets))
+    for links, labels in ((similar, expected), (jaccard_join.group_links(np.arange(len(sets)), sets, np.ones(len(sets), bool), percent), found)):
+        for i, j in links:
+            labels[labels == labels[j]] = labels[i]
+    assert similar and ((expected[:, None] == expected) == (found[:, None] == found)).all()
+
+
 def test_similar_documents_of_an_empty_table(spark):
     assert jaccard_join.similar_documents(frame(spark, []).limit(0)).collect() == []
