@@ -249,3 +249,15 @@ def monthly_arrivals_refresh(spark, data_dir):
     for m in months:
         refresh_air_arrivals(store, extracts.where(F.col("source_file").between(m["first"], m["last"]) & (month == m["month"])), codes)
     return store.tables()["air_arrivals"]
+
+
+def overstays_by_origin(spark, data_dir, as_of: str = "2016-12-31"):
+    """How many air travellers stayed longer than they were allowed to, by country of residence and visitor type."""
+    return tables.overstays_by_origin(records(spark, data_dir), catalog(spark, data_dir), as_of)
+
+
+def makeup_visitor_correlation(spark, data_dir):
+    """Whether a city's demographic make-up goes with its type of visitors."""
+    codes = catalog(spark, data_dir)
+    return tables.makeup_visitor_correlation(tables.clean_demographics(census(spark, data_dir), codes),
+                                             tables.cleaned_air_arrivals(records(spark, data_dir), codes))

@@ -224,6 +224,31 @@ MONTHLY_ARRIVALS_REFRESH_SQL = r"""WITH latest AS (
 ), """ + _CLEAN.strip().replace("FROM arrival_records a", "FROM latest a") + r"""
 SELECT * EXCLUDE (immigrant_id) FROM clean"""
 
+OVERSTAYS_BY_ORIGIN_SQL = MONTHLY_ARRIVALS_REFRESH_SQL.rsplit("SELECT *", 1)[0].rstrip() + r""",
+stays AS (
+    SELECT c.*, CASE WHEN regexp_full_match(l.dtaddto, '[0-9]{8}')
+                     THEN CAST(try_strptime(l.dtaddto, '%m%d%Y') AS DATE) END AS leave_by
+    FROM clean c JOIN latest l ON c.immigration_id = CAST(trunc(l.cicid) AS BIGINT)
+)
+SELECT origin_country, visitor_type, count(*) AS arrivals, count(leave_by) AS limited,
+       count(*) FILTER (WHERE departure_date > leave_by) AS left_late,
+       count(*) FILTER (WHERE departure_date IS NULL AND leave_by < DATE '2016-12-31') AS overdue
+FROM stays GROUP BY origin_country, visitor_type"""
+
+MAKEUP_VISITOR_CORRELATION_SQL = "WITH " + _CLEAN.strip() + _MATCH + r""",
+port_totals AS (SELECT arrival_port AS port, count(*) AS n FROM clean GROUP BY ALL),
+per_type AS (SELECT arrival_port AS port, visitor_type, count(*) AS n FROM clean GROUP BY ALL),
+shares AS (
+    SELECT d.race, t.visitor_type, d.n_persons / CAST(d.total_population AS DOUBLE) AS a,
+           coalesce(v.n, 0) / CAST(p.n AS DOUBLE) AS b
+    FROM demo d JOIN port_totals p ON d.port = p.port CROSS JOIN (SELECT DISTINCT visitor_type FROM clean) t
+    LEFT JOIN per_type v ON v.port = d.port AND v.visitor_type = t.visitor_type
+    WHERE d.n_persons IS NOT NULL AND d.total_population > 0
+)
+SELECT race, visitor_type, count(*) AS cities,
+       CASE WHEN min(a) < max(a) AND min(b) < max(b) THEN round(corr(a, b), 6) END AS correlation
+FROM shares GROUP BY race, visitor_type"""
+
 #: Query name -> SQL.
 QUERIES = {
     "label_catalog_build": LABEL_CATALOG_SQL,
@@ -241,6 +266,8 @@ QUERIES = {
     "arrivals_by_port_month": ARRIVALS_BY_PORT_MONTH_SQL,
     "stay_length_by_origin": STAY_LENGTH_BY_ORIGIN_SQL,
     "monthly_arrivals_refresh": MONTHLY_ARRIVALS_REFRESH_SQL,
+    "overstays_by_origin": OVERSTAYS_BY_ORIGIN_SQL,
+    "makeup_visitor_correlation": MAKEUP_VISITOR_CORRELATION_SQL,
     "city_port_match": CITY_PORT_MATCH_SQL,
     "clean_demographics": CLEAN_DEMOGRAPHICS_SQL,
     "city_population": CITY_POPULATION_SQL,

@@ -288,3 +288,42 @@ def fold_in_extracts(stored: DataFrame | None, records: DataFrame, catalog) -> D
         return fresh
     replaced = latest.select(F.col("_id").alias("immigration_id"))
     return stored.join(replaced, "immigration_id", "left_anti").unionByName(fresh)
+
+
+def overstays_by_origin(records: DataFrame, catalog, as_of: str) -> DataFrame:
+    """Air travellers per country of residence and visitor type: all, those with a date to leave by, those who
+    left after it, and those who hadn't left by ``as_of`` though it had passed.
+
+    A record delivered again counts in its latest form. Only eight digits that form a
+    real date (mmddyyyy) limit a stay.
+    """
+    latest = keep_one_per_key(records.withColumn("_id", F.col("cicid").cast("bigint")), ["_id"], ["source_file"], "last")
+    digits = F.when(F.col("dtaddto").rlike(r"^[0-9]{8}$"), F.col("dtaddto"))
+    limits = latest.where("i94mode = 1").select(F.col("_id").alias("immigration_id"), F.try_to_date(digits, "MMddyyyy").alias("leave_by"))
+    stays = cleaned_air_arrivals(latest, catalog).join(limits, "immigration_id")
+    late = F.col("leave_by") < F.lit(as_of).cast("date")
+    return stays.groupBy("origin_country", "visitor_type").agg(
+        F.count("*").alias("arrivals"), F.count("leave_by").alias("limited"),
+        F.count_if(F.col("departure_date") > F.col("leave_by")).alias("left_late"),
+        F.count_if(F.col("departure_date").isNull() & late).alias("overdue"))
+
+
+def makeup_visitor_correlation(demographics: DataFrame, clean: DataFrame) -> DataFrame:
+    """How each population group's share of a city goes with each visitor type's share of arrivals at its port.
+
+    Pearson correlation over the destination cities, rounded to 6 decimals; null where one
+    of the shares is the same everywhere.
+    """
+    per_type = clean.where("arrival_port is not null").groupBy("arrival_port", "visitor_type").agg(F.count("*").alias("n"))
+    ports = per_type.groupBy(F.col("arrival_port").alias("port")).agg(
+        F.map_from_entries(F.collect_list(F.struct("visitor_type", "n"))).alias("by_type"), F.sum("n").alias("all"))
+    types = [row[0] for row in clean.select("visitor_type").distinct().collect()]  # the few labels of visit purposes
+    cities = demographics.where("n_persons is not null and total_population > 0").join(ports, "port").select(
+        "race", (F.col("n_persons") / F.col("total_population")).alias("group_share"), "by_type", "all",
+        F.explode(F.lit(types) if types else F.array().cast("array<string>")).alias("visitor_type"))
+    share = F.coalesce(F.try_element_at("by_type", F.col("visitor_type")), F.lit(0)) / F.col("all")
+    varies = lambda column: F.min(column) < F.max(column)
+    return cities.withColumn("visitor_share", share).groupBy("race", "visitor_type").agg(
+        F.count("*").alias("cities"),
+        F.when(varies("group_share") & varies("visitor_share"), F.round(F.try_divide(
+            F.covar_pop("group_share", "visitor_share"), F.stddev_pop("group_share") * F.stddev_pop("visitor_share")), 6)).alias("correlation"))

@@ -318,3 +318,17 @@ def songs_played_together(fact: DataFrame, k: int = 10) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("song_id").orderBy(F.col("sessions").desc(), "other_song_id"))
     return (both.withColumn("rank", rank).where(F.col("rank") <= k)
             .select("song_id", "rank", "other_song_id", "sessions"))
+
+
+def song_feedback(log: DataFrame) -> DataFrame:
+    """Plays, thumbs and playlist additions per song; feedback counts for the last song played before it in the session.
+
+    Lines delivered again count once. Feedback before a session's first play is left out.
+    """
+    events = log_event_dedupe(log.where(F.col("userId") != ""))
+    so_far = Window.partitionBy("userId", "sessionId").orderBy("ts", "itemInSession", "first_file", "first_line")
+    play = F.when(F.col("page") == "NextSong", F.struct("song", "artist"))
+    heard = events.select("page", F.last(play, ignorenulls=True).over(so_far).alias("_heard")).where("_heard is not null")
+    kinds = {"plays": "NextSong", "thumbs_up": "Thumbs Up", "thumbs_down": "Thumbs Down", "playlist_adds": "Add to Playlist"}
+    return heard.groupBy(F.col("_heard.song").alias("song"), F.col("_heard.artist").alias("artist")).agg(
+        *(F.count_if(F.col("page") == page).alias(name) for name, page in kinds.items()))

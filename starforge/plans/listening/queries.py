@@ -272,3 +272,8 @@ def star_versions(spark, data_dir, cutoff: str = MERGE_CUTOFF):
     jobs.publish_star(store, songs, log)
     store.restore(first)
     return store.row_counts()
+
+
+def song_feedback(spark, data_dir):
+    """How listeners react to each song: thumbs and playlist additions."""
+    return analyses.song_feedback(log_table(spark, data_dir))
