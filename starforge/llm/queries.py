@@ -45,8 +45,9 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 
 def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Count every document's tokens under the scored pieces of a public vocabulary."""
-    vocabulary = token_counts.read_vocabulary(_tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
+    """Count every document's tokens under the pieces of a public vocabulary, made likely by their merge ranks."""
+    vocabulary = token_counts.probabilities_from_ranks(
+        token_counts.read_vocabulary(_tokenizer_file("piece_bpe_32k.model", tokenizer_dir)))
     return token_counts.count_tokens(read_table(spark, data_dir, "documents"), vocabulary)
 
 

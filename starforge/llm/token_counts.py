@@ -6,6 +6,7 @@ found by dynamic programming that carries only its score and its number of piece
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import ahocorasick
@@ -18,6 +19,10 @@ from starforge.llm.text import text_slices
 
 #: Marks the start of a word in the vocabulary.
 WORD_START = "▁"
+#: Score of pieces that are never used.
+NEVER = -1e9
+#: Mandelbrot's shift of the ranks in Zipf's law.
+RANK_SHIFT = 2.7
 #: How much worse than the worst piece an unknown character scores.
 UNKNOWN_PENALTY = 10.0
 #: Words whose count a worker remembers before it starts afresh.
@@ -25,11 +30,25 @@ REMEMBERED_WORDS = 1 << 19
 
 
 def read_vocabulary(model: bytes) -> list[tuple[str, float]]:
-    """Pieces and scores of a serialized SentencePiece model, in the order of their ids."""
+    """Pieces and scores of a serialized SentencePiece model, in the order of their ids.
+
+    Control, byte and unused pieces, which no text is cut into, score ``NEVER``.
+    """
     from sentencepiece import SentencePieceProcessor
 
     pieces = SentencePieceProcessor(model_proto=model)
-    return [(pieces.id_to_piece(i), pieces.get_score(i)) for i in range(len(pieces))]
+    special = lambda i: pieces.is_control(i) or pieces.is_unknown(i) or pieces.is_byte(i) or pieces.is_unused(i)
+    return [(pieces.id_to_piece(i), NEVER if special(i) else max(pieces.get_score(i), NEVER)) for i in range(len(pieces))]
+
+
+def probabilities_from_ranks(vocabulary: list[tuple[str, float]]) -> list[tuple[str, float]]:
+    """Log-probabilities for the pieces of a merge vocabulary, whose scores are negative ranks.
+
+    Merges are ranked by how frequent they are, so the Zipf-Mandelbrot law gives each
+    piece's share of a text: 1 / (rank + ``RANK_SHIFT``), scaled to add up to 1.
+    """
+    total = math.log(sum(1 / (RANK_SHIFT - score) for _, score in vocabulary if score > NEVER))
+    return [(piece, -math.log(RANK_SHIFT - score) - total if score > NEVER else NEVER) for piece, score in vocabulary]
 
 
 class PieceCounter:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import math
 import os
 import random
 import zlib
@@ -66,13 +67,27 @@ def test_token_counts_equal_the_unigram_tokenizer(spark, tokenizer_dir):
     from tokenizers import Tokenizer, models, pre_tokenizers
 
     with open(f"{tokenizer_dir}/piece_bpe_32k.model", "rb") as file:
-        vocabulary = token_counts.read_vocabulary(file.read())
+        vocabulary = token_counts.probabilities_from_ranks(token_counts.read_vocabulary(file.read()))
+    assert sum(math.exp(score) for _, score in vocabulary) == pytest.approx(1)
     tokenizer = Tokenizer(models.Unigram(vocabulary, 0, byte_fallback=True))
     tokenizer.pre_tokenizer = pre_tokenizers.Metaspace()
     found = dict(token_counts.count_tokens(frame(spark, ODD_TEXTS), vocabulary).collect())
     assert found == {i: len(tokenizer.encode(t or "").ids) for i, t in enumerate(ODD_TEXTS)}
 
 
+def test_likely_pieces_are_preferred_to_many_small_ones(tokenizer_dir):
+    from sentencepiece import SentencePieceProcessor
+
+    with open(f"{tokenizer_dir}/piece_bpe_32k.model", "rb") as file:
+        model = file.read()
+    counter = token_counts.PieceCounter(token_counts.probabilities_from_ranks(token_counts.read_vocabulary(model)))
+    text = ("The engine reads every table once and writes the result to a shared folder so that a lost worker "
+            "costs no second pass over the data.")
+    merged = len(SentencePieceProcessor(model_proto=model).encode(text))
+    assert abs(int(counter.counts(text.split(" ")).sum()) - merged) <= 1
+    assert counter.counts(["<s>"]).sum() > 1  # as text, not as a control piece
+
+
 def test_suffix_automaton_holds_exactly_the_substrings():
     text = [1, 2, 1, 2, 2, 3, 1, 2]
     moves = language.suffix_automaton(text)
