@@ -2,8 +2,9 @@
 
 Passages of documents and benchmark are TF-IDF vectors over the benchmark's words. A
 randomised SVD, summed up over all documents, gives the latent space in which passages
-near a benchmark passage become candidates. A candidate counts if enough words follow
-each other in the same order, or fewer but with the benchmark item's answer.
+near a benchmark passage become candidates, and so does every place that has the
+passage's most telling words one after the other. A candidate counts if enough words
+follow each other in the same order, or fewer but with the benchmark item's answer.
 """
 
 from __future__ import annotations
@@ -26,14 +27,14 @@ from starforge.llm.text import split_words, text_slices
 PASSAGE = 64
 #: Benchmark passages searched at once; more are searched in further passes.
 BLOCK = 512
-#: Share of a benchmark passage's weight that a document passage must have before their cosine is taken.
-SHARED = 0.15
-#: Random directions in which the documents' passages are summed up.
-PROBES = 32
-#: Latent cosine from which a passage is a candidate.
-NEAR = 0.4
-#: Share of that weight that makes a candidate at any cosine. One of two neighbouring document passages has it of every verbatim copy.
-HELD = 0.5
+#: Random directions in which the documents' passages are summed up, and directions of the latent space.
+PROBES, DIRECTIONS = 32, 128
+#: Cosine from which a passage is a candidate: by shared words, and by words that documents use together.
+NEAR, RELATED = 0.4, 0.9
+#: Share of a benchmark passage's latent weight that a candidate must have, and that makes one at any cosine.
+SHARED, HELD = 0.15, 0.5
+#: Columns for the words around a candidate.
+COLUMNS = 4096
 #: Share of a benchmark passage's words, in order, that proves a copy, and that suffices if the answer stands there too.
 COPIED, REWORDED = 0.6, 0.5
 #: Shorter benchmark passages count only word for word.
@@ -133,52 +134,116 @@ def _summed(matrix_rows: np.ndarray, order: np.ndarray, size: int) -> np.ndarray
     return total
 
 
-def word_weights(numbered: DataFrame, size: int) -> np.ndarray:
-    """Inverse frequency of each benchmark word over the half passages of all documents."""
+def _projected(halves: np.ndarray, words: np.ndarray, weights: np.ndarray, directions: np.ndarray, size: int) -> np.ndarray:
+    """Every half passage in the given directions, adding up its first words, its second ones, and so on."""
+    total = np.zeros((size, directions.shape[1]), np.float32)
+    begins = np.flatnonzero(np.diff(halves, prepend=-1))
+    counts = np.diff(begins, append=len(halves))
+    for i in range(counts.max(initial=0)):
+        at = begins[counts > i] + i
+        total[halves[at]] += directions[words[at]] * weights[at, None]
+    return total
+
+
+def corpus_statistics(numbered: DataFrame, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many half passages hold each benchmark word, and the passages' Gram matrix times ``probes``.
+
+    Number 0 counts all half passages. One pass over the documents gives both; the words'
+    weights, known only then, are applied to the sums.
+    """
+    size, width = probes.shape
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(size, np.int64)
+        totals, sums = np.zeros(size, np.int64), np.zeros((size, width))
         for batch in text_slices(batches, "words"):
             halves, words, documents = _passages(batch)
-            totals += np.bincount(np.unique(halves * size + words) % size, minlength=size)
+            halves, words, counts = _vectors(halves, words, np.ones(size))
+            totals += np.bincount(words, minlength=size)
             totals[0] += len(documents)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(size)), pa.array(totals)], names=["word", "n"])
+            seen = _projected(halves, words, counts, probes, len(documents))
+            order = np.argsort(words, kind="stable")
+            sums += _summed(seen[halves[order]] * counts[order, None], words[order], size)
+        yield pa.RecordBatch.from_arrays([pa.array(np.repeat(np.arange(size), width + 1)), pa.array(np.tile(np.arange(width + 1), size)),
+                                          pa.array(np.column_stack([totals, sums]).ravel())], names=["word", "part", "value"])
 
-    found = numbered.select("words").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    counts = np.zeros(size)
-    for row in found.collect():  # one row per benchmark word of the block
-        counts[row["word"]] = row["n"]
-    idf = np.log1p(counts[0] / (counts + 1))  # above 0 for a word that stands everywhere, too
-    idf[0] = 0
-    return idf
+    found = numbered.select("words").mapInArrow(count, "word long, part long, value double")
+    table = found.groupBy("word", "part").agg(F.sum("value").alias("value")).toArrow()  # benchmark words x probes
+    gathered = np.zeros((size, width + 1))
+    gathered[table["word"].to_numpy(), table["part"].to_numpy()] = table["value"].to_numpy()
+    return gathered[:, 0], gathered[:, 1:]
 
 
-def latent_space(numbered: DataFrame, idf: np.ndarray, queries: np.ndarray) -> np.ndarray:
-    """Orthonormal directions of the TF-IDF passages of documents and benchmark.
+def latent_space(sums: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, int]:
+    """Orthonormal directions, at most ``DIRECTIONS``, and how many of them are the documents' leading ones.
 
-    Every task multiplies its passages' Gram matrix with the same random probes; the sums
-    span the documents' leading singular directions. Benchmark passages join them whole.
+    In those, words that stand together in documents count as alike. The others are the
+    leading ones of what they leave of the benchmark's passages; in all of them together
+    passages are near if they share words.
     """
-    size = len(idf)
-    probes = np.random.default_rng(0).standard_normal((size, PROBES)).astype(np.float32)
+    def leading(columns: np.ndarray, number: int) -> np.ndarray:
+        found, sizes, _ = np.linalg.svd(columns, full_matrices=False)
+        return found[:, :number][:, sizes[:number] > 1e-6 * max(sizes[0], 1)]
+
+    documents = leading(sums / max(np.linalg.norm(sums, axis=0).max(), 1e-9), PROBES)
+    rest = leading(queries.T - documents @ (documents.T @ queries.T), DIRECTIONS - PROBES)
+    return np.column_stack([documents, rest]).astype(np.float32), documents.shape[1]
 
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((size, PROBES))
-        for batch in text_slices(batches, "words"):
-            halves, words, documents = _passages(batch)
-            halves, words, weights = _vectors(halves, words, idf)
-            seen = _summed(probes[words] * weights[:, None], halves, len(documents))
-            order = np.argsort(words, kind="stable")
-            total += _summed(seen[halves[order]] * weights[order, None], words[order], size)
-        rows, columns = np.divmod(np.arange(total.size), PROBES)
-        yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(columns), pa.array(total.ravel())], names=["word", "probe", "value"])
 
-    sums = numbered.select("words").mapInArrow(multiply, "word long, probe long, value double")
-    table = sums.groupBy("word", "probe").agg(F.sum("value").alias("value")).toArrow()  # benchmark words x PROBES
-    gathered = np.zeros((size, PROBES))
-    gathered[table["word"].to_numpy(), table["probe"].to_numpy()] = table["value"].to_numpy()
-    gathered /= max(np.linalg.norm(gathered, axis=0).max(), 1e-9)
-    directions, spread, _ = np.linalg.svd(np.column_stack([gathered, queries.T]), full_matrices=False)
-    return directions[:, spread > 1e-6].astype(np.float32)
+def cosines(passages: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """Cosine of every passage with every query; 0 for one without length."""
+    unit = lambda rows: rows / np.maximum(np.linalg.norm(rows, axis=1), 1e-9)[:, None]
+    return unit(passages) @ unit(queries).T
+
+
+def _runs(words: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` words from each place on."""
+    total = np.zeros(max(len(words) - length + 1, 0), np.uint64)
+    for i in range(length):
+        total = (total ^ words[i:i + len(total)].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        total ^= total >> np.uint64(29)
+    return total
+
+
+def telling_runs(passages: list[np.ndarray], idf: np.ndarray) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """By length, the hash of each passage's most telling run of up to ``SHORT`` words, ascending, and the passage."""
+    found: dict[int, list[tuple[int, int]]] = {}
+    for i, passage in enumerate(passages):
+        length = min(len(passage), SHORT)
+        best = np.convolve(idf[passage], np.ones(length), "valid").argmax()
+        found.setdefault(length, []).append((int(_runs(passage[best:best + length], length)[0]), i))
+    return {length: (np.array([h for h, _ in sorted(runs)], np.uint64), np.array([i for _, i in sorted(runs)]))
+            for length, runs in found.items()}
+
+
+def _copied(batch: pa.RecordBatch, runs: dict[int, tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[int, int, int]]:
+    """Document, benchmark passage and half passage wherever a telling run stands."""
+    texts = batch["words"].to_pylist()
+    ends = np.cumsum([len(t) // 4 for t in texts])
+    words = np.frombuffer(b"".join(texts), np.int32)
+    for length, (hashes, passages) in runs.items():
+        seen = _runs(words, length)
+        first = np.searchsorted(hashes, seen)
+        for at in np.flatnonzero(hashes[np.minimum(first, len(hashes) - 1)] == seen):
+            document = int(np.searchsorted(ends, at, "right"))
+            half = int(at - (ends[document - 1] if document else 0)) // (PASSAGE // 2)
+            for query in passages[first[at]:np.searchsorted(hashes, seen[at], "right")]:
+                yield document, int(query), half
+
+
+def could_match(near: np.ndarray, halves: np.ndarray, words: np.ndarray, documents: np.ndarray, passages: list[np.ndarray]) -> np.ndarray:
+    """Those pairs of half and benchmark passage around which enough of the passage's words stand, in any order.
+
+    Words share ``COLUMNS`` columns, which can only let further pairs through.
+    """
+    around = np.zeros((len(documents), COLUMNS), bool)
+    for step in (-2, -1, 0, 1):  # the halves whose comparison takes in a word
+        at = np.clip(halves + step, 0, len(documents) - 1)
+        inside = documents[at] == documents[halves]
+        around[at[inside], words[inside] % COLUMNS] = True
+    near = near[np.argsort(near[:, 1], kind="stable")]
+    groups = np.split(near, np.flatnonzero(np.diff(near[:, 1])) + 1) if len(near) else []
+    enough = [around[group[:, 0]][:, passages[group[0, 1]] % COLUMNS].mean(axis=1) >= REWORDED for group in groups]
+    return near[np.concatenate(enough)] if groups else near
 
 
 def common_words(passage: np.ndarray, text: np.ndarray) -> int:
@@ -205,33 +270,35 @@ def _holds(text: np.ndarray, part: np.ndarray) -> bool:
 
 def _search(numbered: DataFrame, probe: Probe, item_type: DataType) -> DataFrame:
     spark = numbered.sparkSession
-    idf = word_weights(numbered, len(probe.words) + 1)
-    queries = np.stack([np.bincount(p, minlength=len(idf)) * idf for p in probe.passages])
-    norms = np.linalg.norm(queries, axis=1)
-    queries /= np.maximum(norms, 1e-9)[:, None]
-    enough, held = (SHARED * norms).astype(np.float32), (HELD * norms).astype(np.float32)
-    space = latent_space(numbered, idf, queries)
-    shared = spark.sparkContext.broadcast((probe, idf, enough, held, space, (space @ (space.T @ queries.T)).astype(np.float32)))
+    size = len(probe.words) + 1
+    frequent = np.bincount(np.concatenate(probe.passages), minlength=size)  # common words would drown the others
+    probes = np.random.default_rng(0).standard_normal((size, PROBES)) / np.maximum(frequent, 1)[:, None]
+    counts, sums = corpus_statistics(numbered, probes.astype(np.float32))
+    idf = np.log1p(counts[0] / (counts + 1))  # above 0 for a word that stands everywhere, too
+    idf[0] = 0
+    queries = np.stack([np.bincount(p, minlength=size) * idf for p in probe.passages])
+    space, related = latent_space(sums * idf[:, None], queries / np.maximum(np.linalg.norm(queries, axis=1), 1e-9)[:, None])
+    latent = (queries @ space).astype(np.float32)
+    shared = spark.sparkContext.broadcast((probe, idf, space, latent, telling_runs(probe.passages, idf)))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        probe, idf, enough, held, space, latent_queries = shared.value
+        probe, idf, space, latent, runs = shared.value
+        norms = np.maximum(np.linalg.norm(latent, axis=1), 1e-9)
         for batch in text_slices(batches, "words"):
             halves, words, documents = _passages(batch)
             halves, words, weights = _vectors(halves, words, idf)
-            sums = np.zeros((len(documents), latent_queries.shape[1]), np.float32)
-            for part in np.array_split(np.arange(len(words)), len(words) // 20_000 + 1):
-                if len(part):
-                    begins = part[np.flatnonzero(np.diff(halves[part], prepend=-1))]
-                    sums[halves[begins]] += np.add.reduceat(latent_queries[words[part]] * weights[part, None], begins - part[0])
-            joined = np.append(documents[1:] == documents[:-1], False)
-            sums[joined] += sums[1:][joined[:-1]]  # a passage is a half and the next one
-            begins = np.searchsorted(halves, np.arange(len(documents) + 2))
-            near = {}
-            for half in np.flatnonzero((sums >= enough).any(axis=1)):
-                inside = slice(begins[half], begins[half + 1 + joined[half]])
-                size = np.linalg.norm(weights[inside] @ space[words[inside]])
-                for query in np.flatnonzero((sums[half] >= np.minimum(NEAR * size, held)) & (sums[half] >= enough)):
-                    near.setdefault((int(documents[half]), int(query)), []).append(int(half))
+            places = _projected(halves, words, weights, space, len(documents))
+            joined = np.flatnonzero(documents[1:] == documents[:-1])
+            places[joined] += places[joined + 1]  # a passage is a half and the next one
+            alike = places @ (latent / norms[:, None]).T
+            enough = np.maximum(np.minimum(NEAR * np.linalg.norm(places, axis=1)[:, None], HELD * norms), SHARED * norms)
+            near_pairs = np.argwhere((alike >= enough) | (cosines(places[:, :related], latent[:, :related]) >= RELATED))
+            first = np.searchsorted(documents, np.arange(batch.num_rows))
+            near: dict[tuple[int, int], set[int]] = {}
+            for half, query in could_match(near_pairs, halves, words, documents, probe.passages).tolist():
+                near.setdefault((int(documents[half]), query), set()).add(half)
+            for document, query, half in _copied(batch, runs):
+                near.setdefault((document, query), set()).add(int(first[document]) + half)
             yield matches(batch, documents, near, probe)
 
     def matches(batch: pa.RecordBatch, documents: np.ndarray, near: dict, probe: Probe) -> pa.RecordBatch:

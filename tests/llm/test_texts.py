@@ -265,3 +265,36 @@ def test_common_words_equal_the_usual_table():
             for j, y in enumerate(b):
                 table[i + 1, j + 1] = table[i, j] + 1 if x == y else max(table[i, j + 1], table[i + 1, j])
         assert decontamination.common_words(a, b) == table[-1, -1]
+
+
+def test_passages_in_related_words_are_near_only_in_the_latent_space():
+    rng = np.random.default_rng(5)
+    pairs = np.arange(1, 41).reshape(20, 2)  # either word of a pair stands beside the other in the corpus
+    corpus = np.zeros((400, 41))
+    for row in corpus:
+        row[pairs[rng.choice(20, 3, replace=False)].ravel()] = 1
+    query, reworded, other = np.zeros((3, 41))
+    query[pairs[:5, 0]], reworded[pairs[:5, 1]], other[pairs[5:10, 1]] = 1, 1, 1
+    space, related = decontamination.latent_space(corpus.T @ (corpus @ rng.standard_normal((41, 32))), query[None] / 5 ** 0.5)
+    near = lambda a, b, part: decontamination.cosines((a @ space[:, :part])[None], (b @ space[:, :part])[None]).item()
+    assert near(query, reworded, None) < decontamination.NEAR  # they share no word
+    assert near(query, reworded, related) > decontamination.RELATED > near(query, other, related)
+
+
+def test_candidates_hold_every_pair_that_shares_enough_words_in_order(spark):
+    rng = random.Random(3)
+    words = [f"w{i}" for i in range(1500)]
+    weights = [1 / (i + 3) for i in range(1500)]  # some words are very common
+    draw = lambda n: rng.choices(words, weights, k=n)
+    items = [draw(rng.choice([15, 30, 60])) for _ in range(300)]  # more than the latent space has directions
+    texts = []
+    for i in range(400):
+        item = [w if rng.random() > i % 5 / 10 else "other" for w in items[i % 300]]
+        texts.append(draw(rng.randrange(90)) + item + draw(rng.randrange(90)))
+    number = {w: i + 1 for i, w in enumerate(words)}
+    coded = lambda text: np.array([number.get(w, 0) for w in text], np.int32)
+    expected = {(i, j) for i, text in enumerate(map(coded, texts)) for j, item in enumerate(map(coded, items))
+                if any(decontamination.common_words(item, text[a:a + 64]) >= 0.6 * len(item) for a in range(0, len(text), 16))}
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id int, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.contaminated(frame(spark, map(" ".join, texts)), benchmark).collect()}
+    assert len(found & expected) >= 0.9 * len(expected)
