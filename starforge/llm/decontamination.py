@@ -259,6 +259,17 @@ def common_words(passage: np.ndarray, text: np.ndarray) -> int:
     return len(passage) - row.bit_count()
 
 
+def share_in_order(passage: np.ndarray, text: np.ndarray) -> float:
+    """Largest share of a passage's words that stand in order within a stretch of the text half again as long.
+
+    In a longer one, common words would by chance stand in any order.
+    """
+    if common_words(passage, text) < REWORDED * len(passage):
+        return 0.0
+    width, step = len(passage) * 3 // 2, max(len(passage) // 4, 1)
+    return max(common_words(passage, text[a:a + width]) for a in range(0, max(len(text) - width, 0) + step, step)) / len(passage)
+
+
 def _holds(text: np.ndarray, part: np.ndarray) -> bool:
     """Whether the words of ``part`` stand in ``text`` one after the other."""
     words, sought = text.tobytes(), part.tobytes()
@@ -314,7 +325,7 @@ def _search(numbered: DataFrame, probe: Probe, item_type: DataType) -> DataFrame
                 if len(passage) < SHORT:
                     share = float(_holds(around, passage))
                 else:
-                    share = common_words(passage, around) / len(passage)
+                    share = share_in_order(passage, around)
                     share *= share >= COPIED or share >= REWORDED and _holds(around, answer)
                 best = max(best, share)
             if best:

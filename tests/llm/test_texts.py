@@ -281,6 +281,14 @@ def test_passages_in_related_words_are_near_only_in_the_latent_space():
     assert near(query, reworded, related) > decontamination.RELATED > near(query, other, related)
 
 
+def test_common_words_far_apart_are_no_copy():
+    passage = np.array([1, 2, 50, 1, 3, 2, 51, 1, 2, 3], np.int32)
+    spread = np.zeros(100, np.int32)
+    spread[::12][:8] = [1, 2, 1, 3, 2, 1, 2, 3]
+    assert decontamination.common_words(passage, spread) == 8 and decontamination.share_in_order(passage, spread) < 0.5
+    assert decontamination.share_in_order(passage, np.concatenate((spread, passage))) == 1
+
+
 def test_candidates_hold_every_pair_that_shares_enough_words_in_order(spark):
     rng = random.Random(3)
     words = [f"w{i}" for i in range(1500)]
@@ -294,7 +302,7 @@ def test_candidates_hold_every_pair_that_shares_enough_words_in_order(spark):
     number = {w: i + 1 for i, w in enumerate(words)}
     coded = lambda text: np.array([number.get(w, 0) for w in text], np.int32)
     expected = {(i, j) for i, text in enumerate(map(coded, texts)) for j, item in enumerate(map(coded, items))
-                if any(decontamination.common_words(item, text[a:a + 64]) >= 0.6 * len(item) for a in range(0, len(text), 16))}
+                if decontamination.share_in_order(item, text) >= 0.6}
     benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id int, text string")
     found = {(r.doc_id, r.item_id) for r in decontamination.contaminated(frame(spark, map(" ".join, texts)), benchmark).collect()}
     assert len(found & expected) >= 0.9 * len(expected)
