@@ -1,5 +1,9 @@
 """Exact join of documents whose word shingles have a high Jaccard similarity.
 
+Two similar sets have several shingles in common among the first few of both, in any one
+order. So each set first sends some of its shingles, and goes on only if enough of them
+stand in others.
+
 Sets of similar size share one partition of all shingles into segments. Similar sets
 differ in few shingles, so some segment of theirs is equal or differs by one. Each set
 sends a signature for its segments' contents, for some segments also with each shingle
@@ -9,12 +13,13 @@ deleted in turn. Sets with a common signature are candidates, and are compared e
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -30,8 +35,12 @@ FEWEST = 2
 LONGEST_LEAST = 6
 #: Weight of a set that has too few telling segments against a signature more.
 WEAK_COST = 2000.0
-#: Documents for each owner of a range of signatures; they send some hundred each.
-OWNER_SETS = 8_000
+#: Sets for each owner of a range of signatures; they send some hundred each.
+OWNER_SETS = 4_000
+#: Documents for each owner of a range of shingles.
+OWNER_DOCS = 16_000
+#: Most bits of the filter that tells which sets go on. With very many sets it lets others pass, too, which costs only time.
+FILTER_BITS = 1 << 27
 #: Candidate groups with more sets are compared in blocks of this size.
 GROUP_SETS = 2_000
 #: Into so many parts the copies of a text are dealt when they learn their component.
@@ -159,65 +168,169 @@ def _linked(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[begins], nodes[begins], np.unique(links, axis=1) if links.size else links
 
 
+def common_shingles(shingles: np.ndarray, starts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Some shingles of each set as 48-bit keys, the set that each is from, and how many of a set's must stand in others.
+
+    A set that has fewer is similar to none. A similar set lacks at most ``missing`` of a set's shingles.
+    So among the first ``missing + k`` of both, in one order of all shingles, are the first ``k`` common ones.
+    """
+    sizes = np.diff(starts)
+    missing = lambda n: n + (-percent * n) // 100
+    shared = lambda n: np.minimum(1 + missing(n) // 2, n - missing(n))
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    mixed = _mixed(shingles + ODD[0])
+    place = np.arange(len(owner)) - np.repeat(starts[:-1], sizes)
+    first = np.lexsort((mixed, owner))[place < (missing(sizes) + shared(sizes))[owner]]
+    return _mixed(mixed[first]) >> np.uint64(16), owner[first], shared(sizes - missing(sizes))
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers with their bytes in an order that compresses well if they ascend or are small."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
+def _parcels(owner: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each owner in an ascending array, and where its values stand."""
+    filled, edges = np.unique(owner, return_index=True)
+    return zip(filled.tolist(), map(slice, edges.tolist(), [*edges[1:].tolist(), len(owner)]))
+
+
+def _gathered(batches: Iterator[pa.RecordBatch], kept: list[str], work: Callable[[list[dict]], pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The columns ``kept`` of rows that are no parcels, and the result of ``work`` for all parcels of each owner."""
+    owner, held = None, []
+    for batch in batches:
+        packed = batch["keys"].is_valid()
+        yield batch.filter(pc.invert(packed)).select(kept)
+        for parcel in batch.filter(packed).to_pylist():
+            if parcel["owner"] != owner and held:
+                yield work(held)
+                held = []
+            owner = parcel["owner"]
+            held.append(parcel)
+    if held:
+        yield work(held)
+
+
+def _owners(df: DataFrame, rows: int) -> int:
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), df.count() // rows)
+
+
 def _described(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Number of shingles and a number for the whole set (``node``) of every row, and candidate links (``a``, ``b``).
+    """Number of shingles and a number for the whole set (``node``) of every row, and the nodes that may have similar ones.
 
-    Signatures meet at the owner of their range of values, which links all sets with one to the smallest of them.
-    They are never stored. Within a task equal ones are linked at once and sent only once, so a signature common to
-    many sets does not pile up. Those for one owner travel together, their bytes in an order that compresses well.
+    Shingles meet at the owner of their range of values, which counts for each set those that other sets sent, too.
+    Those for one owner travel together.
     """
-    owners = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), docs.count() // OWNER_SETS)
-    fields = ["owner", "row_id", "n_shingles", "node", "a", "b", "signatures", "nodes", "places"]
+    owners = _owners(docs, OWNER_DOCS)
     kind = docs.schema["row_id"].dataType
+    known = {"row_id": to_arrow_type(kind), **dict.fromkeys(["n_shingles", "node", "place", "needed", "shared"], pa.int64())}
+    kinds = {**known, "owner": pa.int32(), "keys": pa.binary(), "sets": pa.binary()}
 
-    def batch_of(size: int, **columns: pa.Array) -> pa.RecordBatch:
-        kinds = dict(zip(fields, [pa.int32(), to_arrow_type(kind), *[pa.int64()] * 4, *[pa.binary()] * 3]))
-        return pa.RecordBatch.from_arrays([columns.get(f, pa.nulls(size, kinds[f])) for f in fields], names=fields)
+    def batch_of(size: int, kinds: dict, **columns: pa.Array) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([columns.get(n, pa.nulls(size, k)) for n, k in kinds.items()], names=list(kinds))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = TaskContext.get().partitionId() << 40
         for batch in text_slices(batches, "body"):
             shingles, starts = shingle_sets(batch["body"], words)
-            numbers = _set_numbers(shingles, starts)
-            keys, sets = signatures(shingles, starts, percent)
-            keys, nodes, links = _linked(keys, numbers[sets])
-            deal = lambda size: pa.array(np.arange(size, dtype=np.int32) % owners)
-            yield batch_of(batch.num_rows, owner=deal(batch.num_rows), row_id=batch["row_id"], n_shingles=pa.array(np.diff(starts)),
-                           node=pa.array(numbers, mask=np.diff(starts) == 0))
-            yield batch_of(links.shape[1], owner=deal(links.shape[1]), a=pa.array(links[0]), b=pa.array(links[1]))
-            owner = (keys >> np.uint64(32)) * np.uint64(owners) >> np.uint64(32)
-            filled, edges = np.unique(owner, return_index=True)
-            parts = []
-            for begin, end in zip(edges.tolist(), [*edges[1:].tolist(), len(keys)]):
-                known, places = np.unique(nodes[begin:end], return_inverse=True)
-                parts.append((keys[begin:end].view(np.uint8).reshape(-1, 8).T.tobytes(), known.tobytes(), places.astype(np.uint32).tobytes()))
-            packed = [pa.array([part[i] for part in parts], pa.binary()) for i in range(3)]
-            yield batch_of(len(parts), owner=pa.array(filled.astype(np.int32)), signatures=packed[0], nodes=packed[1], places=packed[2])
-
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        owner, held = None, []
-
-        def links() -> pa.RecordBatch:
-            keys, nodes = (np.concatenate(part) for part in zip(*held))
-            found = _linked(keys, nodes)[2]
-            return batch_of(found.shape[1], a=pa.array(found[0]), b=pa.array(found[1])).select(fields[1:6])
+            nodes, sizes = _set_numbers(shingles, starts), np.diff(starts)
+            keys, sets, needed = common_shingles(shingles, starts, percent)
+            yield batch_of(len(nodes), kinds, row_id=batch["row_id"], n_shingles=pa.array(sizes), node=pa.array(nodes, mask=sizes == 0),
+                           place=pa.array(place + np.arange(len(nodes))), needed=pa.array(needed),
+                           owner=pa.array(np.arange(len(nodes), dtype=np.int32) % owners))
+            once = np.zeros(len(nodes), bool)  # of equal sets one sends its shingles
+            once[np.unique(nodes, return_index=True)[1]] = True
+            keys, sets = keys[once[sets]], sets[once[sets]].astype(np.uint32)
+            order = np.argsort(keys)
+            keys, sets = keys[order], sets[order]
+            parcels = list(_parcels((keys >> np.uint64(16)) * np.uint64(owners) >> np.uint64(32)))
+            yield batch_of(len(parcels), kinds, owner=pa.array([o for o, _ in parcels], pa.int32()),
+                           place=pa.array(np.full(len(parcels), place)), keys=pa.array([_packed(keys[at]) for _, at in parcels], pa.binary()),
+                           sets=pa.array([_packed(sets[at]) for _, at in parcels], pa.binary()))
+            place += len(nodes)
+
+    def count(parcels: list[dict]) -> pa.RecordBatch:
+        keys = np.concatenate([_unpacked(p["keys"], np.uint64) for p in parcels])
+        places = np.concatenate([p["place"] + _unpacked(p["sets"], np.uint32).astype(np.int64) for p in parcels])
+        order = np.argsort(keys)
+        again = np.diff(keys[order]) == 0
+        found, shared = np.unique(places[order][np.append(again, False) | np.append(False, again)], return_counts=True)
+        return batch_of(len(found), known, place=pa.array(found), shared=pa.array(shared))
+
+    columns = f"row_id {kind.simpleString()}, n_shingles long, node long, place long, needed long, shared long"
+    sent = docs.mapInArrow(send, f"{columns}, owner int, keys binary, sets binary")
+    met = stored(sent.repartition(owners, "owner").sortWithinPartitions("owner").mapInArrow(
+        lambda batches: _gathered(batches, list(known), count), columns), "jaccard-join")
+    enough = met.groupBy("place").agg(F.max("node").alias("node"), F.max("needed").alias("needed"), F.sum("shared").alias("shared"))
+    return (met.where("n_shingles is not null").select("row_id", "n_shingles", "node"),
+            stored(enough.where("node is not null and shared >= needed").select("node"), "jaccard-join"))
+
+
+def _filter_of(nodes: DataFrame) -> np.ndarray:
+    """A bit array of bounded size in which the last bits of each node number name a set bit."""
+    size = min(FILTER_BITS, max(1 << 16, 1 << (8 * nodes.count()).bit_length()))
+    bit = F.col("node").bitwiseAND(F.lit(size - 1))
+    filled = nodes.groupBy(F.shiftright(bit, 5).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(node & 31 as int))")).alias("bits")).toArrow()
+    bits = np.zeros(size >> 5, np.uint32)
+    bits[filled["at"].to_numpy()] = filled["bits"].to_numpy().astype(np.uint32)
+    return bits
+
+
+def _sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
+    """The shingles of all sets in ``nodes``, each set once; maybe of some others, too."""
+    bits = docs.sparkSession.sparkContext.broadcast(_filter_of(nodes))
 
-        for batch in batches:
-            packed = batch["signatures"].is_valid()
-            yield batch.filter(pc.invert(packed)).select(fields[1:6])
-            for of, *parts in zip(*(batch.filter(packed)[c].to_pylist() for c in ("owner", "signatures", "nodes", "places"))):
-                if of != owner and held:
-                    yield links()
-                    held = []
-                owner = of
-                keys = np.frombuffer(parts[0], np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
-                held.append((keys, np.frombuffer(parts[1], np.int64)[np.frombuffer(parts[2], np.uint32)]))
-        if held:
-            yield links()
-
-    found = f"row_id {kind.simpleString()}, n_shingles long, node long, a long, b long"
-    sent = docs.mapInArrow(send, f"owner int, {found}, signatures binary, nodes binary, places binary")
-    met = stored(sent.repartition(owners, "owner").sortWithinPartitions("owner").mapInArrow(meet, found), "jaccard-join")
-    return met.where("n_shingles is not null").select("row_id", "n_shingles", "node"), met.where("a is not null").select("a", "b")
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = np.int64(32 * len(bits.value) - 1)
+        for batch in text_slices(batches, "body"):
+            shingles, starts = shingle_sets(batch["body"], words)
+            numbers, first = np.unique(_set_numbers(shingles, starts), return_index=True)
+            passing = (bits.value[(numbers & last) >> 5] >> (numbers & 31).astype(np.uint32) & 1 > 0) & (np.diff(starts)[first] > 0)
+            parts = [_packed(shingles[starts[i]:starts[i + 1]]) for i in first[passing]]
+            yield pa.RecordBatch.from_arrays([pa.array(numbers[passing]), pa.array(parts, pa.binary())], names=["node", "shingles"])
+
+    named = docs.where("row_id is not null").select("body")
+    return stored(named.mapInArrow(collect, "node long, shingles binary").dropDuplicates(["node"]), "jaccard-join")
+
+
+def _candidates(sets: DataFrame, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) between sets with a common signature.
+
+    Signatures meet at the owner of their range of values, which links all sets with one to the smallest of them.
+    They are never stored. Within a task equal ones are linked at once and sent only once, so a signature common to
+    many sets does not pile up. Those for one owner travel together.
+    """
+    owners = _owners(sets, OWNER_SETS)
+    names = ["a", "b", "owner", "keys", "nodes", "places"]
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "shingles"):
+            parts = [_unpacked(s, np.uint64) for s in batch["shingles"].to_pylist()]
+            starts = np.concatenate(([0], np.cumsum([len(part) for part in parts])))
+            keys, of = signatures(np.concatenate(parts), starts, percent)
+            keys, nodes, links = _linked(keys, batch["node"].to_numpy()[of])
+            size = links.shape[1]
+            yield pa.RecordBatch.from_arrays([pa.array(links[0]), pa.array(links[1]), pa.array(np.arange(size, dtype=np.int32) % owners),
+                                              *[pa.nulls(size, pa.binary())] * 3], names=names)
+            parcels = list(_parcels((keys >> np.uint64(32)) * np.uint64(owners) >> np.uint64(32)))
+            known = [np.unique(nodes[at], return_inverse=True) for _, at in parcels]
+            packed = ([_packed(keys[at]) for _, at in parcels], [k.tobytes() for k, _ in known], [_packed(p.astype(np.uint32)) for _, p in known])
+            yield pa.RecordBatch.from_arrays([*[pa.nulls(len(parcels), pa.int64())] * 2, pa.array([o for o, _ in parcels], pa.int32()),
+                                              *(pa.array(part, pa.binary()) for part in packed)], names=names)
+
+    def link(parcels: list[dict]) -> pa.RecordBatch:
+        keys = np.concatenate([_unpacked(p["keys"], np.uint64) for p in parcels])
+        nodes = np.concatenate([np.frombuffer(p["nodes"], np.int64)[_unpacked(p["places"], np.uint32)] for p in parcels])
+        found = _linked(keys, nodes)[2]
+        return pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], names=names[:2])
+
+    sent = sets.mapInArrow(send, "a long, b long, owner int, keys binary, nodes binary, places binary")
+    return sent.repartition(owners, "owner").sortWithinPartitions("owner").mapInArrow(
+        lambda batches: _gathered(batches, names[:2], link), "a long, b long")
 
 
 def _similar(one: np.ndarray, others: np.ndarray, starts: np.ndarray, percent: int) -> np.ndarray:
@@ -277,13 +390,13 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     """
     def compare(table: pa.Table) -> pa.Table:
         nodes = table["node"].to_numpy()
-        parts = [np.frombuffer(s, np.int64) for s in table["shingles"].to_pylist()]
+        parts = [_unpacked(s, np.int64) for s in table["shingles"].to_pylist()]
         links = group_links(nodes, parts, table["probing"].to_numpy(), percent)
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
     def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            near = [bool(_similar(np.frombuffer(p, np.int64), np.frombuffer(s, np.int64), np.array([0, len(s) // 8]), percent)[0])
+            near = [bool(_similar(_unpacked(p, np.int64), _unpacked(s, np.int64), np.array([0, len(s) // 8]), percent)[0])
                     for p, s in zip(batch["pivot"].to_pylist(), batch["shingles"].to_pylist())]
             yield pa.RecordBatch.from_arrays([batch["component"], batch["node"], pa.array(near, pa.bool_())],
                                              names=["component", "node", "near"])
@@ -323,22 +436,13 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     Repeated rows belong together; an empty table gives no rows; other columns are not read.
     """
     rows = docs.select(F.col(id_column).alias("row_id"), F.col(text_column).alias("body"))
-    described, candidates = _described(rows, words, percent)
-    groups = connected_components(candidates)
+    described, likely = _described(rows, words, percent)
+    sets = _sets(rows, likely, words)
+    groups = connected_components(_candidates(sets, percent))
     groups = stored(groups.union(groups.select("component", "component")).distinct(), "jaccard-join")
-
-    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "body"):
-            shingles, starts = shingle_sets(batch["body"], words)
-            data = shingles.astype(np.int64).tobytes()
-            parts = pa.array([data[8 * a:8 * b] for a, b in zip(starts, starts[1:])], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch["component"], batch["node"], parts], names=["component", "node", "shingles"])
-
     nodes = described.where("node is not null").groupBy("node").agg(F.min("row_id").alias("first"), F.count("*").alias("copies"))
-    chosen = stored(nodes.join(groups, "node").where("first is not null"), "jaccard-join")
-    texts = rows.join(chosen.select("component", "node", F.col("first").alias("row_id")).hint("shuffle_hash"), "row_id")
-    sets = stored(texts.mapInArrow(collect, "component long, node long, shingles binary").dropDuplicates(["node"]), "jaccard-join")
-    linked = connected_components(_links(sets, percent).toDF("a", "b"))
+    members = stored(sets.join(groups, "node").select("component", "node", "shingles"), "jaccard-join")
+    linked = connected_components(_links(members, percent).toDF("a", "b"))
     known = nodes.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = known.groupBy("component").agg(F.min("first").alias("smallest"), F.sum("copies").alias("rows"))
     parts = F.explode(F.sequence(F.lit(0), F.lit(COPY_PARTS - 1))).alias("part")

@@ -115,3 +115,26 @@ def test_sets_of_a_group_are_linked_as_by_comparing_all(percent):
 
 def test_similar_documents_of_an_empty_table(spark):
     assert jaccard_join.similar_documents(frame(spark, []).limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("percent", [50, 80, 85, 100])
+def test_similar_sets_have_the_needed_number_of_sent_shingles_in_common(percent):
+    rng = np.random.default_rng(percent)
+    similar = 0
+    for _ in range(400):
+        one = np.unique(rng.integers(0, 1 << 40, rng.integers(1, 80), dtype=np.uint64))
+        other = np.unique(np.concatenate([one[rng.random(len(one)) > rng.choice([0, 0.1, 0.3])], rng.integers(0, 1 << 40, rng.choice([0, 0, 6, 12]), dtype=np.uint64)]))
+        if 100 * len(np.intersect1d(one, other)) >= percent * len(np.union1d(one, other)):
+            keys, sets, needed = jaccard_join.common_shingles(np.concatenate([one, other]), np.array([0, len(one), len(one) + len(other)]), percent)
+            assert len(np.intersect1d(keys[sets == 0], keys[sets == 1])) >= needed.max() > 0
+            similar += 1
+    assert similar > 20
+
+
+def test_only_sets_that_may_have_similar_ones_send_signatures(spark):
+    rng, words = random.Random(3), [f"w{i}" for i in range(4000)]
+    texts = [" ".join(rng.choices(words, k=200)) for _ in range(200)]
+    rows = frame(spark, enumerate(texts + [t + " more" for t in texts[:10]])).selectExpr("doc_id as row_id", "text as body")
+    described, likely = jaccard_join._described(rows, 4, 85)
+    assert described.count() == 210 and likely.distinct().count() == 20
+    assert jaccard_join._sets(rows, likely, 4).count() < 30
