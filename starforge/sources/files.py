@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+#: Names of JSON files, compressed ones too.
+JSON_FILES = "*.{json,json.gz}"
+
 
 def _strip_scheme(path: str) -> str:
     for prefix in ("file://", "file:"):
@@ -58,14 +61,14 @@ def with_source_position(df: DataFrame, root: str) -> DataFrame:
 
 def json_tree_scan(spark: SparkSession, root: str, schema: StructType,
                    mode: str = "FAILFAST", with_position: bool = True) -> DataFrame:
-    """Read every ``*.json`` file at any depth below ``root`` as JSON lines.
+    """Read every ``*.json`` or ``*.json.gz`` file at any depth below ``root`` as JSON lines.
 
     ``mode='FAILFAST'`` makes a malformed record fail the job instead of
     silently turning into nulls.
     """
     df = (spark.read.schema(schema)
           .option("recursiveFileLookup", "true")
-          .option("pathGlobFilter", "*.json")
+          .option("pathGlobFilter", JSON_FILES)
           .option("mode", mode)
           .json(root))
     return with_source_position(df, root) if with_position else df
@@ -122,7 +125,7 @@ def json_stage_by_paths(spark: SparkSession, path: str, target: StructType,
         raise ValueError(
             f"{len(json_paths)} JSON paths for {len(target.fields)} target columns")
     lines = (spark.read.option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", "*.json").text(path))
+             .option("pathGlobFilter", JSON_FILES).text(path))
     parsed = lines.where(F.trim(F.col("value")) != "").select(F.parse_json("value").alias("record"))
     return parsed.select(*[F.variant_get("record", json_path, field.dataType.simpleString()).alias(field.name)
                            for json_path, field in zip(json_paths, target.fields)])

@@ -10,7 +10,8 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from starforge import specs
-from starforge.sources.files import json_stage_by_name, json_tree_scan, source_date
+from starforge.session import run_folder
+from starforge.sources.files import json_stage_by_name, json_stage_by_paths, json_tree_scan, source_date
 from starforge.sources.labels import label_catalog
 
 
@@ -157,3 +158,12 @@ def test_delimited_field_holds_quotes_and_separators(spark):
     _write(f"{root}/a.csv", ["a;b", '"say ""x""; then";2'])
     assert [tuple(r) for r in csv_delimited_scan(spark, root, schema_of("a STRING, b STRING")).collect()] == [
         ('say "x"; then', "2")]
+
+
+def test_json_jobs_read_compressed_files(spark):
+    root = run_folder(spark, "test-compressed")
+    rows = spark.createDataFrame([("NextSong", 1), ("Home", 2)], "page STRING, ts BIGINT")  # made up for the test
+    rows.coalesce(1).write.option("compression", "gzip").json(f"{root}/log")
+    assert {(r.page, r.ts) for r in json_tree_scan(spark, f"{root}/log", specs.LOG_JSON).collect()} == {("NextSong", 1), ("Home", 2)}
+    staged = json_stage_by_paths(spark, f"{root}/log", specs.schema_of("kind STRING, at BIGINT"), ["$.page", "$.ts"])
+    assert {tuple(r) for r in staged.collect()} == {("NextSong", 1), ("Home", 2)}
