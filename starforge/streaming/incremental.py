@@ -28,6 +28,7 @@ from starforge.operators.keys import dense_row_id
 from starforge.operators.versions import read_if_written
 from starforge.plans.listening import star
 from starforge.plans.listening.jobs import LOG_JSON_WITH_SOURCE, SONG_JSON_WITH_SOURCE
+from starforge.session import run_folder
 from starforge.sources.files import source_date
 from starforge.streaming.common import file_stream, run_available
 
@@ -56,6 +57,33 @@ def _insert_unseen(spark: SparkSession, rows: DataFrame, key: str, path: str) ->
     rows.write.mode("append").parquet(path)
 
 
+def _staged(df: DataFrame) -> DataFrame:
+    """The rows written once to the shared folder, for steps that each need some of their columns."""
+    path = run_folder(df.sparkSession, "star-batch")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _new_lines(plays: DataFrame, stored_plays: DataFrame | None) -> DataFrame:
+    """``plays`` without lines that another batch has stored, and each line once.
+
+    Only the lines' names and numbers are compared; whole plays move only if some were delivered again.
+    """
+    lines = ["source_file", "line_no"]
+    delivered = plays.select(*lines, F.lit(False).alias("known"))
+    if stored_plays is not None:
+        delivered = delivered.union(stored_plays.select(*lines, F.lit(True)).dropna(subset=lines).distinct())
+    again = _staged(delivered.groupBy(*lines).agg(F.max("known").alias("known"), F.count_if(~F.col("known")).alias("times"))
+                    .where("times > 1 or (known and times > 0)").select(*[F.col(c).alias(f"again_{c}") for c in lines], "known"))
+    if again.isEmpty():
+        return plays
+    same = F.lit(True)
+    for c in lines:
+        same = same & F.col(c).eqNullSafe(F.col(f"again_{c}"))
+    repeated = plays.join(again.where("not known"), same, "left_semi").dropDuplicates(lines)
+    return _staged(plays.join(again, same, "left_anti").union(repeated))
+
+
 def batch_users(plays: DataFrame, order: tuple[str, ...] = ("source_file", "line_no")) -> DataFrame:
     """Users of a batch: names of their first play in ``order``, and whether any play was paid."""
     first = F.min(F.struct(*order, "first_name", "last_name", "gender"))
@@ -112,22 +140,20 @@ def incremental_star_load(spark: SparkSession, songs: DataFrame, landing: str, s
         newest, n_stored = _last_commit(spark, out_root)
         if batch_id <= newest:  # complete, but the stream stopped before it noted so
             return
-        plays = star.play_events(batch).dropDuplicates(["source_file", "line_no"]).withColumn(
-            "file_date", F.coalesce(source_date("source_file").cast("string"), F.lit("none")))
+        plays = _staged(star.play_events(batch).withColumn(
+            "file_date", F.coalesce(source_date("source_file").cast("string"), F.lit("none"))))
         stored_plays = _committed(spark, out_root, "songplays")
-        if stored_plays is not None:  # lines that another batch has stored were delivered again
+        if stored_plays is not None:
             dates = [r["file_date"] for r in plays.select("file_date").distinct().collect()]
-            known = stored_plays.where(F.col("file_date").cast("string").isin(dates))
-            plays = plays.join(known.select("source_file", "line_no"), ["source_file", "line_no"], "left_anti")
+            stored_plays = stored_plays.where(F.col("file_date").cast("string").isin(dates))
+        plays = _new_lines(plays, stored_plays)
         joined = enrich_left_join(plays, catalog,
                                   [("song", "song"), ("artist", "artist"), ("length", "length")],
                                   ["song_id", "artist_id"])
-        numbered = dense_row_id(joined, ["line_no", "source_file", "song_id"], "_n")
-        fact = numbered.select(
-            (F.lit(n_stored) + F.col("_n")).cast("bigint").alias("songplay_id"),
-            "start_time", "user_id", "level", "song_id", "artist_id",
-            F.col("session_id").cast("string").alias("session_id"), "location", "user_agent",
-            "source_file", "line_no", "file_date")
+        fact = joined.select("start_time", "user_id", "level", "song_id", "artist_id", F.col("session_id").cast("string").alias("session_id"),
+                             "location", "user_agent", "source_file", "line_no", "file_date")
+        numbered = dense_row_id(fact, ["line_no", "source_file", "song_id"], "_n")
+        fact = numbered.select((F.lit(n_stored) + F.col("_n")).cast("bigint").alias("songplay_id"), *fact.columns)
         times = star.dim_time(plays).withColumn("play_date", F.to_date("start_time"))
         stored_times = _committed(spark, out_root, "time")
         if stored_times is not None:

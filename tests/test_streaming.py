@@ -163,3 +163,13 @@ def test_replayed_batches_change_nothing(spark, small_dir):
     _forget_last_commit(f"{out2}/checkpoint")
     again = serving.serving_stream_upsert(spark, landing2, schema, out2)["song_info"]
     assert_same(spark_rows(again)[1], before, "replayed song_info")
+
+
+def test_whole_plays_move_only_if_lines_were_delivered_again(spark):
+    columns = "source_file STRING, line_no INT, song STRING"
+    plays = spark.createDataFrame([("a", 0, "x"), ("a", 1, "x"), ("b", 0, "y")], columns)  # made up for the test
+    assert incremental._new_lines(plays, None) is plays
+    again = plays.union(spark.createDataFrame([("b", 0, "y"), (None, 3, "z"), (None, 3, "z")], columns))
+    known = spark.createDataFrame([("a", 1, "x"), (None, 3, "z"), ("c", 7, "x")], columns)
+    found = sorted(map(tuple, incremental._new_lines(again, known).collect()), key=str)
+    assert found == [("a", 0, "x"), ("b", 0, "y"), (None, 3, "z")]
