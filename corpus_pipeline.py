@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from starforge.llm import decontamination, exact_dedup, jaccard_join, packing, quality
 from starforge.llm.queries import good_labels, packing_tokenizer
 from starforge.llm.storage import stored
+from starforge.operators.joins import rows_among, rows_not_among
 from starforge.sources.tables import read_table
 
 
@@ -25,8 +26,8 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def _without(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Documents whose key is not in ``dropped``."""
-    return keyed.join(stored(dropped.select(KEY).distinct(), "pipeline"), KEY, "left_anti").drop(KEY)
+    """Documents whose key is not in ``dropped``; the texts of most others aren't shuffled."""
+    return rows_not_among(keyed, stored(dropped.select(KEY).distinct(), "pipeline"), KEY).drop(KEY)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,9 +44,9 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """
     keyed = _keyed(docs)
     copies = stored(exact_dedup.exact_duplicates(keyed, id_column=KEY).where("group_size > 1").select(KEY, "kept"), "pipeline")
-    repeated = copies.where("kept").groupBy(KEY).count().where("count > 1")
+    repeated = stored(copies.where("kept").groupBy(KEY).count().where("count > 1").select(KEY), "pipeline")
     single = _without(keyed, copies.where("not kept").select(KEY).union(repeated.select(KEY)))
-    return single.union(keyed.join(repeated, KEY, "left_semi").dropDuplicates([KEY]).select(single.columns))
+    return single.union(rows_among(keyed, repeated, KEY).dropDuplicates([KEY]).select(single.columns))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

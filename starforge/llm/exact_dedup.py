@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from starforge.llm.storage import stored
+from starforge.operators.joins import rows_among
 
 #: Runs of white space count as one space when texts are compared.
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -109,8 +110,7 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     owners = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // OWNER_ROWS))
     prints = prints.withColumn("fingerprint", F.shiftrightunsigned("hash", 64 - bits))
     suspects = stored(_suspects(prints, bits, owners).distinct(), "exact-dedup")
-    compared = stored(texts.join(suspects.withColumnRenamed("row_id", "suspect"),
-                                 F.col("row_id").eqNullSafe(F.col("suspect")), "left_semi"), "exact-dedup")
+    compared = stored(rows_among(texts, suspects, "row_id"), "exact-dedup")
     parts = F.explode(F.sequence(F.lit(0), F.lit(GROUP_PARTS - 1))).alias("part")
     groups = compared.groupBy("body").agg(F.min("row_id").alias("first"), F.count("*").alias("copies")).where(
         "copies > 1").select(F.sha2("body", 256).alias("text_sha256"), "first", "copies", parts)

@@ -41,6 +41,8 @@ OWNER_SETS = 4_000
 OWNER_DOCS = 16_000
 #: Most bits of the filter that tells which sets go on. With very many sets it lets others pass, too, which costs only time.
 FILTER_BITS = 1 << 27
+#: Candidate links that a task gathers before it passes them on.
+LINKS_HELD = 1 << 20
 #: Candidate groups with more sets are compared in blocks of this size.
 GROUP_SETS = 2_000
 #: Into so many parts the copies of a text are dealt when they learn their component.
@@ -297,14 +299,32 @@ def _sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
     return stored(named.mapInArrow(collect, "node long, shingles binary").dropDuplicates(["node"]), "jaccard-join")
 
 
+def _each_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links (``a``, ``b``) of a task without repetition, as far as they can be held at once."""
+    names, held, size = ["a", "b"], [], 0
+    for batch in batches:
+        held.append(np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]))
+        size += batch.num_rows
+        if size > LINKS_HELD:
+            held = [np.unique(np.concatenate(held, axis=1), axis=1)]
+            size = held[0].shape[1]
+            if size > LINKS_HELD // 2:
+                yield pa.RecordBatch.from_arrays([pa.array(held[0][0]), pa.array(held[0][1])], names=names)
+                held, size = [], 0
+    if size:
+        links = np.unique(np.concatenate(held, axis=1), axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(links[0]), pa.array(links[1])], names=names)
+
+
 def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     """Links (``a``, ``b``) between sets with a common signature.
 
     Signatures meet at the owner of their range of values, which links all sets with one to the smallest of them.
     They are never stored. Within a task equal ones are linked at once and sent only once, so a signature common to
-    many sets does not pile up. Those for one owner travel together.
+    many sets does not pile up. Those for one owner travel together. Similar sets meet at many owners; a task, which
+    works for several of them, returns each link once.
     """
-    owners = _owners(sets, OWNER_SETS)
+    owners, tasks = _owners(sets, OWNER_SETS), int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     names = ["a", "b", "owner", "keys", "nodes", "places"]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -329,8 +349,8 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], names=names[:2])
 
     sent = sets.mapInArrow(send, "a long, b long, owner int, keys binary, nodes binary, places binary")
-    return sent.repartition(owners, "owner").sortWithinPartitions("owner").mapInArrow(
-        lambda batches: _gathered(batches, names[:2], link), "a long, b long")
+    return sent.repartition(tasks, "owner").sortWithinPartitions("owner").mapInArrow(
+        lambda batches: _each_once(_gathered(batches, names[:2], link)), "a long, b long")
 
 
 def _similar(one: np.ndarray, others: np.ndarray, starts: np.ndarray, percent: int) -> np.ndarray:

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from starforge.functions import codes, text, time
-from starforge.operators import transforms as T
+from starforge.operators import joins, transforms as T
 from starforge.operators.sinks import colocated_layout, csv_quoted_sink, reset_tables
 from starforge.session import run_folder
 from starforge.sources.files import csv_delimited_scan, csv_multi_scan
@@ -103,3 +103,16 @@ def test_reset_tables_creates_empty_typed_tables(spark):
     reset_tables(spark, "reset_ns", [SONGS, USERS], root, drop_first=True)
     assert spark.table("reset_ns.songs").count() == 0
     assert dict(spark.table("reset_ns.songs").dtypes)["year"] == "int"
+
+
+def test_rows_among_keys_move_only_what_may_match(spark):
+    rows = spark.range(20_000).selectExpr("if(id % 1000 = 7, null, cast(id % 9000 as string)) as k", "id")
+    keys = spark.range(0, 9000, 30).selectExpr("cast(id as string) as k").union(spark.createDataFrame([(None,)], "k string"))
+    known = {row["k"] for row in keys.collect()}
+    expected = {row["id"] for row in rows.collect() if row["k"] in known}
+    inside, outside = ([row["id"] for row in part(rows, keys, "k").collect()] for part in (joins.rows_among, joins.rows_not_among))
+    assert len(inside) == len(expected) and set(inside) == expected
+    assert len(outside) == 20_000 - len(expected) and not expected & set(outside)
+    assert joins._marked(rows, keys, "k").where("_may").count() < 3 * len(expected) + 100
+    none = keys.where("false")
+    assert joins.rows_among(rows, none, "k").count() == 0 and joins.rows_not_among(rows, none, "k").count() == 20_000
