@@ -121,7 +121,8 @@ class TableVersions:
         ``batch_range`` and ``stored_range`` number the range of a batch row's and a
         stored row's key. ``fold(stored, batch)`` gets the stored rows of the touched
         ranges (None at the first merge) and returns what they become; it must not
-        make rows of other ranges. A range without rows left has no files.
+        make rows of other ranges. A range without rows left has no files. Rows are
+        written where they lie, so stored ones aren't shuffled; ``fold`` should gather new ones by range.
         """
         known = self.files()
         # ranges are few: each stands for a folder of the table
@@ -131,7 +132,7 @@ class TableVersions:
         if before is not None:
             stored = self._open(Files(before.schema, {r: p for r, p in before.folders.items() if r in touched}))
         merged, folder = fold(stored, batch), f"{self.new_folder()}/{table}"
-        (merged.withColumn(RANGE, F.coalesce(stored_range.cast("bigint"), F.lit(NO_KEY))).hint("rebalance", RANGE)
+        (merged.withColumn(RANGE, F.coalesce(stored_range.cast("bigint"), F.lit(NO_KEY)))
          .write.partitionBy(RANGE).parquet(folder))
         written = read_if_written(self.spark, folder, StructType([*merged.schema.fields, StructField(RANGE, LongType())]))
         ranges = {row[0] for row in written.select(RANGE).distinct().collect()} if written is not None else set()

@@ -230,8 +230,9 @@ ID_RANGE = 4_000_000
 
 def refresh_air_arrivals(store: TableVersions, extracts: DataFrame, codes, id_range: int = ID_RANGE) -> int:
     """Fold newer extracts into the stored ``air_arrivals``, rewriting only the id ranges they touch."""
-    return store.merge("air_arrivals", extracts, F.floor(F.col("cicid").cast("bigint") / id_range),
-                       F.floor(F.col("immigration_id") / id_range), lambda stored, batch: tables.fold_in_extracts(stored, batch, codes))
+    stored_range = F.floor(F.col("immigration_id") / id_range)
+    return store.merge("air_arrivals", extracts, F.floor(F.col("cicid").cast("bigint") / id_range), stored_range,
+                       lambda stored, batch: tables.fold_in_extracts(stored, batch, codes, stored_range))
 
 
 def monthly_arrivals_refresh(spark, data_dir):

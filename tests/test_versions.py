@@ -68,6 +68,15 @@ def test_a_merge_rewrites_only_the_ranges_it_touches(spark, store):
         store.merge("t", rows([(1, "x")]), F.lit(0), F.floor(F.col("k") / 10), lambda stored, batch: rows([(99, "x")]))
 
 
+def test_merge_writes_stored_rows_where_they_lie(spark, store):
+    files = lambda: store.tables()["t"].groupBy(F.input_file_name()).count().count()
+    rows = spark.range(0, 100, 1, 3).withColumnRenamed("id", "k")
+    store.merge("t", rows, F.lit(0), F.lit(0), lambda stored, batch: batch)
+    assert files() == 3
+    store.merge("t", rows.limit(1), F.lit(0), F.lit(0), lambda stored, batch: stored)
+    assert files() == 3 and store.tables()["t"].count() == 100
+
+
 def test_monthly_refresh_keeps_ranges_of_earlier_months(spark, small_dir):
     store = TableVersions(spark, run_folder(spark, "refresh-test"))
     records, codes = arrivals.records(spark, small_dir), arrivals.catalog(spark, small_dir)
