@@ -67,16 +67,26 @@ def _staged(df: DataFrame) -> DataFrame:
 def _new_lines(plays: DataFrame, stored_plays: DataFrame | None) -> DataFrame:
     """``plays`` without lines that another batch has stored, and each line once.
 
-    Only the lines' names and numbers are compared; whole plays move only if some were delivered again.
+    Only the lines' names and numbers are compared. Files that hold nothing new are left out by
+    name; whole plays move only if some of another file were delivered again.
     """
     lines = ["source_file", "line_no"]
     delivered = plays.select(*lines, F.lit(False).alias("known"))
     if stored_plays is not None:
         delivered = delivered.union(stored_plays.select(*lines, F.lit(True)).dropna(subset=lines).distinct())
     again = _staged(delivered.groupBy(*lines).agg(F.max("known").alias("known"), F.count_if(~F.col("known")).alias("times"))
-                    .where("times > 1 or (known and times > 0)").select(*[F.col(c).alias(f"again_{c}") for c in lines], "known"))
+                    .where("times > 1 or (known and times > 0)").select(*[F.col(c).alias(f"again_{c}") for c in lines], "known", "times"))
     if again.isEmpty():
         return plays
+    same_file = F.col("source_file").eqNullSafe(F.col("again_source_file"))
+    stored_lines = again.where("known").groupBy("again_source_file").agg(F.sum("times").alias("stored_lines"))
+    stored_files = _staged(plays.groupBy("source_file").count().join(stored_lines, same_file & (F.col("count") == F.col("stored_lines")))
+                           .select("again_source_file"))
+    if not stored_files.isEmpty():
+        plays = plays.join(stored_files, same_file, "left_anti")
+        again = again.join(stored_files.withColumnRenamed("again_source_file", "source_file"), same_file, "left_anti")
+        if again.isEmpty():
+            return plays
     same = F.lit(True)
     for c in lines:
         same = same & F.col(c).eqNullSafe(F.col(f"again_{c}"))

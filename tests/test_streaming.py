@@ -173,3 +173,15 @@ def test_whole_plays_move_only_if_lines_were_delivered_again(spark):
     known = spark.createDataFrame([("a", 1, "x"), (None, 3, "z"), ("c", 7, "x")], columns)
     found = sorted(map(tuple, incremental._new_lines(again, known).collect()), key=str)
     assert found == [("a", 0, "x"), ("b", 0, "y"), (None, 3, "z")]
+
+
+def test_files_without_new_lines_are_left_out_by_name(spark):
+    columns = "source_file STRING, line_no INT, song STRING"
+    rows = [("a", 0, "x"), ("a", 1, "x"), ("a", 1, "x"), ("b", 0, "y"), ("b", 2, "y"), (None, 0, "z")]  # made up for the test
+    plays = incremental._staged(spark.createDataFrame(rows, columns))
+    known = spark.createDataFrame([("a", 0, "x"), ("a", 1, "x"), ("a", 7, "x"), (None, 0, "z")], columns)
+    found = incremental._new_lines(plays, known)
+    assert set(plays.inputFiles()) <= set(found.inputFiles())  # the other plays were not written again
+    assert sorted(map(tuple, found.collect()), key=str) == [("b", 0, "y"), ("b", 2, "y"), (None, 0, "z")]
+    known = known.union(spark.createDataFrame([("b", 0, "y")], columns))
+    assert sorted(map(tuple, incremental._new_lines(plays, known).collect()), key=str) == [("b", 2, "y"), (None, 0, "z")]
