@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,14 +21,15 @@ def parquet_sink(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def parquet_partitioned_sink(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def parquet_partitioned_sink(df: DataFrame, path: str, partition_by: Sequence[str], gathered: bool = False) -> None:
     """Overwrite a Parquet dataset partitioned by ``partition_by``.
 
     Rows are rebalanced on the partition columns first, so each output
     directory gets a few well-sized files instead of one per task, while
     adaptive execution still splits a hot partition value over several tasks.
+    Rows that are ``gathered`` already, in the order of these columns, stay where they are.
     """
-    (df.hint("rebalance", *partition_by).write.mode("overwrite")
+    ((df if gathered else df.hint("rebalance", *partition_by)).write.mode("overwrite")
      .partitionBy(*partition_by).parquet(path))
 
 
@@ -113,6 +114,11 @@ def bucket_count(spark: SparkSession, rows: int) -> int:
     return min(rows // ROWS_PER_BUCKET + 1, most)
 
 
+def bucket_of(column: str, buckets: int) -> Column:
+    """The bucket in which a table bucketed on ``column`` keeps a row."""
+    return F.pmod(F.hash(column), F.lit(buckets))
+
+
 def colocated_layout(spark: SparkSession, df: DataFrame, name: str, path: str,
                      bucket_by: str | None, buckets: int, sort_by: Sequence[str],
                      looked_up_by: Sequence[str] = ()) -> DataFrame:
@@ -121,7 +127,7 @@ def colocated_layout(spark: SparkSession, df: DataFrame, name: str, path: str,
     Two tables bucketed on the same key with the same bucket count join
     without a shuffle.  Without ``bucket_by`` the table is only sorted within
     its files.  Callers rebalance ``df`` on the bucket column first (a
-    ``rebalance`` hint), so each bucket gets few files while adaptive
+    ``rebalance`` hint) or gather it in ranges of ``bucket_of``, so each bucket gets few files while adaptive
     execution can still split a hot key's rows over several writing tasks.
     Columns in ``looked_up_by`` get Bloom filters, which tell a lookup which
     parts of a file can't hold its key.

@@ -7,7 +7,7 @@ needs them reads the staged copy, so the JSON is parsed a single time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from starforge import specs
@@ -114,7 +114,7 @@ def warehouse_star_load(spark: SparkSession, song_root: str, log_root: str, out_
     and users are bucketed on ``user_id``, by default in as many buckets as the events need, so their
     join needs no shuffle; every table is sorted on its join key.
     """
-    from starforge.operators.sinks import bucket_count, create_namespace
+    from starforge.operators.sinks import bucket_count, bucket_of, create_namespace
 
     create_namespace(spark, namespace, f"{out_root}/{namespace}.db")
     staged_events = json_stage_by_name(spark, log_root, LOG_JSON_WITH_SOURCE)
@@ -126,9 +126,10 @@ def warehouse_star_load(spark: SparkSession, song_root: str, log_root: str, out_
     plays = star.play_events(events)
     buckets = buckets or bucket_count(spark, events.count())
 
-    fact = star.fact_plays_matched(plays, songs, with_partitions=False)
+    fact = star.fact_plays_matched(plays, songs, with_partitions=False,
+                                   along=[bucket_of("user_id", buckets), F.col("start_time")])
     stored_fact = colocated_layout(
-        spark, fact.hint("rebalance", "user_id"), f"`{namespace}`.songplays",
+        spark, fact, f"`{namespace}`.songplays",
         f"{out_root}/songplays", "user_id", buckets, ["user_id", "start_time"])
     colocated_layout(spark, star.dim_users_by_name(plays).hint("rebalance", "user_id"),
                      f"`{namespace}`.users", f"{out_root}/users", "user_id", buckets, ["user_id"])

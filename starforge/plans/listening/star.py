@@ -8,7 +8,9 @@ explicit order, never whatever order files were listed in.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.time import calendar_parts, epoch_millis_to_ts, weekday_number
@@ -141,17 +143,23 @@ def fact_plays_all(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     return fact.select(*FACT_COLUMNS)
 
 
-def matched_plays(plays: DataFrame, songs: DataFrame) -> DataFrame:
+def matched_plays(plays: DataFrame, songs: DataFrame, along: Sequence[Column] = ()) -> DataFrame:
     """Plays matched to song records by title, artist name and duration, collapsed to the play grain.
 
     Plays equal on the grain collapse into one row with the greatest level
-    string; a song record repeated across files matches once.
+    string; a song record repeated across files matches once.  Few plays are
+    equal, so they are gathered by their grain first and sorted only there;
+    every partition then holds one range of the values ``along``, if given.
+    These must follow from the grain, so that equal plays have equal ones.
     """
     catalog = songs.select("title", "artist_name", "duration", "song_id", "artist_id").distinct()
     joined = match_inner_join(plays, catalog,
                               [("song", "title"), ("artist", "artist_name"), ("length", "duration")],
                               ["song_id", "artist_id"])
-    return (_fact_columns(joined).groupBy(*PLAY_GRAIN).agg(F.max("level").alias("level"))
+    fact = _fact_columns(joined)
+    places = {f"_along{i}": value for i, value in enumerate(along)}
+    gathered = fact.withColumns(places).repartitionByRange(*places) if places else fact.repartition(*PLAY_GRAIN)
+    return (gathered.groupBy(*places, *PLAY_GRAIN).agg(F.max("level").alias("level"))
             .select("start_time", "user_id", "level", "song_id", "artist_id", "session_id",
                     "location", "user_agent"))
 
@@ -164,9 +172,10 @@ def plays_matched_by_any_artist_name(plays: DataFrame, songs: DataFrame) -> Data
     return fact.withColumn("year", F.year("start_time")).withColumn("month", F.month("start_time"))
 
 
-def fact_plays_matched(plays: DataFrame, songs: DataFrame, with_partitions: bool = True) -> DataFrame:
-    """Matched, collapsed plays with a unique ``songplay_id`` (plus UTC ``year``, ``month``)."""
-    fact = identity_key(matched_plays(plays, songs), "songplay_id").select(*FACT_COLUMNS)
+def fact_plays_matched(plays: DataFrame, songs: DataFrame, with_partitions: bool = True,
+                       along: Sequence[Column] = ()) -> DataFrame:
+    """Matched, collapsed plays with a unique ``songplay_id`` (plus UTC ``year``, ``month``), gathered ``along`` the given values."""
+    fact = identity_key(matched_plays(plays, songs, along), "songplay_id").select(*FACT_COLUMNS)
     if with_partitions:
         fact = fact.withColumn("year", F.year("start_time")).withColumn("month", F.month("start_time"))
     return fact

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 import pytest
 from pyspark.sql import functions as F
 
 from starforge.operators.quality import DataQualityError, TableChecks, gate, quality_report
-from starforge.plans.listening import queries as listening
+from starforge.operators.sinks import bucket_of, colocated_layout
+from starforge.plans.listening import queries as listening, star
 from starforge.plans.serving import queries as serving
-from tests.compare import assert_same, duckdb_rows, spark_rows
+from starforge.session import run_folder
+from tests.compare import assert_same, duckdb_rows, physical_plan, spark_rows
 
 
 def _rows_sql(name: str) -> str:
@@ -100,3 +103,20 @@ def test_plays_match_through_any_name_of_an_artist(spark):
                          'Anna' artist, 10.0D length, 5L session_id, 'x' location, 'y' user_agent""")
     assert star.matched_plays(plays, songs).count() == 0
     assert [(r.song_id, r.artist_id, r.year) for r in star.plays_matched_by_any_artist_name(plays, songs).collect()] == [("S1", "A1", 2018)]
+
+
+def test_matched_plays_are_gathered_as_they_will_be_stored(spark, small_dir):
+    plays, songs = listening.plays(spark, small_dir), listening.songs_table(spark, small_dir)
+    expected = spark_rows(star.matched_plays(plays, songs))[1]
+    for along in ([F.col("start_time")], [bucket_of("user_id", 4), F.col("start_time")]):
+        fact = star.matched_plays(plays, songs, along)
+        assert re.search(r"Exchange (\w+)", physical_plan(fact)).group(1) == "rangepartitioning"  # moved so last
+        assert_same(spark_rows(fact)[1], expected, "matched plays")
+
+
+def test_bucket_of_names_the_bucket_that_holds_a_row(spark):
+    rows = spark.range(100).select(F.col("id").cast("string").alias("user_id"))
+    root = run_folder(spark, "test_buckets")
+    stored = colocated_layout(spark, rows, "bucket_test", f"{root}/t", "user_id", 4, ["user_id"])
+    held_in = F.regexp_extract("_metadata.file_name", r"_(\d{5})\.", 1).cast("int")
+    assert stored.where(held_in != bucket_of("user_id", 4)).isEmpty() and stored.count() == 100

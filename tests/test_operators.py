@@ -116,3 +116,15 @@ def test_rows_among_keys_move_only_what_may_match(spark):
     assert joins._marked(rows, keys, "k").where("_may").count() < 3 * len(expected) + 100
     none = keys.where("false")
     assert joins.rows_among(rows, none, "k").count() == 0 and joins.rows_not_among(rows, none, "k").count() == 20_000
+
+
+def test_events_are_not_sorted_to_find_their_catalogue_rows(spark):
+    events = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4)], "song STRING, n INT")
+    catalog = spark.createDataFrame([("a", "S1"), ("a", "S2"), ("c", "S3"), (None, "S4")], "title STRING, song_id STRING")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = joins.match_inner_join(events, catalog, [("song", "title")], ["song_id"])
+        assert "SortMergeJoin" not in physical_plan(joined)
+        assert {tuple(r) for r in joined.collect()} == {("a", n, s) for n in (1, 2) for s in ("S1", "S2")}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
