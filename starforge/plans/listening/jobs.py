@@ -180,6 +180,6 @@ def lake_star_write(spark: SparkSession, song_root: str, log_root: str, out_root
     parquet_sink(star.dim_artists_distinct(songs), f"{out_root}/artists")
     parquet_sink(star.dim_users_by_name(plays), f"{out_root}/users")
     parquet_partitioned_sink(star.dim_time(plays), f"{out_root}/time", ["year", "month"])
-    parquet_partitioned_sink(star.fact_plays_matched(plays, songs), f"{out_root}/songplays",
-                             ["year", "month"])
+    parquet_partitioned_sink(star.fact_plays_matched(plays, songs, along=[F.col("start_time")]), f"{out_root}/songplays",
+                             ["year", "month"], gathered=True)
     return read_lake(spark, out_root)["songplays"]
