@@ -13,6 +13,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +34,8 @@ PROBES, DIRECTIONS = 32, 128
 NEAR, RELATED = 0.4, 0.9
 #: Share of a benchmark passage's latent weight that a candidate must have, and that makes one at any cosine.
 SHARED, HELD = 0.15, 0.5
-#: Columns for the words around a candidate.
-COLUMNS = 4096
+#: Candidates whose words are compared at once.
+CANDIDATES = 8192
 #: Share of a benchmark passage's words, in order, that proves a copy, and that suffices if the answer stands there too.
 COPIED, REWORDED = 0.6, 0.5
 #: Shorter benchmark passages count only word for word.
@@ -92,9 +93,11 @@ def _numbered(docs: DataFrame, words: dict[str, int]) -> DataFrame:
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
+        single, other = {w: (n,) for w, n in known.items()} | {"": ()}, (0,)
         for batch in text_slices(batches, "body"):
             split = split_words(batch["body"])
-            numbers = [[known.get(p, 0) for p in plain_words(w)] for w in split.vocabulary]
+            numbers = [single.get(w.strip(punctuation), other) if w.isascii() and w.isprintable()  # plain_words would give the same
+                       else [known.get(p, 0) for p in plain_words(w)] for w in split.vocabulary]
             sizes = np.fromiter(map(len, numbers), np.int64, len(numbers))
             first, sizes = (np.cumsum(sizes) - sizes)[split.codes], sizes[split.codes]
             ends = np.cumsum(sizes)
@@ -230,20 +233,61 @@ def _copied(batch: pa.RecordBatch, runs: dict[int, tuple[np.ndarray, np.ndarray]
                 yield document, int(query), half
 
 
-def could_match(near: np.ndarray, halves: np.ndarray, words: np.ndarray, documents: np.ndarray, passages: list[np.ndarray]) -> np.ndarray:
-    """Those pairs of half and benchmark passage around which enough of the passage's words stand, in any order.
+def _surroundings(batch: pa.RecordBatch, documents: np.ndarray) -> np.ndarray:
+    """For each half passage, a row each, the words it is compared by, with 0 behind them."""
+    texts = batch["words"].to_pylist()
+    ends = np.cumsum([len(t) // 4 for t in texts])
+    starts = np.concatenate(([0], ends[:-1]))[documents]
+    half = np.arange(len(documents)) - np.searchsorted(documents, documents)
+    stops = np.minimum(starts + (half + 3) * (PASSAGE // 2), ends[documents])
+    at = (starts + np.maximum(half - 1, 0) * (PASSAGE // 2))[:, None] + np.arange(2 * PASSAGE + 1)
+    return np.frombuffer(b"".join([*texts, bytes(4)]), np.int32)[np.where(at < stops[:, None], at, -1)]
+
 
-    Words share ``COLUMNS`` columns, which can only let further pairs through.
+def _places(texts: np.ndarray, queries: np.ndarray, passages: list[np.ndarray], size: int) -> np.ndarray:
+    """For every word of the texts, a row each, a bit for each place where the row's benchmark passage has it.
+
+    ``queries`` numbers the passages, in ascending order; words are numbers below ``size``.
+    """
+    table, places = np.zeros(size, np.uint64), np.empty(texts.shape, np.uint64)
+    ends = [*(np.flatnonzero(np.diff(queries)) + 1).tolist(), len(queries)]
+    for begin, end in zip([0, *ends], ends):
+        passage = passages[queries[begin]]
+        np.bitwise_or.at(table, passage, np.uint64(1) << np.arange(len(passage), dtype=np.uint64))
+        places[begin:end] = table[texts[begin:end]]
+        table[passage] = 0
+    return places
+
+
+def _common_words(places: np.ndarray, rows: np.ndarray, begins: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    """``common_words`` for many stretches of texts at once, given by row, begin and width; the last column has no words."""
+    row, last = np.full(len(rows), ~np.uint64(0)), places.shape[1] - 1
+    flat, first = places.ravel(), rows * places.shape[1]
+    for i in range(widths.max(initial=0)):
+        met = row & flat[first + np.where(i < widths, np.minimum(begins + i, last), last)]
+        row = row + met | row - met
+    return np.bitwise_count(~row)
+
+
+def could_match(queries: np.ndarray, texts: np.ndarray, passages: list[np.ndarray], size: int) -> np.ndarray:
+    """Whether each text has enough of its benchmark passage's words close together, in order unless the passage is short.
+
+    Texts are rows with a 0 behind their words; ``queries``, ascending, numbers their passages.
     """
-    around = np.zeros((len(documents), COLUMNS), bool)
-    for step in (-2, -1, 0, 1):  # the halves whose comparison takes in a word
-        at = np.clip(halves + step, 0, len(documents) - 1)
-        inside = documents[at] == documents[halves]
-        around[at[inside], words[inside] % COLUMNS] = True
-    near = near[np.argsort(near[:, 1], kind="stable")]
-    groups = np.split(near, np.flatnonzero(np.diff(near[:, 1])) + 1) if len(near) else []
-    enough = [around[group[:, 0]][:, passages[group[0, 1]] % COLUMNS].mean(axis=1) >= REWORDED for group in groups]
-    return near[np.concatenate(enough)] if groups else near
+    places = _places(texts, queries, passages, size)
+    lengths = np.array([len(p) for p in passages])[queries]
+    enough = np.bitwise_count(np.bitwise_or.reduce(places, axis=1)) >= REWORDED * lengths
+    rows = np.flatnonzero(enough & (lengths >= SHORT))
+    whole = np.full(len(rows), texts.shape[1] - 1)
+    ordered = rows[_common_words(places, rows, np.zeros_like(rows), whole) >= REWORDED * lengths[rows]]
+    widths, steps = lengths[ordered] * 3 // 2, lengths[ordered] // 4  # the stretches of share_in_order
+    stretches = -(-np.maximum(texts.shape[1] - 1 - widths, 0) // steps) + 1
+    owner = np.repeat(np.arange(len(ordered)), stretches)
+    begins = (np.arange(len(owner)) - np.repeat(np.cumsum(stretches) - stretches, stretches)) * steps[owner]
+    common = _common_words(places, ordered[owner], begins, widths[owner])
+    enough[rows] = False
+    enough[ordered[owner[common >= REWORDED * lengths[ordered[owner]]]]] = True
+    return enough
 
 
 def common_words(passage: np.ndarray, text: np.ndarray) -> int:
@@ -306,8 +350,12 @@ def _search(numbered: DataFrame, probe: Probe, item_type: DataType) -> DataFrame
             near_pairs = np.argwhere((alike >= enough) | (cosines(places[:, :related], latent[:, :related]) >= RELATED))
             first = np.searchsorted(documents, np.arange(batch.num_rows))
             near: dict[tuple[int, int], set[int]] = {}
-            for half, query in could_match(near_pairs, halves, words, documents, probe.passages).tolist():
-                near.setdefault((int(documents[half]), query), set()).add(half)
+            near_pairs = near_pairs[np.argsort(near_pairs[:, 1], kind="stable")]
+            around = _surroundings(batch, documents)
+            for begin in range(0, len(near_pairs), CANDIDATES):
+                some = near_pairs[begin:begin + CANDIDATES]
+                for half, query in some[could_match(some[:, 1], around[some[:, 0]], probe.passages, len(idf))].tolist():
+                    near.setdefault((int(documents[half]), query), set()).add(half)
             for document, query, half in _copied(batch, runs):
                 near.setdefault((document, query), set()).add(int(first[document]) + half)
             yield matches(batch, documents, near, probe)

@@ -289,6 +289,20 @@ def test_common_words_far_apart_are_no_copy():
     assert decontamination.share_in_order(passage, np.concatenate((spread, passage))) == 1
 
 
+def test_only_texts_with_enough_words_in_order_are_compared_one_by_one():
+    rng = np.random.default_rng(4)
+    passages = [rng.integers(1, 40, n) for n in (8, 15, 33, 64)]
+    queries, texts = np.repeat(np.arange(4), 100), rng.integers(0, 40, (400, 129))
+    for i, query in enumerate(queries):
+        copied = np.where(rng.random(len(passages[query])) < 0.7, passages[query], 0)
+        at = rng.integers(0, 128 - len(copied))
+        texts[i, at:at + len(copied)] = copied if i % 2 else rng.permutation(copied)
+    texts[:, 128] = 0
+    kept = decontamination.could_match(queries, texts, passages, 40)
+    shares = [decontamination.share_in_order(passages[q], text[:128]) for q, text in zip(queries, texts)]
+    assert kept.tolist() == [share >= decontamination.REWORDED for share in shares] and 0 < kept.sum() < 400
+
+
 def test_candidates_hold_every_pair_that_shares_enough_words_in_order(spark):
     rng = random.Random(3)
     words = [f"w{i}" for i in range(1500)]
