@@ -55,7 +55,7 @@ def split_words(texts: pa.Array) -> Words:
     encoded = lists.flatten().dictionary_encode()
     codes = encoded.indices.to_numpy(zero_copy_only=False)
     counts = pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
-    vocabulary = encoded.dictionary.to_pylist()
+    vocabulary = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()  # much faster than to_pylist
     if "" in vocabulary:  # white space at the ends of a text
         real = codes != vocabulary.index("")
         rows = np.repeat(np.arange(len(counts)), counts)[real]
